@@ -37,11 +37,17 @@ def choice(seed: int, column: str, keys: list[Column], values: list[str]) -> Col
 
 def random_text(seed: int, column: str, keys: list[Column], length: int,
                 alphabet: str = ALPHANUMERIC) -> Column:
-    """Text of ``length`` characters drawn uniformly from ``alphabet``."""
-    def pick(i: Column) -> Column:
-        pos = F.pmod(draw(seed, column, *keys, i), F.lit(len(alphabet))) + 1
-        return F.substring(F.lit(alphabet), pos.cast("int"), F.lit(1))
-    return F.array_join(F.transform(F.sequence(F.lit(1), F.lit(length)), pick), "")
+    """Text of ``length`` characters drawn uniformly from ``alphabet``.
+
+    A row's draws start from one base hash of (seed, column, keys); character i is
+    a hash of (base, i).  Unrolled into a flat ``concat``, the expression stays
+    small enough to be compiled with the rest of the stage."""
+    base = F.xxhash64(F.lit(seed), F.lit(column), *keys)
+    chars = []
+    for i in range(length):
+        pos = F.pmod(F.xxhash64(base, F.lit(i)), F.lit(len(alphabet))) + 1
+        chars.append(F.substring(F.lit(alphabet), pos.cast("int"), F.lit(1)))
+    return F.concat(*chars) if chars else F.lit("")
 
 
 def guid(seed: int, column: str, keys: list[Column]) -> Column:

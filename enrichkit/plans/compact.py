@@ -56,7 +56,8 @@ def parse_compact(lines: DataFrame, fields: list[tuple[str, str, str]],
         if kind != "STRING":
             value = F.when(raw != "", value)
         if (mode or "NULLABLE").upper() == "REQUIRED":
-            req_null.append(value.isNull())
+            # NULL means an empty INTEGER or TIMESTAMP field; an empty STRING is ''.
+            req_null.append(raw.isNull() | (F.lit(kind != "STRING") & (raw == "")))
         typed.append(value.alias(name))
 
     def any_of(conds):
@@ -164,7 +165,7 @@ def _compact_sql(layout) -> tuple[str, str]:
         else:
             value = f
         if mode == "REQUIRED":
-            req.append(f"(({value}) IS NULL)")
+            req.append(f"({f} IS NULL)" if wtype == "STRING" else f"({f} IS NULL OR {f} = '')")
         typed.append(f'{value} AS "{name}"')
     parsed = f"""SELECT file_path, line_no, line, t, CASE
       WHEN len(t) <> {len(layout)} THEN 'field_count'

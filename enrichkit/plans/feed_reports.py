@@ -155,6 +155,10 @@ k AS (SELECT {_f('ImpressionId')} AS impression_id, file_path, line_no, {_f('Tim
 SELECT impression_id, file_path, line_no, time_text, c - 1 AS redeliveries FROM k WHERE rn = 1
 """
 
+DEDUPED_FIRST_COPIES_SQL = f"""
+SELECT impression_id, file_path, line_no, time_text FROM ({DEDUPED_IMPRESSIONS_SQL})
+"""
+
 FIELD_PROFILE_SQL = f"""
 WITH r AS ({_RECORDS}), c AS (SELECT unnest(range(1, 54)) AS pos, unnest(t) AS v FROM r)
 SELECT {list(WIDE_IMPRESSION_FIELDS)}[pos] AS field, CAST(pos AS INTEGER) AS position,

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from enrichkit.functions.synthetic import choice, draw, guid, random_text, uniform_int, uniform_unit
 from enrichkit.functions.text import csv_fields, split_fields
 from enrichkit.functions.time import floor_to
-from enrichkit.operators.lookups import MAX_BROADCAST_ROWS, lookup
+from enrichkit.operators.lookups import MAX_BROADCAST_ROWS, lookup, prepare_dimension
+from enrichkit.operators.records import with_tokens
 from enrichkit.operators.ordinals import row_ordinal_with_total
 from enrichkit.schemas import ADVERTISER_TYPES, WIDE_IMPRESSION_FIELDS
 from enrichkit.sources.documents import valid_documents
@@ -142,10 +143,12 @@ def generate_impressions(spark: SparkSession, impression_lines: DataFrame,
     idx = {n: i for i, n in enumerate(WIDE_IMPRESSION_FIELDS)}
     drawn = ["Region", "Metro", "City", "PostalCode", "Browser", "OS", "OSVersion", "Domain",
              "CustomTargeting"]
-    recs = impression_lines.select("file_path", "line_no", csv_fields("line").alias("f")).where(
-        F.size("f") == len(WIDE_IMPRESSION_FIELDS))
-    source = recs.select("file_path", "line_no", *[F.get("f", idx[c]).alias(c) for c in drawn])
+    recs = with_tokens(impression_lines.select("file_path", "line_no", "line"), csv_fields("line"))
+    source = recs.where(F.size("tokens") == len(WIDE_IMPRESSION_FIELDS)).select(
+        "file_path", "line_no", *[F.get("tokens", idx[c]).alias(c) for c in drawn])
     lines, n_lines = _numbered(source, drawn, "line")
+    # One lookup table serves every draw, so its broadcast is built once and reused.
+    lines = prepare_dimension(lines, broadcast=n_lines <= MAX_BROADCAST_ROWS)
 
     # Columns drawn together share one landed line, so a place's region, metro, city
     # and postal code agree, as do an OS and its version.
@@ -176,8 +179,11 @@ def generate_impressions(spark: SparkSession, impression_lines: DataFrame,
         guid(seed, "ImpressionId", keys).alias("ImpressionId"))
     out = base
     for group, cols in groups.items():
-        table = lines.select(F.col("line_idx").alias(f"{group}_idx"), *cols)
-        out = _draw_from(out, seed, group, keys, table, n_lines)
+        pick = F.pmod(draw(seed, group, *keys), F.lit(n_lines))
+        left = out.withColumn("_pick", pick).alias("o")
+        joined = left.join(lines.alias("t"), F.col("o._pick") == F.col("t.line_idx"), "left")
+        out = joined.select(*[F.col(f"o.{c}") for c in out.columns],
+                            *[F.col(f"t.{c}").alias(c) for c in cols])
     by_position = {
         0: F.col("ts"), 1: F.col("UserId"), 2: F.col("AdvertiserId"), 3: F.col("OrderId"),
         4: F.col("LineItemId"), 5: F.col("CreativeId"), 6: F.col("CreativeVersion"),
