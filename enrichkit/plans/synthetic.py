@@ -57,7 +57,7 @@ def _draw_from(rows: DataFrame, seed: int, name: str, keys: list, numbered: Data
 
 
 def generate_advertisers(spark: SparkSession, advertiser_lines: DataFrame, country_docs: DataFrame,
-                         n: int = 10_000, seed: int = 0) -> DataFrame:
+                         n: int = 10_000, seed: int = 0, num_partitions: int | None = None) -> DataFrame:
     """``n`` advertisers: ID uniform in 1..10,000 (ids may repeat), TYPE uniform over
     the five types, NAME the second comma field of a random advertiser line (NULL if
     it has none), COUNTRY the alpha3 of a random valid country document."""
@@ -67,7 +67,7 @@ def generate_advertisers(spark: SparkSession, advertiser_lines: DataFrame, count
     docs = valid_documents(country_docs.select("file_path", "line_no", "line"))
     countries, n_countries = _numbered(docs.select("file_path", "line_no", "alpha3"), ["alpha3"], "country")
     rid = F.col("_row")
-    base = spark.range(0, n).select(
+    base = spark.range(0, n, 1, num_partitions).select(
         F.col("id").alias("_row"),
         uniform_int(seed, "ID", [rid], 1, 10_000).alias("ID"),
         choice(seed, "TYPE", [rid], ADVERTISER_TYPES).alias("TYPE"))
@@ -86,7 +86,7 @@ def arrival_span(lines: DataFrame, seconds: int = 15) -> tuple:
 
 
 def timeline(spark: SparkSession, start, end, seed: int, count: int = 200, seconds: int = 15,
-             jitter: float = 0.2) -> DataFrame:
+             jitter: float = 0.2, num_partitions: int | None = None) -> DataFrame:
     """One row per generated event: (k, j, ts) where k is the interval number and
     j the event's number inside it; ``ts`` lies inside the interval."""
     start_us = int(start.timestamp() * 1_000_000) if hasattr(start, "timestamp") else int(start)
@@ -103,7 +103,7 @@ def timeline(spark: SparkSession, start, end, seed: int, count: int = 200, secon
     day_rate = F.get(F.array(*[F.lit(r) for r in WEEKDAY_RATES]), weekday)
     u = (uniform_unit(seed, "jitter", [k]) * 2 - 1) * jitter
     rows = F.round(F.lit(float(count)) * hour_rate * day_rate * (F.lit(1.0) + u)).cast("int")
-    intervals = spark.range(0, n_intervals).select(F.col("id").alias("k"), rows.alias("n"))
+    intervals = spark.range(0, n_intervals, 1, num_partitions).select(F.col("id").alias("k"), rows.alias("n"))
     events = intervals.select("k", F.explode(F.when(F.col("n") > 0, F.sequence(F.lit(1), F.col("n")))
                                              .otherwise(F.array().cast("array<int>"))).alias("j"))
     offset = F.pmod(draw(seed, "ts", F.col("k"), F.col("j")), F.lit(size_us))
@@ -112,7 +112,8 @@ def timeline(spark: SparkSession, start, end, seed: int, count: int = 200, secon
 
 
 def generate_countries(spark: SparkSession, impression_lines: DataFrame, seed: int = 0,
-                       start=None, end=None, count: int = 200) -> DataFrame:
+                       start=None, end=None, count: int = 200,
+                       num_partitions: int | None = None) -> DataFrame:
     """Calendar-weighted country events over the impression feed's arrival span
     (or [start, end)): ``count`` rows per 15-second interval scaled by hour and
     weekday rates with +-20% jitter; ID in 1..10,000, CD 2 and NAME 20 random
@@ -121,7 +122,7 @@ def generate_countries(spark: SparkSession, impression_lines: DataFrame, seed: i
         lo, hi = arrival_span(impression_lines)
         start = start if start is not None else lo
         end = end if end is not None else hi
-    events = timeline(spark, start, end, seed, count=count)
+    events = timeline(spark, start, end, seed, count=count, num_partitions=num_partitions)
     keys = [F.col("k"), F.col("j")]
     return events.select(
         "ts", uniform_int(seed, "ID", keys, 1, 10_000).alias("ID"),
@@ -131,7 +132,8 @@ def generate_countries(spark: SparkSession, impression_lines: DataFrame, seed: i
 
 def generate_impressions(spark: SparkSession, impression_lines: DataFrame,
                          fields: list[tuple[str, str, str]], seed: int = 0, count: int = 10,
-                         seconds: int = 15, start=None, end=None) -> DataFrame:
+                         seconds: int = 15, start=None, end=None,
+                         num_partitions: int | None = None) -> DataFrame:
     """Compact impressions typed by ``fields`` (the compact schema file), with
     calendar-weighted volume over the feed's arrival span: ``count`` rows per
     ``seconds`` interval before weights.
@@ -159,7 +161,7 @@ def generate_impressions(spark: SparkSession, impression_lines: DataFrame,
         lo, hi = arrival_span(impression_lines, seconds)
         start = start if start is not None else lo
         end = end if end is not None else hi
-    events = timeline(spark, start, end, seed, count=count, seconds=seconds)
+    events = timeline(spark, start, end, seed, count=count, seconds=seconds, num_partitions=num_partitions)
     keys = [F.col("k"), F.col("j")]
     base = events.select(
         "k", "j", "ts",
