@@ -35,18 +35,32 @@ def extract_runs(line: Column | str, pattern: str = FIELD_RUN_PATTERN) -> Column
                                 F.lit(pattern), 0)
 
 
-def _unquote(field: Column) -> Column:
+def unquote(field: Column) -> Column:
+    """Remove enclosing double quotes from a raw CSV field and unescape doubled
+    quotes inside them; other fields are returned as they are."""
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
     inner = F.substring(field, F.lit(2), F.length(field) - 2)
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def csv_raw_fields(line: Column | str) -> Column:
+    """Quote-aware split that keeps each field as written (quotes included).
+
+    Its size is the CSV field count; ``csv_field`` unquotes single fields, so jobs
+    that read a few fields of a wide record unquote only those."""
+    col = F.col(line) if isinstance(line, str) else line
+    return F.regexp_extract_all(F.concat(F.lit(","), col), F.lit(_CSV_FIELD), 1)
+
+
+def csv_field(raw: Column | str, i: int) -> Column:
+    """Field ``i`` (0-based) of a raw quote-aware split, unquoted."""
+    return unquote(F.get(F.col(raw) if isinstance(raw, str) else raw, i))
+
+
 def csv_fields(line: Column | str) -> Column:
     """Quote-aware split: commas inside double quotes do not separate; enclosing
     quotes are removed and doubled quotes inside them unescaped."""
-    col = F.col(line) if isinstance(line, str) else line
-    raw = F.regexp_extract_all(F.concat(F.lit(","), col), F.lit(_CSV_FIELD), 1)
-    return F.transform(raw, _unquote)
+    return F.transform(csv_raw_fields(line), unquote)
 
 
 def first_field(line: Column | str) -> Column:

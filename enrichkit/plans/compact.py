@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from enrichkit.functions.text import csv_fields, to_decimal_long
+from enrichkit.functions.text import csv_field, csv_raw_fields, to_decimal_long
 from enrichkit.functions.time import parse_event_time
 from enrichkit.operators.records import with_tokens
 from enrichkit.plans.enrichment import (ADVERTISER_COLUMNS, COUNTRY_COLUMNS, attach_advertiser,
@@ -38,10 +38,10 @@ def parse_compact(lines: DataFrame, fields: list[tuple[str, str, str]],
                   keep: list[str] | None = None) -> DataFrame:
     """Typed columns named by ``fields`` plus ``reason`` (NULL for an accepted line)."""
     keep = keep if keep is not None else ["file_path", "line_no", "line"]
-    t = with_tokens(lines.select(*keep, *([] if "line" in keep else ["line"])), csv_fields("line"))
+    t = with_tokens(lines.select(*keep, *([] if "line" in keep else ["line"])), csv_raw_fields("line"))
     typed, bad_ts, bad_int, req_null = [], [], [], []
     for i, (name, wtype, mode) in enumerate(fields):
-        raw = F.get(F.col("tokens"), i)
+        raw = csv_field("tokens", i)
         kind = (wtype or "").upper()
         if kind == "INTEGER":
             value = to_decimal_long(raw, allow_sign=True)

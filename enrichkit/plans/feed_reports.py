@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from enrichkit.functions.text import csv_fields, to_decimal_long
+from enrichkit.functions.text import csv_field, csv_raw_fields, to_decimal_long, unquote
 from enrichkit.functions.time import floor_to
 from enrichkit.operators.lookups import first_per_key
 from enrichkit.operators.ordinals import row_ordinal
@@ -27,9 +27,9 @@ _IDX = {name: i for i, name in enumerate(WIDE_IMPRESSION_FIELDS)}
 def quoted_records(lines: DataFrame, fields: list[str], keep: list[str] | None = None) -> DataFrame:
     """Lines with exactly 53 quote-aware fields; only ``fields`` are kept, by name."""
     keep = keep or []
-    t = with_tokens(lines.select(*keep, "line"), csv_fields("line"))
+    t = with_tokens(lines.select(*keep, "line"), csv_raw_fields("line"))
     return (t.where(F.size("tokens") == N_FIELDS)
-            .select(*keep, *[F.get(F.col("tokens"), _IDX[f]).alias(f) for f in fields]))
+            .select(*keep, *[csv_field("tokens", _IDX[f]).alias(f) for f in fields]))
 
 
 def dedupe_impressions(lines: DataFrame) -> DataFrame:
@@ -49,8 +49,8 @@ def impression_field_profile(lines: DataFrame) -> DataFrame:
 
     Fields are unpivoted to (position, value) and reduced to distinct pairs with
     their counts before the per-field totals."""
-    t = with_tokens(lines.select("line"), csv_fields("line")).where(F.size("tokens") == N_FIELDS)
-    cells = t.select(F.posexplode("tokens").alias("pos", "value"))
+    t = with_tokens(lines.select("line"), csv_raw_fields("line")).where(F.size("tokens") == N_FIELDS)
+    cells = t.select(F.posexplode("tokens").alias("pos", "raw")).select("pos", unquote(F.col("raw")).alias("value"))
     pairs = cells.groupBy("pos", "value").agg(F.count(F.lit(1)).alias("n"))
     per_field = pairs.groupBy("pos").agg(
         F.sum(F.when(F.col("value") == "", F.col("n")).otherwise(0)).cast("bigint").alias("empty"),

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from enrichkit.functions.text import csv_fields, first_field, split_fields
+from enrichkit.functions.text import csv_raw_fields, first_field, split_fields
 from enrichkit.functions.time import parse_event_time, window_end, window_start
 from enrichkit.operators.records import named_fields, token_count_reason, with_tokens
 from enrichkit.schemas import WIDE_IMPRESSION_FIELDS
@@ -124,7 +124,7 @@ def malformed_line_report(lines: DataFrame) -> DataFrame:
     is_header = line.startswith(HEADER_PREFIX)
     other = ~is_empty & ~is_header
     n = F.size(split_fields("line"))
-    quoted_n = F.size(csv_fields("line"))
+    quoted_n = F.size(csv_raw_fields("line"))
 
     def count_if(cond):
         return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")

@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrichkit.functions.synthetic import choice, draw, guid, random_text, uniform_int, uniform_unit
-from enrichkit.functions.text import csv_fields, split_fields
+from enrichkit.functions.synthetic import choice, draw, guid, random_text, row_key, uniform_int, uniform_unit
+from enrichkit.functions.text import csv_field, csv_raw_fields, split_fields
 from enrichkit.functions.time import floor_to
 from enrichkit.operators.lookups import MAX_BROADCAST_ROWS, lookup, prepare_dimension
 from enrichkit.operators.records import with_tokens
@@ -45,13 +45,12 @@ def _numbered(lookup_rows: DataFrame, value_cols: list[str], name: str) -> tuple
     return numbered.select(F.col("ordinal").alias(f"{name}_idx"), *value_cols), size
 
 
-def _draw_from(rows: DataFrame, seed: int, name: str, keys: list, numbered: DataFrame,
-               size: int) -> DataFrame:
+def _draw_from(rows: DataFrame, name: str, numbered: DataFrame, size: int) -> DataFrame:
     """Join each row to a uniformly drawn row of ``numbered`` (keyed by
-    ``<name>_idx``).  The lookup's measured size decides between a broadcast and a
-    shuffled join."""
+    ``<name>_idx``), drawn from the row's ``_key``.  The lookup's measured size
+    decides between a broadcast and a shuffled join."""
     pick, idx = f"_{name}_pick", f"{name}_idx"
-    rows = rows.withColumn(pick, F.pmod(draw(seed, name, *keys), F.lit(size)))
+    rows = rows.withColumn(pick, F.pmod(draw(F.col("_key"), name), F.lit(size)))
     out = lookup(rows, numbered, pick, idx, on_miss="error", broadcast=size <= MAX_BROADCAST_ROWS)
     return out.drop(pick, idx)
 
@@ -66,13 +65,11 @@ def generate_advertisers(spark: SparkSession, advertiser_lines: DataFrame, count
         ["name"], "name")
     docs = valid_documents(country_docs.select("file_path", "line_no", "line"))
     countries, n_countries = _numbered(docs.select("file_path", "line_no", "alpha3"), ["alpha3"], "country")
-    rid = F.col("_row")
-    base = spark.range(0, n, 1, num_partitions).select(
-        F.col("id").alias("_row"),
-        uniform_int(seed, "ID", [rid], 1, 10_000).alias("ID"),
-        choice(seed, "TYPE", [rid], ADVERTISER_TYPES).alias("TYPE"))
-    out = _draw_from(base, seed, "name", [rid], names, n_names)
-    out = _draw_from(out, seed, "country", [rid], countries, n_countries)
+    base = spark.range(0, n, 1, num_partitions).select(row_key(seed, F.col("id")).alias("_key"))
+    base = base.select("_key", uniform_int(F.col("_key"), "ID", 1, 10_000).alias("ID"),
+                       choice(F.col("_key"), "TYPE", ADVERTISER_TYPES).alias("TYPE"))
+    out = _draw_from(base, "name", names, n_names)
+    out = _draw_from(out, "country", countries, n_countries)
     return out.select("ID", F.col("name").alias("NAME"), "TYPE", F.col("alpha3").alias("COUNTRY"))
 
 
@@ -87,8 +84,9 @@ def arrival_span(lines: DataFrame, seconds: int = 15) -> tuple:
 
 def timeline(spark: SparkSession, start, end, seed: int, count: int = 200, seconds: int = 15,
              jitter: float = 0.2, num_partitions: int | None = None) -> DataFrame:
-    """One row per generated event: (k, j, ts) where k is the interval number and
-    j the event's number inside it; ``ts`` lies inside the interval."""
+    """One row per generated event: (k, j, _key, ts) where k is the interval number,
+    j the event's number inside it, ``_key`` the row's draw key, and ``ts`` lies
+    inside the interval."""
     start_us = int(start.timestamp() * 1_000_000) if hasattr(start, "timestamp") else int(start)
     end_us = int(end.timestamp() * 1_000_000) if hasattr(end, "timestamp") else int(end)
     size_us = seconds * 1_000_000
@@ -101,13 +99,14 @@ def timeline(spark: SparkSession, start, end, seed: int, count: int = 200, secon
     weekday = F.pmod(F.floor(us / F.lit(86_400_000_000)) + 4, F.lit(7)).cast("int")
     hour_rate = F.get(F.array(*[F.lit(r) for r in HOUR_RATES]), hour)
     day_rate = F.get(F.array(*[F.lit(r) for r in WEEKDAY_RATES]), weekday)
-    u = (uniform_unit(seed, "jitter", [k]) * 2 - 1) * jitter
+    u = (uniform_unit(row_key(seed, k), "jitter") * 2 - 1) * jitter
     rows = F.round(F.lit(float(count)) * hour_rate * day_rate * (F.lit(1.0) + u)).cast("int")
     intervals = spark.range(0, n_intervals, 1, num_partitions).select(F.col("id").alias("k"), rows.alias("n"))
     events = intervals.select("k", F.explode(F.when(F.col("n") > 0, F.sequence(F.lit(1), F.col("n")))
                                              .otherwise(F.array().cast("array<int>"))).alias("j"))
-    offset = F.pmod(draw(seed, "ts", F.col("k"), F.col("j")), F.lit(size_us))
-    return events.select("k", "j", F.timestamp_micros(
+    keyed = events.select("k", "j", row_key(seed, F.col("k"), F.col("j")).alias("_key"))
+    offset = F.pmod(draw(F.col("_key"), "ts"), F.lit(size_us))
+    return keyed.select("k", "j", "_key", F.timestamp_micros(
         F.lit(start_us) + F.col("k") * F.lit(size_us) + offset).alias("ts"))
 
 
@@ -123,11 +122,11 @@ def generate_countries(spark: SparkSession, impression_lines: DataFrame, seed: i
         start = start if start is not None else lo
         end = end if end is not None else hi
     events = timeline(spark, start, end, seed, count=count, num_partitions=num_partitions)
-    keys = [F.col("k"), F.col("j")]
+    key = F.col("_key")
     return events.select(
-        "ts", uniform_int(seed, "ID", keys, 1, 10_000).alias("ID"),
-        random_text(seed, "CD", keys, 2).alias("CD"),
-        random_text(seed, "NAME", keys, 20).alias("NAME"))
+        "ts", uniform_int(key, "ID", 1, 10_000).alias("ID"),
+        random_text(key, "CD", 2).alias("CD"),
+        random_text(key, "NAME", 20).alias("NAME"))
 
 
 def generate_impressions(spark: SparkSession, impression_lines: DataFrame,
@@ -145,9 +144,9 @@ def generate_impressions(spark: SparkSession, impression_lines: DataFrame,
     idx = {n: i for i, n in enumerate(WIDE_IMPRESSION_FIELDS)}
     drawn = ["Region", "Metro", "City", "PostalCode", "Browser", "OS", "OSVersion", "Domain",
              "CustomTargeting"]
-    recs = with_tokens(impression_lines.select("file_path", "line_no", "line"), csv_fields("line"))
+    recs = with_tokens(impression_lines.select("file_path", "line_no", "line"), csv_raw_fields("line"))
     source = recs.where(F.size("tokens") == len(WIDE_IMPRESSION_FIELDS)).select(
-        "file_path", "line_no", *[F.get("tokens", idx[c]).alias(c) for c in drawn])
+        "file_path", "line_no", *[csv_field("tokens", idx[c]).alias(c) for c in drawn])
     lines, n_lines = _numbered(source, drawn, "line")
     # One lookup table serves every draw, so its broadcast is built once and reused.
     lines = prepare_dimension(lines, broadcast=n_lines <= MAX_BROADCAST_ROWS)
@@ -162,26 +161,26 @@ def generate_impressions(spark: SparkSession, impression_lines: DataFrame,
         start = start if start is not None else lo
         end = end if end is not None else hi
     events = timeline(spark, start, end, seed, count=count, seconds=seconds, num_partitions=num_partitions)
-    keys = [F.col("k"), F.col("j")]
+    key = F.col("_key")
     base = events.select(
-        "k", "j", "ts",
-        guid(seed, "UserId", keys).alias("UserId"),
-        uniform_int(seed, "AdvertiserId", keys, 1, 10_000).alias("AdvertiserId"),
-        uniform_int(seed, "OrderId", keys, 1, 1_000_000).alias("OrderId"),
-        uniform_int(seed, "LineItemId", keys, 1, 100).alias("LineItemId"),
-        uniform_int(seed, "CreativeId", keys, 1, 1_000_000).alias("CreativeId"),
-        uniform_int(seed, "CreativeVersion", keys, 1, 10).alias("CreativeVersion"),
-        choice(seed, "CreativeSize", keys, CREATIVE_SIZES).alias("CreativeSize"),
-        uniform_int(seed, "AdUnitId", keys, 1, 1_000_000).alias("AdUnitId"),
-        uniform_int(seed, "CountryId", keys, 1, 283).cast("string").alias("CountryId"),
+        "_key", "ts",
+        guid(key, "UserId").alias("UserId"),
+        uniform_int(key, "AdvertiserId", 1, 10_000).alias("AdvertiserId"),
+        uniform_int(key, "OrderId", 1, 1_000_000).alias("OrderId"),
+        uniform_int(key, "LineItemId", 1, 100).alias("LineItemId"),
+        uniform_int(key, "CreativeId", 1, 1_000_000).alias("CreativeId"),
+        uniform_int(key, "CreativeVersion", 1, 10).alias("CreativeVersion"),
+        choice(key, "CreativeSize", CREATIVE_SIZES).alias("CreativeSize"),
+        uniform_int(key, "AdUnitId", 1, 1_000_000).alias("AdUnitId"),
+        uniform_int(key, "CountryId", 1, 283).cast("string").alias("CountryId"),
         F.lit("United States").alias("Country"),
-        *[uniform_int(seed, c, keys, 1, 100).alias(c) for c in
+        *[uniform_int(key, c, 1, 100).alias(c) for c in
           ["RGNID", "MetroId", "CityId", "PostalCodeId", "BrowserId", "OSId", "BandwidthId"]],
-        choice(seed, "Bandwidth", keys, BANDWIDTHS).alias("Bandwidth"),
-        guid(seed, "ImpressionId", keys).alias("ImpressionId"))
+        choice(key, "Bandwidth", BANDWIDTHS).alias("Bandwidth"),
+        guid(key, "ImpressionId").alias("ImpressionId"))
     out = base
     for group, cols in groups.items():
-        pick = F.pmod(draw(seed, group, *keys), F.lit(n_lines))
+        pick = F.pmod(draw(key, group), F.lit(n_lines))
         left = out.withColumn("_pick", pick).alias("o")
         joined = left.join(lines.alias("t"), F.col("o._pick") == F.col("t.line_idx"), "left")
         out = joined.select(*[F.col(f"o.{c}") for c in out.columns],
