@@ -13,7 +13,7 @@ rate of its UTC hour and weekday and by a jitter factor in [1 - j, 1 + j].
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from enrichkit.functions.synthetic import choice, draw, guid, random_text, row_key, uniform_int, uniform_unit
@@ -129,6 +129,44 @@ def generate_countries(spark: SparkSession, impression_lines: DataFrame, seed: i
         random_text(key, "NAME", 20).alias("NAME"))
 
 
+# Columns drawn together from one landed record, so that a place's region, metro,
+# city and postal code agree, as do an operating system and its version.
+DRAW_GROUPS = {
+    "place": ["Region", "Metro", "City", "PostalCode"],
+    "browser": ["Browser"],
+    "system": ["OS", "OSVersion"],
+    "domain": ["Domain"],
+    "targeting": ["CustomTargeting"],
+}
+
+
+def landed_value_sets(impression_lines: DataFrame, groups: dict[str, list[str]]) -> tuple[DataFrame, dict]:
+    """The distinct value combinations of each draw group among impression lines with
+    53 quote-aware fields, numbered 0..m-1 per group in value order, and each
+    group's m.
+
+    Every line is parsed once and emits one row per group; the distinct step
+    aggregates partially before its shuffle, so the result is as small as the
+    feed's vocabulary of places, browsers, systems and domains.  Numbering runs per
+    group over those distinct values only."""
+    width = max(len(cols) for cols in groups.values())
+    idx = {n: i for i, n in enumerate(WIDE_IMPRESSION_FIELDS)}
+    recs = with_tokens(impression_lines.select("line"), csv_raw_fields("line"))
+    recs = recs.where(F.size("tokens") == len(WIDE_IMPRESSION_FIELDS))
+    per_group = [F.struct(F.lit(g).alias("grp"),
+                          *[(csv_field("tokens", idx[cols[i]]) if i < len(cols) else F.lit(None).cast("string"))
+                            .alias(f"v{i}") for i in range(width)])
+                 for g, cols in groups.items()]
+    values = recs.select(F.explode(F.array(*per_group)).alias("e")).select("e.*").distinct()
+    order = Window.partitionBy("grp").orderBy(*[F.col(f"v{i}").asc_nulls_first() for i in range(width)])
+    numbered = values.select("*", (F.row_number().over(order) - 1).cast("bigint").alias("idx"))
+    sizes = {r["grp"]: r["m"] for r in values.groupBy("grp").agg(F.count(F.lit(1)).alias("m")).collect()}
+    missing = [g for g in groups if not sizes.get(g)]
+    if missing:
+        raise ValueError(f"no landed values to draw {missing} from")
+    return numbered, sizes
+
+
 def generate_impressions(spark: SparkSession, impression_lines: DataFrame,
                          fields: list[tuple[str, str, str]], seed: int = 0, count: int = 10,
                          seconds: int = 15, start=None, end=None,
@@ -138,23 +176,11 @@ def generate_impressions(spark: SparkSession, impression_lines: DataFrame,
     ``seconds`` interval before weights.
 
     Places (region, metro, city, postal code), browsers, operating systems with
-    their versions, and domains are drawn from the landed impression lines that
-    parse into 53 quote-aware fields; columns drawn from one lookup share a row, so
-    an OS and its version agree."""
-    idx = {n: i for i, n in enumerate(WIDE_IMPRESSION_FIELDS)}
-    drawn = ["Region", "Metro", "City", "PostalCode", "Browser", "OS", "OSVersion", "Domain",
-             "CustomTargeting"]
-    recs = with_tokens(impression_lines.select("file_path", "line_no", "line"), csv_raw_fields("line"))
-    source = recs.where(F.size("tokens") == len(WIDE_IMPRESSION_FIELDS)).select(
-        "file_path", "line_no", *[csv_field("tokens", idx[c]).alias(c) for c in drawn])
-    lines, n_lines = _numbered(source, drawn, "line")
-    # One lookup table serves every draw, so its broadcast is built once and reused.
-    lines = prepare_dimension(lines, broadcast=n_lines <= MAX_BROADCAST_ROWS)
-
-    # Columns drawn together share one landed line, so a place's region, metro, city
-    # and postal code agree, as do an OS and its version.
-    groups = {"place": ["Region", "Metro", "City", "PostalCode"], "browser": ["Browser"],
-              "system": ["OS", "OSVersion"], "domain": ["Domain"], "targeting": ["CustomTargeting"]}
+    their versions, domains and targeting strings are drawn uniformly from the
+    distinct values found in landed impression lines (``landed_value_sets``);
+    columns of one group come from one landed record, so an OS and its version
+    agree."""
+    lookups, sizes = landed_value_sets(impression_lines, DRAW_GROUPS)
 
     if start is None or end is None:
         lo, hi = arrival_span(impression_lines, seconds)
@@ -179,10 +205,12 @@ def generate_impressions(spark: SparkSession, impression_lines: DataFrame,
         choice(key, "Bandwidth", BANDWIDTHS).alias("Bandwidth"),
         guid(key, "ImpressionId").alias("ImpressionId"))
     out = base
-    for group, cols in groups.items():
-        pick = F.pmod(draw(key, group), F.lit(n_lines))
-        left = out.withColumn("_pick", pick).alias("o")
-        joined = left.join(lines.alias("t"), F.col("o._pick") == F.col("t.line_idx"), "left")
+    for group, cols in DRAW_GROUPS.items():
+        table = lookups.where(F.col("grp") == group).select(
+            "idx", *[F.col(f"v{i}").alias(c) for i, c in enumerate(cols)])
+        table = prepare_dimension(table, broadcast=sizes[group] <= MAX_BROADCAST_ROWS)
+        left = out.withColumn("_pick", F.pmod(draw(key, group), F.lit(sizes[group]))).alias("o")
+        joined = left.join(table.alias("t"), F.col("o._pick") == F.col("t.idx"), "left")
         out = joined.select(*[F.col(f"o.{c}") for c in out.columns],
                             *[F.col(f"t.{c}").alias(c) for c in cols])
     by_position = {
