@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from enrichkit.functions.text import split_fields
+from enrichkit.functions.text import csv_fields, split_fields
 from enrichkit.functions.time import parse_event_time
 from enrichkit.operators.lookups import latest_per_key, lookup
 from enrichkit.operators.records import named_fields, token_count_reason, with_tokens
@@ -38,9 +38,16 @@ MIN_IMPRESSION_FIELDS = WIDE_IMPRESSION_FIELDS.index("CountryId") + 1
 ORDER = ["arrived_at", "file_path", "line_no"]
 
 
-def split_impressions(lines: DataFrame) -> DataFrame:
-    """Impression lines with their comma-split tokens and a reject reason."""
-    tokens = with_tokens(lines.select("file_path", "line_no", "line"), split_fields("line"))
+def split_impressions(lines: DataFrame, parser: str = "split") -> DataFrame:
+    """Impression lines with their tokens and a reject reason.
+
+    ``parser="split"`` (the default) splits on every comma, as the feed was always
+    read; ``parser="csv"`` honours double quotes, so a quoted Browser holding
+    commas stays one field and the fields after it keep their names."""
+    if parser not in ("split", "csv"):
+        raise ValueError(f"parser must be 'split' or 'csv', not {parser!r}")
+    splitter = split_fields("line") if parser == "split" else csv_fields("line")
+    tokens = with_tokens(lines.select("file_path", "line_no", "line"), splitter)
     return tokens.withColumn("reason", token_count_reason(
         "tokens", max_tokens=len(WIDE_IMPRESSION_FIELDS), min_tokens=MIN_IMPRESSION_FIELDS,
         too_many="too_many_fields", too_few="missing_key"))
@@ -54,9 +61,9 @@ def impression_rejects(lines: DataFrame) -> DataFrame:
         "file_path", "line_no", F.size("tokens").cast("int").alias("n_fields"), "reason")
 
 
-def named_impressions(lines: DataFrame) -> DataFrame:
+def named_impressions(lines: DataFrame, parser: str = "split") -> DataFrame:
     """Kept impression lines as 53 ``impression_*`` string columns."""
-    parsed = split_impressions(lines)
+    parsed = split_impressions(lines, parser)
     return parsed.where(F.col("reason").isNull()).select(*named_fields("tokens", IMPRESSION_COLUMNS))
 
 
@@ -103,9 +110,10 @@ def attach_advertiser(facts: DataFrame, advertiser_lines: DataFrame,
 
 
 def enrich_impressions(impression_lines: DataFrame, country_lines: DataFrame,
-                       advertiser_lines: DataFrame, broadcast: str | bool = "auto") -> DataFrame:
+                       advertiser_lines: DataFrame, broadcast: str | bool = "auto",
+                       parser: str = "split") -> DataFrame:
     """The 62-column enriched impression rows (see the module docstring)."""
-    facts = named_impressions(impression_lines)
+    facts = named_impressions(impression_lines, parser)
     enriched = attach_advertiser(attach_country(facts, country_lines, broadcast=broadcast),
                                  advertiser_lines, broadcast=broadcast)
     return enriched.select(*IMPRESSION_COLUMNS, *COUNTRY_COLUMNS, *ADVERTISER_COLUMNS)
