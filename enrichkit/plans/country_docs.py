@@ -177,3 +177,10 @@ SELECT d.alpha2 AS alpha2, d.alpha3 AS alpha3, d.name AS name, d.status AS statu
   d.currencies AS currencies, d.languages AS languages, docs
 FROM r WHERE rn = 1
 """
+
+JOINED_DOC_ARRAYS_SQL = f"""
+WITH k AS ({_DOCS})
+SELECT file_path, line_no, array_to_string(d.countryCallingCodes, ',') AS countryCallingCodes,
+  array_to_string(d.currencies, ',') AS currencies, array_to_string(d.languages, ',') AS languages
+FROM k
+"""

@@ -222,3 +222,7 @@ FROM advertiser_lines GROUP BY 1
 REDELIMITED_COUNTRY_LINES_SQL = """
 SELECT file_path, line_no, replace(line, ',', '|') AS line FROM country_lines
 """
+
+COUNTRY_RUNS_SQL = f"SELECT file_path, line_no, {_RUNS} AS tokens FROM country_lines"
+
+ADVERTISER_SPACED_RUNS_SQL = f"SELECT file_path, line_no, {_SPACED_RUNS} AS tokens FROM advertiser_lines"

@@ -277,3 +277,31 @@ SELECT country_countryname, advertiser_advertisertype, count(*) AS impressions,
   CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY country_countryname) AS share
 FROM e GROUP BY 1, 2
 """
+
+SPLIT_IMPRESSION_LINES_SQL = """
+SELECT file_path, line_no, string_split(line, ',') AS tokens FROM impression_lines
+"""
+
+PREFIXED_IMPRESSIONS_SQL = f"WITH kept AS ({_KEPT_IMPRESSIONS}) SELECT {_IMPRESSION_SELECT} FROM kept"
+
+COUNTRY_LOOKUP_SQL = f"""
+WITH kept AS ({_KEPT_IMPRESSIONS}), cdim AS ({_COUNTRY_DIM})
+SELECT {_IMPRESSION_SELECT},
+  c.k AS country_countryid, c.abbrev AS country_countryabbrev, c.name AS country_countryname,
+  c.locale AS country_countrylocale, c.currency AS country_countrycurrency
+FROM kept LEFT JOIN cdim c ON kept.t[12] = c.k
+"""
+
+ADVERTISER_LOOKUP_SQL = f"""
+WITH kept AS ({_KEPT_IMPRESSIONS}), adim AS ({_ADVERTISER_DIM})
+SELECT {_IMPRESSION_SELECT},
+  CASE WHEN a.k IS NULL THEN '' ELSE a.k END AS advertiser_advertiserid,
+  CASE WHEN a.k IS NULL THEN '' ELSE a.name END AS advertiser_advertisername,
+  CASE WHEN a.k IS NULL THEN '' ELSE a.type END AS advertiser_advertisertype,
+  CASE WHEN a.k IS NULL THEN '' ELSE a.region END AS advertiser_advertiserregion
+FROM kept LEFT JOIN adim a ON kept.t[3] = a.k
+"""
+
+ADVERTISER_DIMENSION_SQL = _dsql.latest_dimension(
+    "advertiser_lines", 4, ["advertiser_advertiserid", "advertiser_advertisername",
+                            "advertiser_advertisertype", "advertiser_advertiserregion"])

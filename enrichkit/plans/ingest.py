@@ -209,3 +209,8 @@ SELECT file_path, line_no, event_time, arrived_at,
   CAST(trunc((epoch_us(arrived_at) - epoch_us(event_time)) / 1000000) AS BIGINT) AS delay_seconds
 FROM p WHERE event_time IS NOT NULL AND epoch_us(arrived_at) - epoch_us(event_time) > 3600000000
 """
+
+NAMED_IMPRESSION_FIELDS_SQL = f"""
+SELECT {_FIELD_SELECT} FROM (SELECT string_split(line, ',') AS t FROM impression_lines
+                             WHERE len(string_split(line, ',')) <= 53)
+"""

@@ -91,3 +91,7 @@ WITH wc AS ({WORD_COUNTS_SQL})
 SELECT word, CAST(count AS DOUBLE) AS count_estimate FROM wc
 WHERE count >= 0.001 * (SELECT sum(count) FROM wc)
 """
+
+WORD_OCCURRENCES_SQL = """
+SELECT file_path, line_no, unnest(regexp_extract_all(line, '[A-Za-z'']+')) AS word FROM text_lines
+"""

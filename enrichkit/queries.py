@@ -272,3 +272,86 @@ def generate_countries(spark, base_dir, seed: int = 0):
 def generate_impressions(spark, base_dir, seed: int = 0):
     fields = read_declared_fields(_t(spark, base_dir, "schema_files"), compact.COMPACT_SCHEMA_SUFFIX)
     return synthetic.generate_impressions(spark, _t(spark, base_dir, "impression_lines"), fields, seed=seed)
+
+
+# --- single operators over the landed tables ---------------------------------------
+
+def split_fields(spark, base_dir):
+    """Impression lines split on every comma (empty fields kept, quotes ignored)."""
+    from enrichkit.functions.text import split_fields as split
+    lines = _t(spark, base_dir, "impression_lines")
+    return lines.select("file_path", "line_no", split("line").alias("tokens"))
+
+
+def extract_fields(spark, base_dir):
+    """Country lines as runs of letters, digits, underscore and apostrophe."""
+    from enrichkit.functions.text import FIELD_RUN_PATTERN, extract_runs
+    lines = _t(spark, base_dir, "country_lines")
+    return lines.select("file_path", "line_no", extract_runs("line", FIELD_RUN_PATTERN).alias("tokens"))
+
+
+def extract_fields_spaced(spark, base_dir):
+    """Advertiser lines as runs that may hold spaces and '#', so 'Acme #2' stays whole."""
+    from enrichkit.functions.text import FIELD_RUN_SPACED_PATTERN, extract_runs
+    lines = _t(spark, base_dir, "advertiser_lines")
+    return lines.select("file_path", "line_no", extract_runs("line", FIELD_RUN_SPACED_PATTERN).alias("tokens"))
+
+
+def name_fields(spark, base_dir):
+    """Impression lines of at most 53 fields as the 53 wide field names (NULL for
+    missing trailing fields), without windows."""
+    from enrichkit.schemas import WIDE_IMPRESSION_FIELDS
+    return ingest.ingest_impressions_windowed(_t(spark, base_dir, "impression_lines")).select(
+        *WIDE_IMPRESSION_FIELDS)
+
+
+def prefix_columns(spark, base_dir):
+    """Kept impression lines as ``impression_<field>`` columns."""
+    return enrichment.named_impressions(_t(spark, base_dir, "impression_lines"))
+
+
+def lookup_left(spark, base_dir):
+    """Impressions with the country lookup only: a miss leaves the country columns NULL."""
+    facts = enrichment.named_impressions(_t(spark, base_dir, "impression_lines"))
+    return enrichment.attach_country(facts, _t(spark, base_dir, "country_lines"))
+
+
+def lookup_default(spark, base_dir):
+    """Impressions with the advertiser lookup only: a miss fills the advertiser columns with ''."""
+    facts = enrichment.named_impressions(_t(spark, base_dir, "impression_lines"))
+    return enrichment.attach_advertiser(facts, _t(spark, base_dir, "advertiser_lines"))
+
+
+def unique_dimension(spark, base_dir):
+    """The advertiser lookup as the enrichment uses it: one row per id text."""
+    return enrichment.advertiser_dimension(_t(spark, base_dir, "advertiser_lines"))
+
+
+def explode_words(spark, base_dir):
+    """One row per word occurrence, with the line it came from."""
+    from enrichkit.functions.text import words
+    from pyspark.sql import functions as F
+    lines = _t(spark, base_dir, "text_lines")
+    return lines.select("file_path", "line_no", F.explode(words("line")).alias("word"))
+
+
+def join_arrays(spark, base_dir):
+    """Each valid country document's array fields as comma-joined text ([] gives '')."""
+    from enrichkit.functions.text import join_items
+    from enrichkit.sources.documents import valid_documents
+    docs = valid_documents(_t(spark, base_dir, "country_docs").select("file_path", "line_no", "line"))
+    return docs.select("file_path", "line_no", *[join_items(c).alias(c) for c in country_docs.ARRAY_FIELDS])
+
+
+def scan_json_lines(spark, base_dir):
+    """Every country document line parsed with the document schema, flagged valid or not."""
+    from enrichkit.sources.documents import parse_json_lines
+    return parse_json_lines(_t(spark, base_dir, "country_docs").select("file_path", "line_no", "line"))
+
+
+def generate_timeline(spark, base_dir, seed: int = 0):
+    """The calendar-weighted event timeline over the impression feed's arrival span:
+    200 events per 15-second interval before hour, weekday and jitter weights."""
+    imp = _t(spark, base_dir, "impression_lines")
+    start, end = synthetic.arrival_span(imp)
+    return synthetic.timeline(spark, start, end, seed).select("k", "j", "ts")

@@ -64,6 +64,16 @@ CASES = {
     "impressions_by_device_and_product": (q.impressions_by_device_and_product,
                                           feed_reports.DEVICE_AND_PRODUCT_SQL),
     "landing_volume_by_collector_hour": (q.landing_volume_by_collector_hour, feed_reports.LANDING_VOLUME_SQL),
+    "split_fields": (q.split_fields, enrichment.SPLIT_IMPRESSION_LINES_SQL),
+    "extract_fields": (q.extract_fields, dimensions.COUNTRY_RUNS_SQL),
+    "extract_fields_spaced": (q.extract_fields_spaced, dimensions.ADVERTISER_SPACED_RUNS_SQL),
+    "name_fields": (q.name_fields, ingest.NAMED_IMPRESSION_FIELDS_SQL),
+    "prefix_columns": (q.prefix_columns, enrichment.PREFIXED_IMPRESSIONS_SQL),
+    "lookup_left": (q.lookup_left, enrichment.COUNTRY_LOOKUP_SQL),
+    "lookup_default": (q.lookup_default, enrichment.ADVERTISER_LOOKUP_SQL),
+    "unique_dimension": (q.unique_dimension, enrichment.ADVERTISER_DIMENSION_SQL),
+    "explode_words": (q.explode_words, wordcount.WORD_OCCURRENCES_SQL),
+    "join_arrays": (q.join_arrays, country_docs.JOINED_DOC_ARRAYS_SQL),
 }
 
 SCALES = ["sf0.001", "odd", "sf0.01"]
