@@ -230,6 +230,35 @@ def generate_impressions(spark: SparkSession, impression_lines: DataFrame,
     return out.select(*cols)
 
 
+def run_generate_advertisers(spark: SparkSession, advertiser_lines: DataFrame, country_docs: DataFrame,
+                             path: str, n: int = 10_000, seed: int = 0) -> DataFrame:
+    """Generate advertisers and write them as headerless CSV lines."""
+    from enrichkit.sinks.writers import sink_csv
+    out = generate_advertisers(spark, advertiser_lines, country_docs, n=n, seed=seed)
+    sink_csv(out, path, header=False)
+    return out
+
+
+def run_generate_countries(spark: SparkSession, impression_lines: DataFrame, path: str,
+                           seed: int = 0, start=None, end=None) -> DataFrame:
+    """Generate country events and write them as headerless CSV lines."""
+    from enrichkit.sinks.writers import sink_csv
+    out = generate_countries(spark, impression_lines, seed=seed, start=start, end=end)
+    sink_csv(out, path, header=False)
+    return out
+
+
+def run_generate_impressions(spark: SparkSession, impression_lines: DataFrame,
+                             fields: list[tuple[str, str, str]], path: str, seed: int = 0,
+                             start=None, end=None) -> DataFrame:
+    """Generate compact impressions and write them as headerless CSV lines, the
+    layout the compact load reads back."""
+    from enrichkit.sinks.writers import sink_csv
+    out = generate_impressions(spark, impression_lines, fields, seed=seed, start=start, end=end)
+    sink_csv(out, path, header=False)
+    return out
+
+
 def as_csv_lines(df: DataFrame) -> DataFrame:
     """Rows rendered as headerless CSV text (values with commas or quotes quoted)."""
     return df.select(F.to_csv(F.struct(*[F.col(c) for c in df.columns]),

@@ -28,9 +28,11 @@ def sink_records(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 def sink_csv(df: DataFrame, path: str, header: bool = False, mode: str = "overwrite") -> None:
     """Standard CSV: values holding commas or quotes are quoted, quotes doubled,
-    empty strings written empty, no whitespace trimmed."""
+    empty strings written empty, no whitespace trimmed, timestamps as
+    yyyy-MM-ddTHH:mm:ss.ffffff in UTC."""
     (df.write.mode(mode)
      .option("header", str(header).lower())
+     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
      .option("quote", '"').option("escape", '"')
      .option("emptyValue", "")
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")

@@ -79,3 +79,30 @@ def test_impressions_typed_by_schema(spark, base):
     assert {(r["OS"], r["OSVersion"]) for r in a.select("OS", "OSVersion").distinct().collect()} <= pairs
     lines = synthetic.as_csv_lines(a)
     assert lines.count() == a.count()
+
+
+def test_generated_impressions_round_trip_through_the_compact_load(spark, base, scratch_dir):
+    imp, files = read_table(spark, base, "impression_lines"), read_table(spark, base, "schema_files")
+    fields = read_declared_fields(files, compact.COMPACT_SCHEMA_SUFFIX)
+    start = dt.datetime(2026, 12, 3, 12, 0, 0, tzinfo=dt.timezone.utc)
+    out = synthetic.run_generate_impressions(spark, imp, fields, f"{scratch_dir}/gen", seed=5,
+                                             start=start, end=start + dt.timedelta(minutes=5))
+    text = spark.read.text(f"{scratch_dir}/gen")
+    landed = text.select(F.lit("gen").alias("file_path"), F.lit(1).cast("bigint").alias("line_no"),
+                         F.col("value").alias("line"))
+    good, bad = compact.load_compact_impressions(landed, files, fields)
+    assert bad.count() == 0
+    assert spark_rows(good) == spark_rows(out)
+
+
+def test_generated_tables_written_as_csv(spark, base, scratch_dir):
+    adv, docs = read_table(spark, base, "advertiser_lines"), read_table(spark, base, "country_docs")
+    out = synthetic.run_generate_advertisers(spark, adv, docs, f"{scratch_dir}/adv", n=50, seed=2)
+    assert spark.read.csv(f"{scratch_dir}/adv").count() == out.count() == 50
+    imp = read_table(spark, base, "impression_lines")
+    start = dt.datetime(2026, 12, 3, 12, 0, 0, tzinfo=dt.timezone.utc)
+    c = synthetic.run_generate_countries(spark, imp, f"{scratch_dir}/ctry", seed=2, start=start,
+                                         end=start + dt.timedelta(seconds=30))
+    back = spark.read.text(f"{scratch_dir}/ctry")
+    assert back.count() == c.count()
+    assert back.where(~F.col("value").rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{6},\d+,[A-Za-z0-9]{2},[A-Za-z0-9]{20}$")).count() == 0
