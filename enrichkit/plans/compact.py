@@ -129,7 +129,7 @@ def enrich_compact_impressions(lines: DataFrame, schema_files: DataFrame, countr
     return out
 
 
-# --- reference SQL (DuckDB, tables as views) ---------------------------------------
+# --- the same results as DuckDB SQL over the tables as views (used by the tests) ----
 
 # The compact impression layout as its schema file declares it: (name, type, mode).
 COMPACT_LAYOUT = [

@@ -19,7 +19,7 @@ from enrichkit.plans import duckdb_sql as _dsql
 ARRAY_FIELDS = ["countryCallingCodes", "currencies", "languages"]
 ORDER = ["arrived_at", "file_path", "line_no"]
 
-# Column order of the CSV export (the original exporter's order, id last).
+# Column order of the CSV export that downstream consumers read (id last).
 CSV_COLUMNS = ["alpha2", "alpha3", "currencies", "name", "languages", "status",
                "countryCallingCodes", "ioc"]
 
@@ -75,8 +75,9 @@ def run_country_docs_to_csv(doc_lines: DataFrame, path: str, quarantine_path: st
 
 
 def country_docs_unquoted_lines(doc_lines: DataFrame) -> DataFrame:
-    """Each valid document as one unquoted comma-joined line, in the original
-    exporter's format (so a line may read back as more than 8 fields)."""
+    """Each valid document as one unquoted comma-joined line, the legacy export
+    format some consumers still read (so a line may read back as more than 8
+    fields)."""
     docs = valid_documents(doc_lines.select("file_path", "line_no", "line"))
     values = [F.coalesce(join_items(c) if c in ARRAY_FIELDS else F.col(c), F.lit("")) for c in CSV_COLUMNS]
     return docs.select("file_path", "line_no", strip_non_ascii(F.concat_ws(",", *values)).alias("line"))
@@ -109,7 +110,7 @@ def latest_country_doc_per_alpha2(doc_lines: DataFrame) -> DataFrame:
     return latest_per_key(docs, "alpha2", values, ORDER, count_as="docs")
 
 
-# --- reference SQL (DuckDB, tables as views) ---------------------------------------
+# --- the same results as DuckDB SQL over the tables as views (used by the tests) ----
 
 _DOC_TYPE = ('{"alpha2":"VARCHAR","alpha3":"VARCHAR","countryCallingCodes":["VARCHAR"],'
              '"currencies":["VARCHAR"],"emoji":"VARCHAR","ioc":"VARCHAR","languages":["VARCHAR"],'

@@ -2,7 +2,7 @@
 
 Two tokenisers exist and both are kept on purpose:
 
-* run extraction (the original loaders): a field is a maximal run of allowed
+* run extraction (the default loaders): a field is a maximal run of allowed
   characters, any other character separates and empty fields vanish, so later
   fields shift left; 'United States' loads as name 'United' in the country loader;
 * plain comma splitting, which keeps multi-word names and piped locales whole.
@@ -162,7 +162,7 @@ def redelimit_country_lines(lines: DataFrame) -> DataFrame:
     return lines.select("file_path", "line_no", redelimit("line").alias("line"))
 
 
-# --- reference SQL (DuckDB, tables as views) ---------------------------------------
+# --- the same results as DuckDB SQL over the tables as views (used by the tests) ----
 
 _RUNS = "regexp_extract_all(line, '[0-9A-Za-z_'']+')"
 _SPACED_RUNS = "regexp_extract_all(line, '[0-9A-Za-z #_'']+')"

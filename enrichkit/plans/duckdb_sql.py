@@ -1,7 +1,7 @@
-"""Building blocks for the DuckDB reference SQL kept beside each job.
+"""Building blocks for the DuckDB SQL kept beside each job.
 
-The reference SQL restates a job's result over the same tables, registered as
-views under their table names; tests compare the Spark job with it.  These helpers
+That SQL restates a job's result over the same tables, registered as views under
+their table names; tests compare the Spark job with it.  These helpers
 spell the shared parsing rules once: strict event-time parsing, 15-second window
 starts, quote-aware CSV fields, and the latest-line dimension.
 """

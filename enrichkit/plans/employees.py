@@ -113,7 +113,7 @@ def department_rows_with_header(dept_lines: DataFrame) -> DataFrame:
     return header.unionByName(rows)
 
 
-# --- reference SQL (DuckDB, tables as views) ---------------------------------------
+# --- the same results as DuckDB SQL over the tables as views (used by the tests) ----
 
 _RUNS = "regexp_extract_all(line, '[0-9A-Za-z #_'']+')"
 _EMP_SELECT = ", ".join(f"e.t[{i + 1}] AS {c}" for i, c in enumerate(EMP_COLUMNS))

@@ -41,8 +41,7 @@ ORDER = ["arrived_at", "file_path", "line_no"]
 def split_impressions(lines: DataFrame, parser: str = "split") -> DataFrame:
     """Impression lines with their tokens and a reject reason.
 
-    ``parser="split"`` (the default) splits on every comma, as the feed was always
-    read; ``parser="csv"`` honours double quotes, so a quoted Browser holding
+    ``parser="split"`` (the default) splits on every comma; ``parser="csv"`` honours double quotes, so a quoted Browser holding
     commas stays one field and the fields after it keep their names."""
     if parser not in ("split", "csv"):
         raise ValueError(f"parser must be 'split' or 'csv', not {parser!r}")
@@ -216,7 +215,7 @@ def advertiser_type_share_by_country(impression_lines: DataFrame, country_lines:
                          .cast("double").alias("share"))
 
 
-# --- reference SQL (DuckDB, tables as views) ---------------------------------------
+# --- the same results as DuckDB SQL over the tables as views (used by the tests) ----
 
 
 _KEPT_IMPRESSIONS = ("SELECT string_split(line, ',') AS t FROM impression_lines "

@@ -136,7 +136,7 @@ def number_text_lines(lines: DataFrame) -> DataFrame:
     return row_ordinal(lines.select("file_path", "line_no")).select("ordinal", "file_path", "line_no")
 
 
-# --- reference SQL (DuckDB, tables as views) ---------------------------------------
+# --- the same results as DuckDB SQL over the tables as views (used by the tests) ----
 
 _RECORDS = (f"SELECT arrived_at, file_path, line_no, t FROM (SELECT arrived_at, file_path, line_no, "
             f"{_dsql.csv_fields('line')} AS t FROM impression_lines) WHERE len(t) = 53")

@@ -153,7 +153,7 @@ def late_impressions(lines: DataFrame, threshold_seconds: int = 3600) -> DataFra
                        seconds.cast("bigint").alias("delay_seconds"))
 
 
-# --- reference SQL (DuckDB, tables as views) ---------------------------------------
+# --- the same results as DuckDB SQL over the tables as views (used by the tests) ----
 
 
 _TIME = _dsql.event_time("split_part(line, ',', 1)")

@@ -71,7 +71,7 @@ def frequent_words(lines: DataFrame, support: float = 0.001) -> DataFrame:
             .select("word", F.col("count").cast("double").alias("count_estimate")))
 
 
-# --- reference SQL (DuckDB, tables as views) ---------------------------------------
+# --- the same results as DuckDB SQL over the tables as views (used by the tests) ----
 
 WORD_COUNTS_SQL = """
 SELECT word, count(*) AS count

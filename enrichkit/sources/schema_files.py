@@ -47,8 +47,8 @@ def schema_field_rows(files: DataFrame, path_col: str = "path", body_col: str =
 
 def read_declared_fields(files: DataFrame, path_suffix: str) -> list[tuple[str, str, str]]:
     """The (name, type, mode) list of the one schema file whose path ends with
-    ``path_suffix``.  A schema is metadata (tens of fields), so it is brought to the
-    driver to name and type columns at plan time."""
+    ``path_suffix``.  A schema is metadata (tens of fields), so it is collected to
+    name and type columns when the plan is built."""
     rows = (schema_field_rows(files.where(F.col("path").endswith(path_suffix)))
             .orderBy("path", "position").collect())
     paths = {r["path"] for r in rows}

@@ -1,4 +1,4 @@
-"""Every job with a stated result equals its DuckDB reference SQL, on the small
+"""Every job with a stated result equals its DuckDB SQL, on the small
 tables, the odd tables (nulls, repeated rows and keys) and the 0.01 scale."""
 
 from __future__ import annotations
@@ -81,7 +81,7 @@ SCALES = ["sf0.001", "odd", "sf0.01"]
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, name, scale):
+def test_matches_duckdb_sql(spark, data_root, name, scale):
     base = os.path.join(data_root, scale)
     job, sql = CASES[name]
     assert_same(job(spark, base), duck(base), sql)
