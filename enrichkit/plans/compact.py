@@ -36,7 +36,9 @@ def schema_fields(schema_files: DataFrame) -> DataFrame:
 
 def parse_compact(lines: DataFrame, fields: list[tuple[str, str, str]],
                   keep: list[str] | None = None) -> DataFrame:
-    """Typed columns named by ``fields`` plus ``reason`` (NULL for an accepted line)."""
+    """Typed columns named by ``fields`` plus ``reason`` (NULL for an accepted line).
+
+    Works for any declared layout, not only the compact impressions."""
     keep = keep if keep is not None else ["file_path", "line_no", "line"]
     t = with_tokens(lines.select(*keep, *([] if "line" in keep else ["line"])), csv_fields("line"))
     typed, bad_ts, bad_int, req_null = [], [], [], []
@@ -73,6 +75,17 @@ def parse_compact(lines: DataFrame, fields: list[tuple[str, str, str]],
     return t.select(*keep, *typed, reason.alias("reason"))
 
 
+def load_with_schema_file(lines: DataFrame, schema_files: DataFrame, path_suffix: str
+                          ) -> tuple[DataFrame, DataFrame]:
+    """Load any comma-separated line table through the schema file whose path ends
+    with ``path_suffix``: (accepted typed rows, quarantine with a reason)."""
+    fields = read_declared_fields(schema_files, path_suffix)
+    parsed = parse_compact(lines, fields)
+    good = parsed.where(F.col("reason").isNull()).select(*[f[0] for f in fields])
+    bad = parsed.where(F.col("reason").isNotNull()).select("file_path", "line_no", "line", "reason")
+    return good, bad
+
+
 def load_compact_impressions(lines: DataFrame, schema_files: DataFrame,
                              fields: list[tuple[str, str, str]] | None = None
                              ) -> tuple[DataFrame, DataFrame]:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from enrichkit.functions.text import csv_fields, split_fields
 from enrichkit.functions.time import parse_event_time
-from enrichkit.operators.lookups import latest_per_key, lookup
+from enrichkit.operators.lookups import latest_per_key, lookup, prepare_dimension
 from enrichkit.operators.records import named_fields, token_count_reason, with_tokens
 from enrichkit.schemas import (ADVERTISER_FIELDS, COUNTRY_FIELDS, WIDE_IMPRESSION_FIELDS,
                                prefixed)
@@ -41,8 +41,9 @@ ORDER = ["arrived_at", "file_path", "line_no"]
 def split_impressions(lines: DataFrame, parser: str = "split") -> DataFrame:
     """Impression lines with their tokens and a reject reason.
 
-    ``parser="split"`` (the default) splits on every comma; ``parser="csv"`` honours double quotes, so a quoted Browser holding
-    commas stays one field and the fields after it keep their names."""
+    ``parser="split"`` (the default) splits on every comma; ``parser="csv"``
+    honours double quotes, so a quoted Browser holding commas stays one field and
+    the fields after it keep their names."""
     if parser not in ("split", "csv"):
         raise ValueError(f"parser must be 'split' or 'csv', not {parser!r}")
     splitter = split_fields("line") if parser == "split" else csv_fields("line")
@@ -158,7 +159,7 @@ def country_lookup_misses(impression_lines: DataFrame, country_lines: DataFrame)
     ci = WIDE_IMPRESSION_FIELDS.index("CountryId")
     counts = (_kept_keys(impression_lines, {"impression_countryid": ci})
               .groupBy("impression_countryid").agg(F.count(F.lit(1)).alias("impressions")))
-    keys = country_dimension(country_lines).select("country_countryid")
+    keys = prepare_dimension(country_dimension(country_lines).select("country_countryid"))
     return counts.join(keys, counts["impression_countryid"] == keys["country_countryid"], "left_anti")
 
 
@@ -167,7 +168,7 @@ def advertiser_lookup_misses(impression_lines: DataFrame, advertiser_lines: Data
     ai = WIDE_IMPRESSION_FIELDS.index("AdvertiserId")
     counts = (_kept_keys(impression_lines, {"impression_advertiserid": ai})
               .groupBy("impression_advertiserid").agg(F.count(F.lit(1)).alias("impressions")))
-    keys = advertiser_dimension(advertiser_lines).select("advertiser_advertiserid")
+    keys = prepare_dimension(advertiser_dimension(advertiser_lines).select("advertiser_advertiserid"))
     return counts.join(keys, counts["impression_advertiserid"] == keys["advertiser_advertiserid"],
                        "left_anti")
 

@@ -172,3 +172,23 @@ def test_schema_file_shapes(spark):
     assert rows == [("/s/b.schema", 1, "t", "TIMESTAMP", "NULLABLE", "timestamp"),
                     ("/s/w.json", 1, "a", "INTEGER", "REQUIRED", "bigint"),
                     ("/s/w.json", 2, "b", "string", "NULLABLE", "string")]
+
+
+def test_any_table_loads_through_its_schema_file(spark, small, scratch_dir):
+    lines, files = read_table(spark, small, "advertiser_lines"), read_table(spark, small, "schema_files")
+    good, bad = compact.load_with_schema_file(lines, files, "advertiser.json")
+    assert good.columns == ["AdvertiserId", "AdvertiserName", "AdvertiserType", "AdvertiserRegion"]
+    assert good.schema["AdvertiserId"].dataType.simpleString() == "bigint"
+    assert good.count() + bad.count() == lines.count()
+    # Lines whose id has a leading space are not decimal integers and are rejected.
+    spaced = lines.where(F.col("line").startswith(" ")).count()
+    assert bad.where(F.col("reason") == "bad_integer").count() >= spaced
+
+
+def test_schema_file_read_from_disk(spark, scratch_dir):
+    from enrichkit.sources.schema_files import load_schema
+    path = f"{scratch_dir}/word_count.json"
+    with open(path, "w") as fh:
+        fh.write('[{"mode": "NULLABLE", "name": "word", "type": "STRING"},'
+                 ' {"mode": "NULLABLE", "name": "count", "type": "INTEGER"}]')
+    assert load_schema(spark, path) == [("word", "STRING", "NULLABLE"), ("count", "INTEGER", "NULLABLE")]
