@@ -6,7 +6,7 @@ handling.
   partially before the shuffle, so a hot key costs one row per task.
 * ``lookup`` joins a fact table to that dimension.  The dimension is broadcast only
   after its row count has been measured under a bound; above it the join shuffles
-  both sides and adaptive execution splits skewed fact partitions.
+  both sides on (key, salt), so a hot key is split over many tasks.
 """
 
 from __future__ import annotations
@@ -63,9 +63,17 @@ def prepare_dimension(dim: DataFrame, broadcast: str | bool = "auto",
     return F.broadcast(dim) if broadcast else dim.hint("merge")
 
 
+# Salt buckets for a shuffled lookup: each dimension row is replicated this many
+# times and fact rows are spread over the copies, so one hot key is split across
+# this many tasks.
+SALT_BUCKETS = 16
+
+_SALT = "__lookup_salt"
+
+
 def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
            on_miss: str = "null", default: str = "", broadcast: str | bool = "auto",
-           max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+           max_broadcast_rows: int = MAX_BROADCAST_ROWS, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
     """Left-join a key-unique dimension onto every fact row, keys compared exactly.
 
     on_miss:
@@ -73,12 +81,30 @@ def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
       * ``"default"`` - a miss fills every dimension column (key too) with ``default``;
       * ``"error"``   - any miss fails the job, whatever the action.
 
-    A miss is detected with a marker column, so a matched row's own NULLs survive."""
+    A miss is detected with a marker column, so a matched row's own NULLs survive.
+
+    A dimension under ``max_broadcast_rows`` (measured) is broadcast and the facts
+    are never shuffled.  A larger one is joined with a shuffle on (key, salt): fact
+    rows take salts round-robin within their task, and every dimension row is
+    exploded into ``salt_buckets`` copies, so a key holding a large share of the
+    facts is spread over that many tasks."""
     if on_miss not in ("null", "default", "error"):
         raise ValueError(f"on_miss must be 'null', 'default' or 'error', not {on_miss!r}")
     dim_cols = dim.columns
-    marked = prepare_dimension(dim.withColumn(_HIT, F.lit(True)), broadcast, max_broadcast_rows)
-    joined = fact.join(marked, fact[fact_key] == marked[dim_key], "left")
+    marked = dim.withColumn(_HIT, F.lit(True))
+    if broadcast == "auto":
+        broadcast = sized_for_broadcast(dim, max_broadcast_rows)
+    if broadcast or salt_buckets <= 1:
+        marked = prepare_dimension(marked, bool(broadcast))
+        joined = fact.join(marked, fact[fact_key] == marked[dim_key], "left")
+    else:
+        salted_fact = fact.withColumn(_SALT, F.pmod(F.monotonically_increasing_id(), F.lit(salt_buckets)))
+        copies = marked.withColumn(_SALT, F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                                               F.lit(salt_buckets - 1).cast("bigint"))))
+        copies = copies.withColumnRenamed(_SALT, "__dim_salt")
+        joined = salted_fact.join(copies.hint("merge"), (salted_fact[fact_key] == copies[dim_key])
+                                  & (salted_fact[_SALT] == copies["__dim_salt"]), "left")
+        joined = joined.drop(_SALT, "__dim_salt")
     hit = F.col(_HIT)
     if on_miss == "default":
         filled = [F.when(hit.isNull(), F.lit(default)).otherwise(F.col(c)).alias(c) for c in dim_cols]

@@ -30,6 +30,33 @@ def test_lookup_null_on_miss(spark, facts, dim, broadcast):
     assert len(out) == 4
 
 
+@pytest.mark.parametrize("on_miss", ["null", "default"])
+def test_salted_shuffle_lookup_equals_broadcast(spark, on_miss):
+    # Made-up facts: one hot key holding most rows, exact copies included, and misses.
+    rows = [("hot", "x")] * 300 + [("hot", f"y{i}") for i in range(50)] + [("cold", "z"), ("none", "w"), (None, "n")]
+    facts = spark.createDataFrame(rows, "k string, v string").repartition(3)
+    dim = spark.createDataFrame([("hot", "H", None), ("cold", "C", "c")], "dk string, name string, extra string")
+    broadcast = lookups.lookup(facts, dim, "k", "dk", on_miss=on_miss, broadcast=True)
+    salted = lookups.lookup(facts, dim, "k", "dk", on_miss=on_miss, max_broadcast_rows=0, salt_buckets=5)
+    assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, broadcast.collect()), key=repr)
+    assert salted.count() == len(rows)
+
+
+def test_salted_lookup_spreads_a_hot_key(spark):
+    from pyspark.sql import functions as F
+    facts = spark.createDataFrame([("hot", i) for i in range(400)], "k string, v int").repartition(2)
+    dim = spark.createDataFrame([("hot", "H")], "dk string, name string")
+    salted = lookups.lookup(facts, dim, "k", "dk", max_broadcast_rows=0, salt_buckets=8)
+    plan = salted._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(k" in plan and "__lookup_salt" in plan
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        per_task = salted.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert max(r["count"] for r in per_task) < 400
+
+
 def test_lookup_default_keeps_matched_nulls(spark, facts, dim):
     out = {r["fid"]: r for r in lookups.lookup(facts, dim, "k", "dk", on_miss="default").collect()}
     assert (out["f2"]["dk"], out["f2"]["name"], out["f2"]["extra"]) == ("", "", "")
