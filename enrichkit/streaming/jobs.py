@@ -146,3 +146,50 @@ def start_dedupe_stream(lines: DataFrame, table: str, checkpoint: str, horizon_h
             rows = rows.join(emitted, "impression_id", "left_anti").checkpoint(eager=True)
         overwrite_batch(rows.select(*DEDUPE_COLUMNS), table, batch_id, table_path)
     return _start(lines, write, checkpoint, available_now)
+
+
+def start_dedupe_state_stream(lines: DataFrame, table: str, checkpoint: str,
+                              table_path: str | None = None, available_now: bool = True) -> StreamingQuery:
+    """Each ImpressionId once, at its first landed copy, with the set of emitted ids
+    kept as keyed streaming state (one flag per id in the checkpoint's state store).
+
+    A batch costs a state lookup per id it carries, independent of how much has
+    been emitted before.  State has no timeout, so ids recurring at any distance
+    (daily header lines) are still emitted once; a RocksDB state store
+    (``spark.sql.streaming.stateStore.providerClass``) suits a large id set."""
+    from pyspark.sql import types as T
+    from pyspark.sql.streaming.state import GroupStateTimeout
+    recs = quoted_records(lines, ["ImpressionId", "Time"], keep=["arrived_at", "file_path", "line_no"])
+    recs = recs.where(F.col("ImpressionId") != "").select(
+        F.col("ImpressionId").alias("impression_id"), "file_path", "line_no",
+        F.col("Time").alias("time_text"), "arrived_at")
+    out_schema = T.StructType([
+        T.StructField("impression_id", T.StringType()), T.StructField("file_path", T.StringType()),
+        T.StructField("line_no", T.LongType()), T.StructField("time_text", T.StringType()),
+        T.StructField("arrived_at", T.TimestampType())])
+    state_schema = T.StructType([T.StructField("emitted", T.BooleanType())])
+    columns = list(DEDUPE_COLUMNS)
+    order = ["arrived_at", "file_path", "line_no"]
+
+    # Defined here so it is shipped to the Python workers by value: it needs nothing
+    # but pandas there.  The id's rows of a micro-batch arrive as an iterator of
+    # frames, so a heavily re-delivered id is scanned chunk by chunk, keeping only
+    # the running first copy.
+    def first_copy(key, batches, state):
+        import pandas as pd
+        best = None
+        for pdf in batches:
+            if state.exists or pdf.empty:
+                continue
+            top = pdf.sort_values(order, kind="mergesort").head(1)
+            if best is None or tuple(top.iloc[0][order]) < tuple(best.iloc[0][order]):
+                best = top
+        if best is None:
+            yield pd.DataFrame({c: [] for c in columns})
+            return
+        state.update((True,))
+        yield best[columns]
+
+    firsts = recs.groupBy("impression_id").applyInPandasWithState(
+        first_copy, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+    return _start(firsts, _updates_writer(table, table_path), checkpoint, available_now)

@@ -98,7 +98,8 @@ def test_compact_stream(spark, base):
     assert spark.read.json(f"{run}/quarantine").count() == bad.count()
 
 
-def test_dedupe_stream_first_copy_once(spark, base):
+@pytest.mark.parametrize("start_job", [jobs.start_dedupe_stream, jobs.start_dedupe_state_stream])
+def test_dedupe_stream_first_copy_once(spark, base, start_job):
     lines = read_table(spark, base, "impression_lines")
     # Made up: a copy of an early line re-delivered in the second wave.
     early = feed_reports.quoted_records(lines, ["ImpressionId"], keep=["file_path", "line_no", "arrived_at"])
@@ -107,7 +108,7 @@ def test_dedupe_stream_first_copy_once(spark, base):
     copy = original.select(F.lit("/redelivered/y.csv").alias("file_path"), F.lit(1).cast("bigint").alias("line_no"),
                            (F.col("arrived_at") + F.expr("INTERVAL 7 DAYS")).alias("arrived_at"), "line")
     table = f"dedupe_{uuid.uuid4().hex[:8]}"
-    _, all_lines = run_waves(spark, lines, lambda r: jobs.start_dedupe_stream(
+    _, all_lines = run_waves(spark, lines, lambda r: start_job(
         landing_stream(spark, f"{r}/landing"), table, f"{r}/chk"), extra=copy)
     got = batch_sinks.read_batches(spark, table).select("impression_id", "file_path", "line_no", "time_text")
     expected = feed_reports.dedupe_impressions(all_lines).drop("redeliveries")
