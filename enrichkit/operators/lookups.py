@@ -84,10 +84,11 @@ def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     A miss is detected with a marker column, so a matched row's own NULLs survive.
 
     A dimension under ``max_broadcast_rows`` (measured) is broadcast and the facts
-    are never shuffled.  A larger one is joined with a shuffle on (key, salt): fact
-    rows take salts round-robin within their task, and every dimension row is
+    are never shuffled.  A larger one is joined with a shuffle on (key, salt): a
+    fact row's salt is a hash of its own values, and every dimension row is
     exploded into ``salt_buckets`` copies, so a key holding a large share of the
-    facts is spread over that many tasks."""
+    facts is spread over that many tasks.  Identical fact rows share a salt;
+    adaptive skew-join splitting covers a key made of such copies."""
     if on_miss not in ("null", "default", "error"):
         raise ValueError(f"on_miss must be 'null', 'default' or 'error', not {on_miss!r}")
     dim_cols = dim.columns
@@ -98,7 +99,10 @@ def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
         marked = prepare_dimension(marked, bool(broadcast))
         joined = fact.join(marked, fact[fact_key] == marked[dim_key], "left")
     else:
-        salted_fact = fact.withColumn(_SALT, F.pmod(F.monotonically_increasing_id(), F.lit(salt_buckets)))
+        # The salt is a hash of the row itself, so a recomputed task (after a lost
+        # executor) sends every row to the same bucket again.
+        row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
+        salted_fact = fact.withColumn(_SALT, F.pmod(row_hash, F.lit(salt_buckets)))
         copies = marked.withColumn(_SALT, F.explode(F.sequence(F.lit(0).cast("bigint"),
                                                                F.lit(salt_buckets - 1).cast("bigint"))))
         copies = copies.withColumnRenamed(_SALT, "__dim_salt")
