@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Settings every job assumes: UTC session time, adaptive execution with skew-join
-# splitting (hot advertiser and country keys), and ANSI semantics left on.
+# Settings the jobs are tuned for: UTC session time, adaptive execution with
+# skew-join splitting (hot advertiser and country keys), ANSI semantics left on,
+# and no web UI (pass {"spark.ui.enabled": "true"} to have one).
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
+    "spark.ui.enabled": "false",
 }
 
 

@@ -1,4 +1,6 @@
-"""Column expressions on hand-written rows, including odd ones."""
+"""Column expressions on hand-written rows, including odd ones.
+
+Every input line here is made up for the tests; none comes from a real feed."""
 
 from __future__ import annotations
 

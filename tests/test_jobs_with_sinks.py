@@ -1,5 +1,7 @@
 """Jobs with their sinks: written outputs read back, appends add up, routing
-rejects unknown destinations, strict joins fail."""
+rejects unknown destinations, strict joins fail.
+
+Hand-built rows here are made up for the tests; the rest come from the sf0.001 tables."""
 
 from __future__ import annotations
 

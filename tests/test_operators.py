@@ -1,5 +1,7 @@
 """Operators: lookups and their miss modes, latest-row dimensions, ordinals,
-reject routing and schema conforming."""
+reject routing and schema conforming.
+
+All rows here are made up for the tests."""
 
 from __future__ import annotations
 
