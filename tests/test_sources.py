@@ -70,3 +70,24 @@ def test_enrichment_csv_parser_keeps_fields_after_browser(spark, data_root):
     assert split.where(F.col("impression_browser").startswith('"')).count() > 0
     with pytest.raises(ValueError):
         enrichment.named_impressions(imp, parser="regex")
+
+
+def test_scan_json_lines_matches_python_json(spark, data_root):
+    import json
+    from enrichkit import queries as q
+    base = os.path.join(data_root, "odd")
+    got = {(r["file_path"], r["line_no"]): r for r in q.scan_json_lines(spark, base).collect()}
+    raw = read_table(spark, base, "country_docs").collect()
+    assert len(got) == len(raw)
+    for row in raw:
+        try:
+            doc = json.loads(row["line"])
+            valid = isinstance(doc, dict)
+        except ValueError:
+            valid = False
+        out = got[(row["file_path"], row["line_no"])]
+        assert out["json_valid"] == valid, row["line"]
+        if valid:
+            assert out["alpha2"] == doc.get("alpha2")
+            assert out["emoji"] == doc.get("emoji")
+            assert out["currencies"] == doc.get("currencies")

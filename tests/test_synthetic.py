@@ -106,3 +106,14 @@ def test_generated_tables_written_as_csv(spark, base, scratch_dir):
     back = spark.read.text(f"{scratch_dir}/ctry")
     assert back.count() == c.count()
     assert back.where(~F.col("value").rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{6},\d+,[A-Za-z0-9]{2},[A-Za-z0-9]{20}$")).count() == 0
+
+
+def test_timeline_volume_follows_weights(spark, base):
+    start = dt.datetime(2026, 12, 6, 3, 0, 0, tzinfo=dt.timezone.utc)   # a Sunday, 03:00 UTC
+    events = synthetic.timeline(spark, start, start + dt.timedelta(minutes=2), seed=9)
+    per = {r["k"]: r["n"] for r in events.groupBy("k").agg(F.count(F.lit(1)).alias("n")).collect()}
+    expected = 200 * 0.7 * 0.7   # hour 3 rate 0.7, Sunday rate 0.7
+    assert sorted(per) == list(range(8))
+    assert all(round(expected * 0.8) <= n <= round(expected * 1.2) for n in per.values())
+    dense = events.groupBy("k").agg(F.min("j").alias("lo"), F.max("j").alias("hi"), F.count(F.lit(1)).alias("n"))
+    assert dense.where((F.col("lo") != 1) | (F.col("hi") != F.col("n"))).count() == 0
