@@ -225,6 +225,23 @@ _COUNTRY_DIM = _dsql.latest_dimension("country_lines", 5, ["k", "abbrev", "name"
 _ADVERTISER_DIM = _dsql.latest_dimension("advertiser_lines", 4, ["k", "name", "type", "region"])
 _IMPRESSION_SELECT = ", ".join(f"kept.t[{i + 1}] AS {c}" for i, c in enumerate(IMPRESSION_COLUMNS))
 
+_ENRICH_SELECT = f"""
+SELECT {_IMPRESSION_SELECT},
+  c.k AS country_countryid, c.abbrev AS country_countryabbrev, c.name AS country_countryname,
+  c.locale AS country_countrylocale, c.currency AS country_countrycurrency,
+  CASE WHEN a.k IS NULL THEN '' ELSE a.k END AS advertiser_advertiserid,
+  CASE WHEN a.k IS NULL THEN '' ELSE a.name END AS advertiser_advertisername,
+  CASE WHEN a.k IS NULL THEN '' ELSE a.type END AS advertiser_advertisertype,
+  CASE WHEN a.k IS NULL THEN '' ELSE a.region END AS advertiser_advertiserregion
+FROM kept LEFT JOIN cdim c ON kept.t[12] = c.k LEFT JOIN adim a ON kept.t[3] = a.k
+"""
+
+ENRICHED_QUOTED_IMPRESSIONS_SQL = f"""
+WITH kept AS (SELECT t FROM (SELECT {_dsql.csv_fields('line')} AS t FROM impression_lines)
+              WHERE len(t) BETWEEN 12 AND 53),
+cdim AS ({_COUNTRY_DIM}), adim AS ({_ADVERTISER_DIM})
+{_ENRICH_SELECT}"""
+
 ENRICHED_IMPRESSIONS_SQL = f"""
 WITH kept AS ({_KEPT_IMPRESSIONS}), cdim AS ({_COUNTRY_DIM}), adim AS ({_ADVERTISER_DIM})
 SELECT {_IMPRESSION_SELECT},

@@ -44,6 +44,19 @@ def dedupe_impressions(lines: DataFrame) -> DataFrame:
                         (F.col("copies") - 1).cast("bigint").alias("redeliveries"))
 
 
+def redelivery_spans(lines: DataFrame) -> DataFrame:
+    """Per ImpressionId delivered more than once: how many copies landed, the first
+    and last arrival, and the whole seconds between them.  The span shows whether
+    re-deliveries stay inside the horizon a deduplicating consumer assumes."""
+    recs = quoted_records(lines, ["ImpressionId"], keep=["arrived_at"]).where(F.col("ImpressionId") != "")
+    per_id = recs.groupBy(F.col("ImpressionId").alias("impression_id")).agg(
+        F.count(F.lit(1)).alias("copies"), F.min("arrived_at").alias("first_arrived"),
+        F.max("arrived_at").alias("last_arrived"))
+    span = F.floor((F.unix_micros("last_arrived") - F.unix_micros("first_arrived")) / 1_000_000)
+    return per_id.where(F.col("copies") >= 2).select(
+        "impression_id", "copies", "first_arrived", "last_arrived", span.cast("bigint").alias("span_seconds"))
+
+
 def impression_field_profile(lines: DataFrame) -> DataFrame:
     """Per wide field: lines where it is empty, filled, and distinct non-empty texts.
 
@@ -159,6 +172,14 @@ DEDUPED_FIRST_COPIES_SQL = f"""
 SELECT impression_id, file_path, line_no, time_text FROM ({DEDUPED_IMPRESSIONS_SQL})
 """
 
+REDELIVERY_SPANS_SQL = f"""
+WITH r AS ({_RECORDS})
+SELECT {_f('ImpressionId')} AS impression_id, count(*) AS copies, min(arrived_at) AS first_arrived,
+  max(arrived_at) AS last_arrived,
+  CAST(floor((epoch_us(max(arrived_at)) - epoch_us(min(arrived_at))) / 1000000) AS BIGINT) AS span_seconds
+FROM r WHERE {_f('ImpressionId')} <> '' GROUP BY 1 HAVING count(*) >= 2
+"""
+
 FIELD_PROFILE_SQL = f"""
 WITH r AS ({_RECORDS}), c AS (SELECT unnest(range(1, 54)) AS pos, unnest(t) AS v FROM r)
 SELECT {list(WIDE_IMPRESSION_FIELDS)}[pos] AS field, CAST(pos AS INTEGER) AS position,

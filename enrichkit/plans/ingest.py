@@ -203,13 +203,18 @@ SELECT file_path, max(arrived_at) AS arrived_at, count(*) AS lines,
 FROM s GROUP BY file_path
 """
 
-LATE_IMPRESSIONS_SQL = f"""
-WITH p AS (SELECT file_path, line_no, arrived_at, {_TIME} AS event_time FROM impression_lines)
+def _late_sql(table: str) -> str:
+    return f"""
+WITH p AS (SELECT file_path, line_no, arrived_at, {_TIME} AS event_time FROM {table})
 SELECT file_path, line_no, event_time, arrived_at,
   CAST(trunc((epoch_us(arrived_at) - epoch_us(event_time)) / 1000000) AS BIGINT) AS delay_seconds
 FROM p WHERE event_time IS NOT NULL AND epoch_us(arrived_at) - epoch_us(event_time) > 3600000000
 """
 
+
+LATE_IMPRESSIONS_SQL = _late_sql("impression_lines")
+LATE_COMPACT_IMPRESSIONS_SQL = _late_sql("compact_lines")
+
 NAMED_IMPRESSION_FIELDS_SQL = f"""
 SELECT {_FIELD_SELECT} FROM (SELECT string_split(line, ',') AS t FROM impression_lines
                              WHERE len(string_split(line, ',')) <= 53)

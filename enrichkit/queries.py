@@ -29,6 +29,14 @@ def enrich_impressions(spark, base_dir):
                                          _t(spark, base_dir, "advertiser_lines"))
 
 
+def enrich_impressions_quoted(spark, base_dir):
+    """The enrichment with quote-aware parsing: a quoted Browser holding commas
+    stays one field, so the fields after it keep their names."""
+    return enrichment.enrich_impressions(_t(spark, base_dir, "impression_lines"),
+                                         _t(spark, base_dir, "country_lines"),
+                                         _t(spark, base_dir, "advertiser_lines"), parser="csv")
+
+
 def impression_rejects(spark, base_dir):
     return enrichment.impression_rejects(_t(spark, base_dir, "impression_lines"))
 
@@ -89,6 +97,11 @@ def late_impressions(spark, base_dir):
     return ingest.late_impressions(_t(spark, base_dir, "impression_lines"))
 
 
+def compact_late_impressions(spark, base_dir):
+    """Simulator lines that landed more than an hour after their event time."""
+    return ingest.late_impressions(_t(spark, base_dir, "compact_lines"))
+
+
 # --- word counts ------------------------------------------------------------------
 
 def word_count_text(spark, base_dir):
@@ -229,6 +242,10 @@ def dedupe_impressions(spark, base_dir):
     return feed_reports.dedupe_impressions(_t(spark, base_dir, "impression_lines"))
 
 
+def redelivery_spans(spark, base_dir):
+    return feed_reports.redelivery_spans(_t(spark, base_dir, "impression_lines"))
+
+
 def impression_field_profile(spark, base_dir):
     return feed_reports.impression_field_profile(_t(spark, base_dir, "impression_lines"))
 

@@ -74,6 +74,9 @@ CASES = {
     "unique_dimension": (q.unique_dimension, enrichment.ADVERTISER_DIMENSION_SQL),
     "explode_words": (q.explode_words, wordcount.WORD_OCCURRENCES_SQL),
     "join_arrays": (q.join_arrays, country_docs.JOINED_DOC_ARRAYS_SQL),
+    "enrich_impressions_quoted": (q.enrich_impressions_quoted, enrichment.ENRICHED_QUOTED_IMPRESSIONS_SQL),
+    "redelivery_spans": (q.redelivery_spans, feed_reports.REDELIVERY_SPANS_SQL),
+    "compact_late_impressions": (q.compact_late_impressions, ingest.LATE_COMPACT_IMPRESSIONS_SQL),
 }
 
 SCALES = ["sf0.001", "odd", "sf0.01"]
