@@ -244,15 +244,7 @@ cdim AS ({_COUNTRY_DIM}), adim AS ({_ADVERTISER_DIM})
 
 ENRICHED_IMPRESSIONS_SQL = f"""
 WITH kept AS ({_KEPT_IMPRESSIONS}), cdim AS ({_COUNTRY_DIM}), adim AS ({_ADVERTISER_DIM})
-SELECT {_IMPRESSION_SELECT},
-  c.k AS country_countryid, c.abbrev AS country_countryabbrev, c.name AS country_countryname,
-  c.locale AS country_countrylocale, c.currency AS country_countrycurrency,
-  CASE WHEN a.k IS NULL THEN '' ELSE a.k END AS advertiser_advertiserid,
-  CASE WHEN a.k IS NULL THEN '' ELSE a.name END AS advertiser_advertisername,
-  CASE WHEN a.k IS NULL THEN '' ELSE a.type END AS advertiser_advertisertype,
-  CASE WHEN a.k IS NULL THEN '' ELSE a.region END AS advertiser_advertiserregion
-FROM kept LEFT JOIN cdim c ON kept.t[12] = c.k LEFT JOIN adim a ON kept.t[3] = a.k
-"""
+{_ENRICH_SELECT}"""
 
 IMPRESSION_REJECTS_SQL = """
 SELECT file_path, line_no, CAST(len(string_split(line, ',')) AS INTEGER) AS n_fields,
