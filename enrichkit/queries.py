@@ -9,9 +9,15 @@ job's result as a DataFrame, without writing anything.  The jobs with sinks live
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from enrichkit.functions.text import (FIELD_RUN_PATTERN, FIELD_RUN_SPACED_PATTERN, extract_runs,
+                                      join_items, words)
+from enrichkit.functions.text import split_fields as split_fields_expr
 from enrichkit.plans import (compact, country_docs, dimensions, employees, enrichment,
                              feed_reports, ingest, synthetic, wordcount)
+from enrichkit.schemas import WIDE_IMPRESSION_FIELDS
+from enrichkit.sources.documents import parse_json_lines, valid_documents
 from enrichkit.sources.landing import read_table
 from enrichkit.sources.schema_files import read_declared_fields
 
@@ -348,21 +354,18 @@ def generate_impressions(spark, base_dir, seed: int = 0):
 
 def split_fields(spark, base_dir):
     """Impression lines split on every comma (empty fields kept, quotes ignored)."""
-    from enrichkit.functions.text import split_fields as split
     lines = _t(spark, base_dir, "impression_lines")
-    return lines.select("file_path", "line_no", split("line").alias("tokens"))
+    return lines.select("file_path", "line_no", split_fields_expr("line").alias("tokens"))
 
 
 def extract_fields(spark, base_dir):
     """Country lines as runs of letters, digits, underscore and apostrophe."""
-    from enrichkit.functions.text import FIELD_RUN_PATTERN, extract_runs
     lines = _t(spark, base_dir, "country_lines")
     return lines.select("file_path", "line_no", extract_runs("line", FIELD_RUN_PATTERN).alias("tokens"))
 
 
 def extract_fields_spaced(spark, base_dir):
     """Advertiser lines as runs that may hold spaces and '#', so 'Acme #2' stays whole."""
-    from enrichkit.functions.text import FIELD_RUN_SPACED_PATTERN, extract_runs
     lines = _t(spark, base_dir, "advertiser_lines")
     return lines.select("file_path", "line_no", extract_runs("line", FIELD_RUN_SPACED_PATTERN).alias("tokens"))
 
@@ -370,7 +373,6 @@ def extract_fields_spaced(spark, base_dir):
 def name_fields(spark, base_dir):
     """Impression lines of at most 53 fields as the 53 wide field names (NULL for
     missing trailing fields), without windows."""
-    from enrichkit.schemas import WIDE_IMPRESSION_FIELDS
     return ingest.ingest_impressions_windowed(_t(spark, base_dir, "impression_lines")).select(
         *WIDE_IMPRESSION_FIELDS)
 
@@ -399,23 +401,18 @@ def unique_dimension(spark, base_dir):
 
 def explode_words(spark, base_dir):
     """One row per word occurrence, with the line it came from."""
-    from enrichkit.functions.text import words
-    from pyspark.sql import functions as F
     lines = _t(spark, base_dir, "text_lines")
     return lines.select("file_path", "line_no", F.explode(words("line")).alias("word"))
 
 
 def join_arrays(spark, base_dir):
     """Each valid country document's array fields as comma-joined text ([] gives '')."""
-    from enrichkit.functions.text import join_items
-    from enrichkit.sources.documents import valid_documents
     docs = valid_documents(_t(spark, base_dir, "country_docs").select("file_path", "line_no", "line"))
     return docs.select("file_path", "line_no", *[join_items(c).alias(c) for c in country_docs.ARRAY_FIELDS])
 
 
 def scan_json_lines(spark, base_dir):
     """Every country document line parsed with the document schema, flagged valid or not."""
-    from enrichkit.sources.documents import parse_json_lines
     return parse_json_lines(_t(spark, base_dir, "country_docs").select("file_path", "line_no", "line"))
 
 
