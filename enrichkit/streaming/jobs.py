@@ -7,8 +7,12 @@
   updates are appended per batch and the latest per key is the current table.
   Windows have no watermark: a line landing days late still updates its window.
   Window state is one row per 15-second window, so it stays small.
-* Deduplication remembers emitted ids in its output table; each batch looks up
-  only its own candidate ids there.
+* Deduplication emits each id once, at its first landed copy.  The state-store
+  variant keeps one flag per emitted id in the checkpoint, so a batch costs a
+  lookup per id it carries; the all-JVM variant looks the batch's ids up in the
+  output table instead.
+* Every ``foreachBatch`` write replaces that batch's own partition or folder, so a
+  batch replayed after a failure does not duplicate rows.
 """
 
 from __future__ import annotations

@@ -194,3 +194,14 @@ def test_schema_file_read_from_disk(spark, scratch_dir):
         fh.write('[{"mode": "NULLABLE", "name": "word", "type": "STRING"},'
                  ' {"mode": "NULLABLE", "name": "count", "type": "INTEGER"}]')
     assert load_schema(spark, path) == [("word", "STRING", "NULLABLE"), ("count", "INTEGER", "NULLABLE")]
+
+
+def test_loaders_fail_mode(spark, small):
+    lines = read_table(spark, small, "country_lines")
+    rows, bad = dimensions.load_countries(lines, on_error="fail")
+    assert bad is None
+    with pytest.raises(Exception, match="rejected country line"):
+        rows.count()
+    clean = lines.where(F.col("line").rlike("^[0-9]"))
+    rows, _ = dimensions.load_countries(clean, on_error="fail")
+    assert rows.count() == dimensions.load_countries(clean)[0].count()
