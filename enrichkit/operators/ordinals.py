@@ -57,3 +57,24 @@ def first_rows(df: DataFrame, n: int, file_col: str = "file_path", line_col: str
     head = df.orderBy(file_col, line_col).limit(n)
     return head.select("*", (F.row_number().over(Window.orderBy(file_col, line_col)) - 1)
                        .cast("bigint").alias(name))
+
+
+def dense_index(df: DataFrame, group_col: str, order_cols: list[str], name: str = "idx",
+                blocks: int = 64) -> DataFrame:
+    """Number the rows of each group 0..m-1 in a deterministic order, without
+    putting a whole group in one task.
+
+    Rows are spread over ``blocks`` hash blocks per group (a hash of the order
+    columns); block sizes are counted, a running sum over the small (group, block)
+    table gives each block's offset, and rows are numbered inside their block by
+    the order columns.  Distinct rows get distinct numbers."""
+    block = F.pmod(F.xxhash64(*[F.col(c) for c in order_cols]), F.lit(blocks))
+    tagged = df.withColumn("_block", block)
+    sizes = tagged.groupBy(group_col, "_block").agg(F.count(F.lit(1)).alias("_n"))
+    running = (Window.partitionBy(group_col).orderBy("_block")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    offsets = sizes.select(group_col, "_block", (F.sum("_n").over(running) - F.col("_n")).alias("_offset"))
+    within = Window.partitionBy(group_col, "_block").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
+    numbered = tagged.join(prepare_dimension(offsets), [group_col, "_block"])
+    return numbered.select(*[F.col(c) for c in df.columns],
+                           (F.col("_offset") + F.row_number().over(within) - 1).cast("bigint").alias(name))

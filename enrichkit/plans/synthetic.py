@@ -13,7 +13,7 @@ rate of its UTC hour and weekday and by a jitter factor in [1 - j, 1 + j].
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrichkit.functions.synthetic import choice, draw, guid, random_text, row_key, uniform_int, uniform_unit
@@ -21,7 +21,7 @@ from enrichkit.functions.text import csv_field, csv_raw_fields, split_fields
 from enrichkit.functions.time import floor_to
 from enrichkit.operators.lookups import MAX_BROADCAST_ROWS, lookup, prepare_dimension
 from enrichkit.operators.records import with_tokens
-from enrichkit.operators.ordinals import row_ordinal_with_total
+from enrichkit.operators.ordinals import dense_index, row_ordinal_with_total
 from enrichkit.schemas import ADVERTISER_TYPES, WIDE_IMPRESSION_FIELDS
 from enrichkit.sources.documents import valid_documents
 
@@ -148,7 +148,7 @@ def landed_value_sets(impression_lines: DataFrame, groups: dict[str, list[str]])
     Every line is parsed once and emits one row per group; the distinct step
     aggregates partially before its shuffle, so the result is as small as the
     feed's vocabulary of places, browsers, systems and domains.  Numbering runs per
-    group over those distinct values only."""
+    group over those distinct values only, in hash blocks (``dense_index``)."""
     width = max(len(cols) for cols in groups.values())
     idx = {n: i for i, n in enumerate(WIDE_IMPRESSION_FIELDS)}
     recs = with_tokens(impression_lines.select("line"), csv_raw_fields("line"))
@@ -158,12 +158,13 @@ def landed_value_sets(impression_lines: DataFrame, groups: dict[str, list[str]])
                             .alias(f"v{i}") for i in range(width)])
                  for g, cols in groups.items()]
     values = recs.select(F.explode(F.array(*per_group)).alias("e")).select("e.*").distinct()
-    order = Window.partitionBy("grp").orderBy(*[F.col(f"v{i}").asc_nulls_first() for i in range(width)])
-    numbered = values.select("*", (F.row_number().over(order) - 1).cast("bigint").alias("idx"))
     sizes = {r["grp"]: r["m"] for r in values.groupBy("grp").agg(F.count(F.lit(1)).alias("m")).collect()}
     missing = [g for g in groups if not sizes.get(g)]
     if missing:
         raise ValueError(f"no landed values to draw {missing} from")
+    # Blocks of about a million values at most, so no group is numbered in one task.
+    blocks = max(1, -(-max(sizes.values()) // 1_000_000))
+    numbered = dense_index(values, "grp", [f"v{i}" for i in range(width)], "idx", blocks)
     return numbered, sizes
 
 

@@ -132,3 +132,17 @@ def test_key_by_and_row_to_array(spark):
     df = spark.createDataFrame([("k1", 5)], "k string, v int")
     assert records.key_by(df, "k").first()["row"]["v"] == 5
     assert records.row_to_array(df).first()["tokens"] == ["k1", "5"]
+
+
+def test_dense_index_per_group(spark):
+    rows = [("a", f"v{i}") for i in range(50)] + [("b", "x"), ("b", "y"), ("c", None)]
+    df = spark.createDataFrame(rows, "g string, v string").repartition(3)
+    for blocks in (1, 7):
+        out = ordinals.dense_index(df, "g", ["v"], blocks=blocks).collect()
+        per = {}
+        for r in out:
+            per.setdefault(r["g"], []).append(r["idx"])
+        assert {g: sorted(v) for g, v in per.items()} == {"a": list(range(50)), "b": [0, 1], "c": [0]}
+    again = {(r["g"], r["v"]): r["idx"] for r in ordinals.dense_index(df.repartition(5), "g", ["v"], blocks=7).collect()}
+    first = {(r["g"], r["v"]): r["idx"] for r in ordinals.dense_index(df, "g", ["v"], blocks=7).collect()}
+    assert again == first
