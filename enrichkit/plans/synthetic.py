@@ -164,7 +164,8 @@ def landed_value_sets(impression_lines: DataFrame, groups: dict[str, list[str]])
         raise ValueError(f"no landed values to draw {missing} from")
     # Blocks of about a million values at most, so no group is numbered in one task.
     blocks = max(1, -(-max(sizes.values()) // 1_000_000))
-    numbered = dense_index(values, "grp", [f"v{i}" for i in range(width)], "idx", blocks)
+    numbered = dense_index(values, "grp", [f"v{i}" for i in range(width)], "idx", blocks,
+                           max_groups=len(groups))
     return numbered, sizes
 
 
