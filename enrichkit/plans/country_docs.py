@@ -14,7 +14,6 @@ from enrichkit.functions.text import join_items, pad_id, strip_non_ascii
 from enrichkit.operators.lookups import latest_per_key
 from enrichkit.operators.ordinals import first_rows, row_ordinal
 from enrichkit.sources.documents import invalid_documents, parse_json_lines, valid_documents
-from enrichkit.plans import duckdb_sql as _dsql
 
 ARRAY_FIELDS = ["countryCallingCodes", "currencies", "languages"]
 ORDER = ["arrived_at", "file_path", "line_no"]

@@ -17,7 +17,6 @@ from enrichkit.operators.lookups import latest_per_key, lookup
 from enrichkit.operators.records import (named_fields, route_rejects, token_count_reason,
                                          unpivot_tokens, with_tokens)
 from enrichkit.schemas import DEPARTMENT_FIELDS, EMPLOYEE_FIELDS, prefixed
-from enrichkit.plans import duckdb_sql as _dsql
 
 ORDER = ["arrived_at", "file_path", "line_no"]
 EMP_COLUMNS = prefixed(EMPLOYEE_FIELDS, "emp")
