@@ -16,11 +16,13 @@ from enrichkit.session import build_session
 
 
 def jobs() -> dict:
+    """Every job of ``enrichkit.queries`` by name."""
     return {name: fn for name, fn in inspect.getmembers(queries, inspect.isfunction)
             if fn.__module__ == queries.__name__ and not name.startswith("_")}
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run one job and write its result."""
     parser = argparse.ArgumentParser(prog="enrichkit", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("base_dir", nargs="?", help="folder holding the landed Parquet tables")

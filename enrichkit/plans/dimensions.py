@@ -101,12 +101,14 @@ def run_dimension_load(rows: DataFrame, quarantine: DataFrame | None, schema, de
 
 def run_load_countries(lines: DataFrame, dest: str, path: str | None = None, table: str | None = None,
                        quarantine_path: str | None = None) -> None:
+    """Load country lines and write them to JSON-lines files or an appended table."""
     rows, bad = load_countries(lines)
     run_dimension_load(rows, bad, COUNTRY_TABLE_SCHEMA, dest, path, table, quarantine_path)
 
 
 def run_load_advertisers(lines: DataFrame, dest: str, path: str | None = None, table: str | None = None,
                          quarantine_path: str | None = None) -> None:
+    """Load advertiser lines and write them to JSON-lines files or an appended table."""
     rows, bad = load_advertisers(lines)
     run_dimension_load(rows, bad, ADVERTISER_TABLE_SCHEMA, dest, path, table, quarantine_path)
 

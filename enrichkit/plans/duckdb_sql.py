@@ -16,11 +16,13 @@ def event_time(x: str) -> str:
 
 
 def window_start(ts: str, seconds: int = 15) -> str:
+    """Start of the 15-second (or ``seconds``) window holding ``ts``."""
     us = seconds * 1_000_000
     return f"make_timestamp(epoch_us({ts}) - (epoch_us({ts}) % {us}))"
 
 
 def window_end(ts: str, seconds: int = 15) -> str:
+    """End (exclusive) of the window holding ``ts``."""
     us = seconds * 1_000_000
     return f"make_timestamp(epoch_us({ts}) - (epoch_us({ts}) % {us}) + {us})"
 
@@ -44,5 +46,6 @@ def latest_dimension(table: str, n_fields: int, names: list[str]) -> str:
 
 
 def decimal_long(x: str, allow_sign: bool = False) -> str:
+    """A decimal 64-bit integer (optionally signed), else NULL."""
     pattern = "[+-]?[0-9]+" if allow_sign else "[0-9]+"
     return f"CASE WHEN regexp_full_match({x}, '{pattern}') THEN TRY_CAST({x} AS BIGINT) END"

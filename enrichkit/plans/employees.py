@@ -36,6 +36,7 @@ def parse_employees(lines: DataFrame) -> DataFrame:
 
 
 def parse_departments(lines: DataFrame) -> DataFrame:
+    """Department tokens named dept_dept_id ... dept_dept_start_year, with a reason for lines holding more tokens than names."""
     t = _tokens(lines, ORDER)
     return t.select(*ORDER, "line", *named_fields("tokens", DEPT_COLUMNS),
                     token_count_reason("tokens", max_tokens=len(DEPT_COLUMNS)).alias("reason"))

@@ -18,6 +18,7 @@ BATCH_COL = "ingest_batch"
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:
+    """Whether the catalog knows ``table``."""
     return spark.catalog.tableExists(table)
 
 
