@@ -56,12 +56,17 @@ def overwrite_batch_json(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, table: str) -> DataFrame:
-    """All rows of a batch-partitioned table, without the batch column."""
+    """All rows of a batch-partitioned table, without the batch column.
+
+    The table is refreshed first: a replayed batch replaces its partition's files,
+    and a file listing cached by an earlier read would point at removed files."""
+    spark.catalog.refreshTable(table)
     return spark.table(table).drop(BATCH_COL)
 
 
 def latest_values(spark: SparkSession, table: str, keys: list[str], values: list[str]) -> DataFrame:
     """From a table of per-batch updates, each key's values as of its latest batch."""
+    spark.catalog.refreshTable(table)
     updates = spark.table(table)
     winner = F.max_by(F.struct(*[F.col(v) for v in values]), F.col(BATCH_COL))
     out = updates.groupBy(*keys).agg(winner.alias("_w"))

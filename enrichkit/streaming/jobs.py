@@ -140,6 +140,7 @@ def start_dedupe_stream(lines: DataFrame, table: str, checkpoint: str, horizon_h
             # Candidates are materialised once: their measured size decides the
             # broadcast, and the write below must not read the table it replaces.
             rows = rows.checkpoint(eager=True)
+            spark.catalog.refreshTable(table)
             seen = spark.table(table).where(F.col(BATCH_COL) < batch_id)
             if horizon is not None:
                 lo = rows.agg(F.min("arrived_at")).first()[0]

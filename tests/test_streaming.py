@@ -113,3 +113,39 @@ def test_dedupe_stream_first_copy_once(spark, base, start_job):
     got = batch_sinks.read_batches(spark, table).select("impression_id", "file_path", "line_no", "time_text")
     expected = feed_reports.dedupe_impressions(all_lines).drop("redeliveries")
     assert spark_rows(got) == spark_rows(expected)
+
+
+def test_ingest_stream_survives_a_failed_batch(spark, base, monkeypatch):
+    """A batch that fails after writing the table but before the text output is
+    replayed on restart; its partition is replaced, so nothing is doubled."""
+    lines = read_table(spark, base, "impression_lines")
+    run = f"/tmp/stream-{uuid.uuid4().hex[:10]}"
+    table = f"ingest_fail_{uuid.uuid4().hex[:8]}"
+    land(lines, f"{run}/landing")
+
+    real_json = jobs.overwrite_batch_json
+    calls = {"n": 0}
+
+    def failing_json(df, path, batch_id):
+        calls["n"] += 1
+        if calls["n"] == 1:
+            raise RuntimeError("made-up failure for the test: the text write dies")
+        real_json(df, path, batch_id)
+
+    def start():
+        return jobs.start_ingest_stream(landing_stream(spark, f"{run}/landing"), table, f"{run}/text",
+                                        f"{run}/quarantine", f"{run}/chk")
+
+    monkeypatch.setattr(jobs, "overwrite_batch_json", failing_json)
+    query = start()
+    with pytest.raises(Exception):
+        query.awaitTermination()
+    # The table already holds the failed batch's rows once.
+    assert batch_sinks.read_batches(spark, table).count() > 0
+    monkeypatch.setattr(jobs, "overwrite_batch_json", real_json)
+    query = start()
+    query.awaitTermination()
+    assert query.exception() is None
+    expected = ingest.ingest_impressions_windowed(lines)
+    assert spark_rows(batch_sinks.read_batches(spark, table)) == spark_rows(expected)
+    assert spark.read.json(f"{run}/text").count() == expected.count()
