@@ -149,3 +149,47 @@ def test_ingest_stream_survives_a_failed_batch(spark, base, monkeypatch):
     expected = ingest.ingest_impressions_windowed(lines)
     assert spark_rows(batch_sinks.read_batches(spark, table)) == spark_rows(expected)
     assert spark.read.json(f"{run}/text").count() == expected.count()
+
+
+@pytest.mark.parametrize("kind", ["dedupe_state", "window_counts"])
+def test_stateful_streams_survive_a_failed_batch(spark, base, monkeypatch, kind):
+    """The first batch's write fails; the restarted query replays it from the same
+    state version, so the final table is as if nothing had failed."""
+    lines = read_table(spark, base, "impression_lines")
+    run = f"/tmp/stream-{uuid.uuid4().hex[:10]}"
+    table = f"{kind}_{uuid.uuid4().hex[:8]}"
+    first, second = waves(lines)
+    land(first, f"{run}/landing")
+
+    real_write = jobs.overwrite_batch
+    calls = {"n": 0}
+
+    def failing_write(df, tbl, batch_id, path=None):
+        calls["n"] += 1
+        if calls["n"] == 1:
+            raise RuntimeError("made-up failure for the test: the table write dies")
+        real_write(df, tbl, batch_id, path)
+
+    def start():
+        stream = landing_stream(spark, f"{run}/landing")
+        if kind == "dedupe_state":
+            return jobs.start_dedupe_state_stream(stream, table, f"{run}/chk")
+        return jobs.start_window_count_stream(stream, table, f"{run}/chk")
+
+    monkeypatch.setattr(jobs, "overwrite_batch", failing_write)
+    query = start()
+    with pytest.raises(Exception):
+        query.awaitTermination()
+    for wave in (None, second):
+        if wave is not None:
+            land(wave, f"{run}/landing")
+        query = start()
+        query.awaitTermination()
+        assert query.exception() is None
+    if kind == "dedupe_state":
+        got = batch_sinks.read_batches(spark, table).select("impression_id", "file_path", "line_no", "time_text")
+        expected = feed_reports.dedupe_impressions(lines).drop("redeliveries")
+    else:
+        got = batch_sinks.latest_values(spark, table, ["window_start", "window_end"], ["impressions"])
+        expected = ingest.impressions_per_window(lines)
+    assert spark_rows(got) == spark_rows(expected)
