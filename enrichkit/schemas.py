@@ -40,6 +40,20 @@ LINE_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+# Schema files: one row per file, its path and its JSON body.
+SCHEMA_FILES_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("body", T.StringType()),
+])
+
+# Landed tables whose layout is fixed, by table name.
+LANDED_TABLE_SCHEMAS = {
+    **{name: LINE_SCHEMA for name in ["impression_lines", "compact_lines", "advertiser_lines",
+                                      "country_lines", "department_lines", "employee_lines",
+                                      "country_docs", "text_lines"]},
+    "schema_files": SCHEMA_FILES_SCHEMA,
+}
+
 # Warehouse type names of schema files mapped to Spark types (INTEGER is 64-bit).
 WAREHOUSE_TYPES = {
     "STRING": T.StringType(),

@@ -11,11 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrichkit.functions.text import glob_prefix, glob_to_regex
+from enrichkit.schemas import LANDED_TABLE_SCHEMAS
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` stored under ``base_dir``."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    """Read the Parquet table ``name`` stored under ``base_dir``.
+
+    Landed tables have a fixed layout, which is given to the reader so planning
+    does not depend on reading file footers (many thousands of files at scale)."""
+    reader = spark.read
+    if name in LANDED_TABLE_SCHEMAS:
+        reader = reader.schema(LANDED_TABLE_SCHEMAS[name])
+    return reader.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
