@@ -47,6 +47,21 @@ def first_per_key(df: DataFrame, key: str, values: list[str], order: list[str],
                       *([count_as] if count_as else []))
 
 
+def measure_rows(*frames: DataFrame) -> list[int]:
+    """Row counts of several frames in one Spark job (one union, counted per part)."""
+    parts = [df.select(F.lit(i).alias("_part")) for i, df in enumerate(frames)]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    counts = {r["_part"]: r["n"] for r in union.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return [counts.get(i, 0) for i in range(len(frames))]
+
+
+def broadcast_decisions(*dims: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> list[bool]:
+    """For several dimensions, measured together: may each be broadcast?"""
+    return [n <= max_rows for n in measure_rows(*dims)]
+
+
 def sized_for_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     """Measure the dimension and say whether it is small enough to broadcast."""
     return dim.count() <= max_rows

@@ -19,7 +19,7 @@ from enrichkit.functions.text import csv_fields, to_decimal_long
 from enrichkit.functions.time import parse_event_time
 from enrichkit.operators.records import with_tokens
 from enrichkit.plans.enrichment import (ADVERTISER_COLUMNS, COUNTRY_COLUMNS, attach_advertiser,
-                                        attach_country)
+                                        attach_country, dimension_broadcasts)
 from enrichkit.sources.schema_files import declared_struct, read_declared_fields, schema_field_rows
 from enrichkit.plans import duckdb_sql as _dsql
 
@@ -133,8 +133,9 @@ def enrich_compact_impressions(lines: DataFrame, schema_files: DataFrame, countr
     rows, _ = load_compact_impressions(lines, schema_files)
     names = rows.columns
     keyed = rows.withColumn("_adv_key", F.col("AdvertiserId").cast("string"))
-    joined = attach_country(keyed, country_lines, key="CountryId")
-    joined = attach_advertiser(joined, advertiser_lines, key="_adv_key")
+    country_bc, advertiser_bc = dimension_broadcasts(country_lines, advertiser_lines)
+    joined = attach_country(keyed, country_lines, key="CountryId", broadcast=country_bc)
+    joined = attach_advertiser(joined, advertiser_lines, key="_adv_key", broadcast=advertiser_bc)
     out = joined.select(*names, *COUNTRY_COLUMNS, *ADVERTISER_COLUMNS)
     if table:
         from enrichkit.sinks.writers import sink_table_append

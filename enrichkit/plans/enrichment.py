@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from enrichkit.functions.text import csv_fields, split_fields
 from enrichkit.functions.time import parse_event_time
-from enrichkit.operators.lookups import latest_per_key, lookup, prepare_dimension
+from enrichkit.operators.lookups import broadcast_decisions, latest_per_key, lookup, prepare_dimension
 from enrichkit.operators.records import named_fields, token_count_reason, with_tokens
 from enrichkit.schemas import (ADVERTISER_FIELDS, COUNTRY_FIELDS, WIDE_IMPRESSION_FIELDS,
                                prefixed)
@@ -95,6 +95,17 @@ def advertiser_dimension(advertiser_lines: DataFrame) -> DataFrame:
     return latest_dimension(advertiser_lines, ADVERTISER_FIELDS, "advertiser")
 
 
+def dimension_broadcasts(country_lines: DataFrame, advertiser_lines: DataFrame,
+                         broadcast: str | bool = "auto") -> tuple[bool, bool]:
+    """Whether to broadcast the country and the advertiser dimension; with
+    ``"auto"`` both are measured in one job."""
+    if broadcast != "auto":
+        return bool(broadcast), bool(broadcast)
+    country, advertiser = broadcast_decisions(country_dimension(country_lines),
+                                              advertiser_dimension(advertiser_lines))
+    return country, advertiser
+
+
 def attach_country(facts: DataFrame, country_lines: DataFrame, key: str = "impression_countryid",
                    broadcast: str | bool = "auto") -> DataFrame:
     """Country lookup: a miss leaves the country columns NULL."""
@@ -114,8 +125,9 @@ def enrich_impressions(impression_lines: DataFrame, country_lines: DataFrame,
                        parser: str = "split") -> DataFrame:
     """The 62-column enriched impression rows (see the module docstring)."""
     facts = named_impressions(impression_lines, parser)
-    enriched = attach_advertiser(attach_country(facts, country_lines, broadcast=broadcast),
-                                 advertiser_lines, broadcast=broadcast)
+    country_bc, advertiser_bc = dimension_broadcasts(country_lines, advertiser_lines, broadcast)
+    enriched = attach_advertiser(attach_country(facts, country_lines, broadcast=country_bc),
+                                 advertiser_lines, broadcast=advertiser_bc)
     return enriched.select(*IMPRESSION_COLUMNS, *COUNTRY_COLUMNS, *ADVERTISER_COLUMNS)
 
 
@@ -207,7 +219,9 @@ def advertiser_type_share_by_country(impression_lines: DataFrame, country_lines:
     facts = _kept_keys(impression_lines, {"impression_countryid": ci, "impression_advertiserid": ai})
     pairs = (facts.groupBy("impression_countryid", "impression_advertiserid")
              .agg(F.count(F.lit(1)).alias("n")))
-    joined = attach_advertiser(attach_country(pairs, country_lines), advertiser_lines)
+    country_bc, advertiser_bc = dimension_broadcasts(country_lines, advertiser_lines)
+    joined = attach_advertiser(attach_country(pairs, country_lines, broadcast=country_bc),
+                               advertiser_lines, broadcast=advertiser_bc)
     groups = (joined.groupBy("country_countryname", "advertiser_advertisertype")
               .agg(F.sum("n").cast("bigint").alias("impressions")))
     per_country = Window.partitionBy("country_countryname")

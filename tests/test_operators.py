@@ -146,3 +146,11 @@ def test_dense_index_per_group(spark):
     again = {(r["g"], r["v"]): r["idx"] for r in ordinals.dense_index(df.repartition(5), "g", ["v"], blocks=7).collect()}
     first = {(r["g"], r["v"]): r["idx"] for r in ordinals.dense_index(df, "g", ["v"], blocks=7).collect()}
     assert again == first
+
+
+def test_measure_rows_in_one_job(spark):
+    a = spark.createDataFrame([(1,), (2,)], "x int")
+    b = spark.createDataFrame([], "y string")
+    c = spark.createDataFrame([("p",)] * 5, "z string")
+    assert lookups.measure_rows(a, b, c) == [2, 0, 5]
+    assert lookups.broadcast_decisions(a, c, max_rows=3) == [True, False]
