@@ -83,3 +83,18 @@ def test_decimal_long(spark, values):
             return int(v)
         return None
     assert evaluate(spark, values, lambda c: text.to_decimal_long(c, allow_sign=True)) == [expected(v) for v in values]
+
+
+@SETTINGS
+@given(files=st.dictionaries(st.text(st.sampled_from(list("ab/-_.0Z")), min_size=1, max_size=8),
+                             st.sets(st.integers(min_value=1, max_value=5000), min_size=1, max_size=60),
+                             min_size=1, max_size=6),
+       block=st.integers(min_value=1, max_value=50))
+def test_row_ordinal_matches_a_sort(spark, files, block):
+    from enrichkit.operators.ordinals import row_ordinal
+    rows = [(f, n) for f, lines in files.items() for n in lines]
+    df = spark.createDataFrame(rows, "file_path string, line_no bigint").repartition(3)
+    got = sorted((r["ordinal"], r["file_path"], r["line_no"])
+                 for r in row_ordinal(df, block_lines=block).collect())
+    ordered = sorted(rows, key=lambda r: (r[0].encode("utf-8"), r[1]))
+    assert got == [(i, f, n) for i, (f, n) in enumerate(ordered)]
