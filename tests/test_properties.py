@@ -98,3 +98,20 @@ def test_row_ordinal_matches_a_sort(spark, files, block):
                  for r in row_ordinal(df, block_lines=block).collect())
     ordered = sorted(rows, key=lambda r: (r[0].encode("utf-8"), r[1]))
     assert got == [(i, f, n) for i, (f, n) in enumerate(ordered)]
+
+
+@SETTINGS
+@given(fact_keys=st.lists(st.one_of(st.none(), st.sampled_from(["hot", "a", "b", "007", "7", ""])),
+                          min_size=1, max_size=80),
+       dim=st.dictionaries(st.sampled_from(["hot", "a", "7", "", "x"]), st.one_of(st.none(), st.text(max_size=4)),
+                           max_size=5))
+def test_lookup_matches_a_dictionary(spark, fact_keys, dim):
+    from enrichkit.operators.lookups import lookup
+    facts = spark.createDataFrame([(i, k) for i, k in enumerate(fact_keys)], "i int, k string")
+    dims = spark.createDataFrame(list(dim.items()), "dk string, name string")
+    expected = sorted((i, k, (k if k in dim else ""), (dim[k] if k in dim else ""))
+                      for i, k in enumerate(fact_keys))
+    for kwargs in ({"broadcast": True}, {"max_broadcast_rows": -1, "salt_buckets": 4}):
+        out = lookup(facts, dims, "k", "dk", on_miss="default", **kwargs)
+        got = sorted(tuple(r) for r in out.collect())
+        assert got == expected
