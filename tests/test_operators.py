@@ -154,3 +154,13 @@ def test_measure_rows_in_one_job(spark):
     c = spark.createDataFrame([("p",)] * 5, "z string")
     assert lookups.measure_rows(a, b, c) == [2, 0, 5]
     assert lookups.broadcast_decisions(a, c, max_rows=3) == [True, False]
+
+
+def test_prefixed_names_with_dots(spark):
+    from enrichkit.schemas import prefixed
+    names = prefixed(["dept_id", "Dept_Name"], "dept", sep=".")
+    assert names == ["dept.dept_id", "dept.dept_name"]
+    df = spark.createDataFrame([(["1", "Sales"],)], "t array<string>").select(*records.named_fields("t", names))
+    assert df.select("`dept.dept_name`").first()[0] == "Sales"
+    with pytest.raises(ValueError):
+        prefixed([], "dept")
