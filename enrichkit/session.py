@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for: UTC session time, adaptive execution with
 # skew-join splitting (hot advertiser and country keys), ANSI semantics left on,
@@ -37,12 +40,25 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep streaming state write below it, so every executor
-    of a cluster sees the same files.  It must be configured by whoever owns the
-    session; the library never invents a machine-local folder.
+    of a cluster sees the same files.  Whoever owns the session sets it.  Only a session
+    on one machine may leave it unset; it then gets a new temporary folder.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder")
+        value = tempfile.mkdtemp(prefix="spark-checkpoints-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` below the shared folder and read it back.
+
+    Cuts the lineage as ``checkpoint()`` does, but later reads take only the columns
+    they use.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
