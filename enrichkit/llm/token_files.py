@@ -14,8 +14,11 @@ from __future__ import annotations
 
 import os
 import struct
+from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +29,7 @@ from pyspark.sql import functions as F
 from enrichkit.llm.texts import column, parts
 
 SEGMENT_IDS = 1 << 21  # ids after which a segment ends; a longer document is a segment alone
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 20
 SELECT_STEP = 256
 
 
@@ -100,7 +103,7 @@ class WordEncoder:
     """Ids of whole texts by a ``tokenizers`` file whose tokens never hold white space.
 
     Such a tokenizer gives each run of characters between white space the same ids
-    wherever it stands, so every distinct run is encoded once and then looked up.
+    wherever it stands, so a run is encoded once and then looked up.
     """
 
     def __init__(self, tokenizer_path: str) -> None:
@@ -111,16 +114,23 @@ class WordEncoder:
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
-        """The ids of each text as little-endian numbers of ``width``; none for null."""
+        """The ids of each text as native numbers of ``width``; none for null."""
         words = [(text or "").encode().split() for text in texts]
         if len(self.known) > CACHED_WORDS:
             self.known = {}
-        new = list(set().union(*words) - self.known.keys())
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, self.width).tobytes()) for w, e in zip(new, encoded))
+        new = list(set(filterfalse(self.known.__contains__, chain.from_iterable(words))))
+        encoded = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
+        kind = "H" if self.width.itemsize == 2 else "I"
+        self.known.update((word, array(kind, ids.ids).tobytes()) for word, ids in zip(new, encoded))
         return [b"".join(map(self.known.__getitem__, text)) for text in words]
 
 
+@cache
+def word_encoder(tokenizer_path: str) -> WordEncoder:
+    """One encoder per Python worker: what one task has looked up serves the next."""
+    return WordEncoder(tokenizer_path)
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int,
                       doc_id: str = "doc_id", text: str = "text") -> None:
     """Encode every text, add ``end_id`` to each, and write segments in ``doc_id`` order.
@@ -134,7 +144,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     ordered = rows.repartitionByRange("doc_id", "text_hash").sortWithinPartitions("doc_id", "text_hash")
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = WordEncoder(tokenizer_path), TaskContext.get().partitionId()
+        encoder, part = word_encoder(tokenizer_path), TaskContext.get().partitionId()
         end = np.array([end_id], encoder.width).tobytes()
         held: list[bytes] = []
         doc_ids: list[int | None] = []
