@@ -100,10 +100,10 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, text_hash, class_id) for every row: near-copies share a ``class_id``.
+    """(doc_id, text_hash, class, class_id) for every row: near-copies share a ``class``.
 
-    ``class_id`` is the least ``doc_id`` of the class; ``text_hash`` is xxhash64 of the
-    text.  Texts with the same words are always one class.  Texts without words are
+    ``class_id`` is the least ``doc_id`` of the class, null if all are null; ``text_hash``
+    is xxhash64 of the text.  Texts with the same words are always one class.  Texts without words are
     classed with equal texts only, and null counts as the empty text.
     """
     def compute(texts: list) -> tuple[list, list, list]:
@@ -129,13 +129,14 @@ def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         "class", F.coalesce("class", "text_id"))
     classes = firsts.join(firsts.groupBy("class").agg(F.min("first_id").alias("class_id")), "class")
     return (rows.select("doc_id", "text_hash", "text_id")
-            .join(classes.select("text_id", "class_id"), "text_id").drop("text_id"))
+            .join(classes.select("text_id", "class", "class_id"), "text_id").drop("text_id"))
 
 
 def keep_one_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row of every class of near-copies, unchanged: that of the least ``doc_id``."""
+    """One row of every class of near-copies, unchanged: the least ``doc_id``'s, null last."""
     classes = near_copy_classes(docs, doc_id, text)
-    kept = classes.groupBy("class_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("kept")).select(
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
+    kept = classes.groupBy("class").agg(F.min(rank).alias("kept")).select(
         F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_hash").alias("kept_hash"))
     rows = docs.select(column(doc_id).alias("doc_id"), F.xxhash64(column(text)).alias("text_hash"),
                        F.struct(*map(column, docs.columns)).alias("row"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from enrichkit.llm.texts import column, without
 
-RANGES_PER_SHARD = 16
+RANGES_PER_SHARD = 32
 SAMPLES_PER_RANGE = 16
 ROWS_PER_CELL = 100_000
 SPREAD_BITS = 24  # low bits of a key that tell apart the members of one group
