@@ -194,10 +194,13 @@ def train_labeller(pages: Sequence[str], seed: int = 0) -> block_labeller.Weight
 
 
 def training_pages(pages: DataFrame, html: str = "html", limit: int = TRAINING_PAGES) -> list[str]:
-    """At most ``limit`` pages with an article, the same ones on every run."""
-    usable = pages.select(column(html).alias("html")).where(
+    """At most ``limit`` distinct pages with an article, the same ones on every run."""
+    usable = pages.select(column(html).alias("html"), F.xxhash64(column(html)).alias("hash")).where(
         F.col("html").contains("<article") & (F.length("html") < 100_000))
-    return [row.html for row in usable.orderBy(F.xxhash64("html"), "html").limit(limit).collect()]
+    # Choose by hash first, so that only the chosen pages travel.
+    chosen = [row.hash for row in usable.select("hash").distinct().orderBy("hash").limit(limit).collect()]
+    found = usable.where(F.col("hash").isin(chosen)).dropDuplicates(["hash"]).collect()
+    return [row.html for row in sorted(found, key=lambda row: row.hash)]
 
 
 def extract_text(pages: DataFrame, html: str = "html", keep: Sequence[str] | None = None,
