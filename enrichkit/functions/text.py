@@ -19,9 +19,10 @@ FIELD_RUN_PATTERN = "[0-9A-Za-z_']+"
 FIELD_RUN_SPACED_PATTERN = "[0-9A-Za-z #_']+"
 
 # One CSV field after a separating comma: quoted segments and runs of other
-# characters.  Possessive quantifiers keep the match linear and stack-safe on long
-# fields.  A leading comma is prepended to the line so every field follows one.
-_CSV_FIELD = r',((?:"[^"]*"|[^,"]++)*+)'
+# characters.  A quote that is never closed runs to the end of the line, so no text is
+# lost.  Possessive quantifiers keep the match linear and stack-safe on long fields.
+# A leading comma is prepended to the line so every field follows one.
+_CSV_FIELD = r',((?:"[^"]*+(?:"|\z)|[^,"]++)*+)'
 
 
 def split_fields(line: Column | str) -> Column:

@@ -30,7 +30,7 @@ def window_end(ts: str, seconds: int = 15) -> str:
 def csv_fields(x: str) -> str:
     """Quote-aware fields: commas inside double quotes do not separate; enclosing
     quotes removed, doubled quotes unescaped."""
-    raw = f"""regexp_extract_all(',' || {x}, ',((?:"[^"]*"|[^,"])*)', 1)"""
+    raw = f"""regexp_extract_all(',' || {x}, ',((?:"[^"]*(?:"|\\z)|[^,"])*)', 1)"""
     return (f"""list_transform({raw}, lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') """
             f"""AND ends_with(f, '"') THEN replace(substr(f, 2, length(f) - 2), '""', '"') ELSE f END)""")
 

@@ -94,3 +94,13 @@ def test_window_edges(spark):
     assert out[1]["s"] == dt.datetime(1970, 1, 1, 0, 0, 15)
     assert out[1]["e"] == dt.datetime(1970, 1, 1, 0, 0, 30)
     assert out[2]["s"] is None and out[2]["e"] is None
+
+
+def test_quote_aware_split_loses_no_text(spark):
+    # Expected fields are written by hand.
+    cases = {'a,"b,c",d': ["a", '"b,c"', "d"], 'a,"cut off, he': ["a", '"cut off, he'], 'x,a"b,c': ["x", 'a"b,c'],
+             ",,": ["", "", ""], "": [""], 'a"b"c,d': ['a"b"c', "d"]}
+    df = spark.createDataFrame([(line,) for line in cases], "line string")
+    found = {r["line"]: r["raw"] for r in df.select("line", text.csv_raw_fields("line").alias("raw")).collect()}
+    assert found == cases
+    assert all(",".join(fields) == line for line, fields in found.items())
