@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,7 +19,13 @@ COUNTRY_DOC_SCHEMA = T.StructType([
     T.StructField("status", T.StringType()),
 ])
 
-_CORRUPT = "_corrupt_record"
+
+def is_json_object(text: Column | str) -> Column:
+    """Whether a text is exactly one JSON object, with nothing but white space around it."""
+    col = F.col(text) if isinstance(text, str) else text
+    # As the items of an array, one value gives one item; two values or trailing text do not.
+    items = F.from_json(F.concat(F.lit("["), col, F.lit("]")), "array<string>")
+    return F.coalesce(col.rlike(r"\A[ \t\r\n]*\{") & (F.size(items) == 1), F.lit(False))
 
 
 def parse_json_lines(lines: DataFrame, schema: T.StructType = COUNTRY_DOC_SCHEMA,
@@ -27,17 +33,13 @@ def parse_json_lines(lines: DataFrame, schema: T.StructType = COUNTRY_DOC_SCHEMA
     """Parse each line as one JSON object.
 
     Returns the kept columns, every schema field, and ``json_valid``: false for a
-    line that is not a JSON object (cut off, an array, a bare value).  Absent keys
-    are NULL; ``""`` stays ``""``."""
+    line that is not a JSON object (cut off, an array, a bare value, text after the
+    object).  Absent keys and values of another type than declared are NULL; ``""``
+    stays ``""``."""
     keep = keep if keep is not None else [c for c in lines.columns if c != line_col]
-    with_corrupt = T.StructType(schema.fields + [T.StructField(_CORRUPT, T.StringType())])
-    doc = F.from_json(F.col(line_col), with_corrupt,
-                      {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    parsed = lines.select(*keep, F.col(line_col), doc.alias("_doc"))
-    valid = (F.col("_doc").isNotNull() & F.col(f"_doc.{_CORRUPT}").isNull()
-             & F.ltrim(F.col(line_col)).startswith("{"))
-    return parsed.select(*keep, *[F.col(f"_doc.{f.name}").alias(f.name) for f in schema.fields],
-                         valid.alias("json_valid"))
+    parsed = lines.select(*keep, F.from_json(line_col, schema).alias("_doc"),
+                          is_json_object(line_col).alias("json_valid"))
+    return parsed.select(*keep, *[F.col(f"_doc.{f.name}").alias(f.name) for f in schema.fields], "json_valid")
 
 
 def valid_documents(lines: DataFrame, schema: T.StructType = COUNTRY_DOC_SCHEMA,

@@ -7,10 +7,11 @@ A landing table holds one row per line of a landed text file: ``file_path``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from enrichkit.functions.text import glob_prefix, glob_to_regex
+from enrichkit.operators.lookups import prepare_dimension
 from enrichkit.schemas import LANDED_TABLE_SCHEMAS
 
 
@@ -25,15 +26,27 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of the text files at ``path`` (a file, folder or glob).
-
-    No header is skipped.  Each row carries the file it came from and the file's
-    modification time, which stands for its arrival."""
-    return (spark.read.text(path)
-            .select(F.col("_metadata.file_path").alias("file_path"),
-                    F.col("_metadata.file_modification_time").alias("arrived_at"),
-                    F.col("value").alias("line")))
+def scan_lines(spark: SparkSession, path: str, path_column: str | None = None) -> DataFrame:
+    """The lines of the text files at ``path`` (a file, folder or glob) as a line listing.
+
+    Returns file_path, line_no (from 1), arrived_at (the file's modification time) and
+    line, as landed tables have them.  No header is skipped.  ``path_column`` names a
+    partition column (``column=value`` in the folders) that holds the path which the
+    file is known under, in place of its path on disk.
+
+    Large files are read in blocks.  A first pass counts each block's lines, which gives
+    the number of its first line; the lines themselves are not shuffled."""
+    name = F.col(path_column) if path_column else F.col("_metadata.file_path")
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        name.cast("string").alias("file_path"), F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line"))
+    blocks = lines.groupBy("_file", "_block").agg(F.count("*").alias("n"), F.min("_row").alias("_first"))
+    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("_file", "_block", "_first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_before"))
+    return lines.join(prepare_dimension(blocks), ["_file", "_block"]).select(
+        "file_path", (F.col("_before") + F.col("_row") - F.col("_first") + 1).alias("line_no"), "arrived_at", "line")
 
 
 def filter_glob(lines: DataFrame, glob: str, path_col: str = "file_path") -> DataFrame:

@@ -26,7 +26,7 @@ def schema_field_rows(files: DataFrame, path_col: str = "path", body_col: str =
     ``mode`` defaults to NULLABLE; ``spark_type`` maps TIMESTAMP, STRING and INTEGER
     (64-bit) case-insensitively."""
     body = F.col(body_col)
-    starts_array = F.ltrim(body).startswith("[")
+    starts_array = body.rlike(r"\A[ \t\r\n]*\[")
     fields = F.when(starts_array, F.from_json(body, _BARE)).otherwise(
         F.from_json(body, _WRAPPED).getField("schema").getField("fields"))
     exploded = files.select(F.col(path_col).alias("path"),

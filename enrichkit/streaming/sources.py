@@ -23,11 +23,12 @@ def landing_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 def text_landing_stream(spark: SparkSession, path: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of raw text lines with the file they came from and its modification
-    time standing for the arrival time."""
+    time standing for the arrival time.  A stream cannot number a file's lines, so
+    ``line_no`` is NULL."""
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.text(path).select(
-        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_path").alias("file_path"), F.lit(None).cast("long").alias("line_no"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.col("value").alias("line"))

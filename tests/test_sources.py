@@ -13,6 +13,7 @@ from enrichkit.plans import enrichment
 from enrichkit.sources import csv as csv_source
 from enrichkit.sources.documents import invalid_documents, parse_json_lines
 from enrichkit.sources.landing import filter_glob, read_table, scan_lines
+from tests.conftest import spark_rows
 
 
 def write(path: str, text: str) -> None:
@@ -33,6 +34,47 @@ def test_scan_lines_and_glob(spark, scratch_dir):
     assert sorted(r["line"] for r in picked.collect()) == ["", "x,1", "y,2"]
 
 
+def test_text_files_are_numbered_across_blocks(spark, scratch_dir):
+    lines = [f"line {n}" if n % 5 else "" for n in range(3000)]
+    write(f"{scratch_dir}/in/name=x%2Fy/a.txt", "\n".join(lines) + "\n")
+    write(f"{scratch_dir}/in/name=z/b.txt", "carriage\rreturn, é\nno end")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        rows = scan_lines(spark, f"{scratch_dir}/in", path_column="name").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    found = {(r["file_path"], r["line_no"]): r["line"] for r in rows}
+    assert len(rows) == len(found) == 3002
+    assert [found["x/y", n + 1] for n in range(3000)] == lines
+    assert (found["z", 1], found["z", 2]) == ("carriage\rreturn, é", "no end")
+
+
+def test_jobs_read_text_files(spark, data_root, scratch_dir):
+    """The enrichment gives the same rows from text files as from the line tables."""
+    tables = {name: read_table(spark, os.path.join(data_root, "sf0.001"), name)
+              for name in ("impression_lines", "country_lines", "advertiser_lines")}
+    # One arrival for all files, so that both listings order them alike.
+    tables = {name: df.withColumn("arrived_at", F.lit(0).cast("timestamp")) for name, df in tables.items()}
+    scanned = {}
+    for name, df in tables.items():
+        (df.repartition("file_path").sortWithinPartitions("file_path", "line_no")
+         .select("file_path", "line").write.partitionBy("file_path").text(f"{scratch_dir}/{name}"))
+        scanned[name] = scan_lines(spark, f"{scratch_dir}/{name}", "file_path").withColumn(
+            "arrived_at", F.lit(0).cast("timestamp"))
+    assert spark_rows(enrichment.enrich_impressions(*scanned.values())) == \
+        spark_rows(enrichment.enrich_impressions(*tables.values()))
+
+
+def test_json_object_check(spark):
+    cases = {'{"alpha2":"A"}': True, ' \t{"alpha2":"A"} ': True, '{"alpha2":"A"} x': False,
+             '{"alpha2":"A"} {"alpha2":"B"}': False, '{"alpha2":"A"}, {"alpha2":"B"}': False,
+             '{"alpha2":"A","currencies":"EUR"}': True, '["a"]': False, '"a"': False, "5": False, "": False, "{": False}
+    df = spark.createDataFrame([(line,) for line in cases], "line string")
+    found = {r["line"]: r for r in parse_json_lines(df, keep=["line"]).collect()}
+    assert {line: r["json_valid"] for line, r in found.items()} == cases
+    assert found['{"alpha2":"A","currencies":"EUR"}']["alpha2"] == "A"
+
+
 def test_scan_csv_keeps_quotes_and_codes(spark, scratch_dir):
     # Made-up rows: a quoted name with a comma and a country code that reads like a null.
     write(f"{scratch_dir}/c/country.csv", 'alpha2,name\r\nNA,"Land, The"\r\nZZ,\r\n')
