@@ -49,6 +49,12 @@ def overwrite_batch(df: DataFrame, table: str, batch_id: int, path: str | None =
         spark.catalog.dropTempView(view)
 
 
+def replace_table(df: DataFrame, table: str, path: str | None = None) -> None:
+    """Replace all of ``table`` by ``df``: for a batch that carries the complete result."""
+    writer = df.write.mode("overwrite").format("parquet")
+    (writer.option("path", path) if path else writer).saveAsTable(table)
+
+
 def overwrite_batch_json(df: DataFrame, path: str, batch_id: int) -> None:
     """Write ``df`` as JSON lines into ``path/ingest_batch=<id>``, replacing it."""
     df.write.mode("overwrite").option("ignoreNullFields", "true").json(
@@ -62,12 +68,3 @@ def read_batches(spark: SparkSession, table: str) -> DataFrame:
     and a file listing cached by an earlier read would point at removed files."""
     spark.catalog.refreshTable(table)
     return spark.table(table).drop(BATCH_COL)
-
-
-def latest_values(spark: SparkSession, table: str, keys: list[str], values: list[str]) -> DataFrame:
-    """From a table of per-batch updates, each key's values as of its latest batch."""
-    spark.catalog.refreshTable(table)
-    updates = spark.table(table)
-    winner = F.max_by(F.struct(*[F.col(v) for v in values]), F.col(BATCH_COL))
-    out = updates.groupBy(*keys).agg(winner.alias("_w"))
-    return out.select(*keys, *[F.col(f"_w.{v}").alias(v) for v in values])

@@ -2,36 +2,28 @@
 
 * Stateless loads (windowed impressions, compact impressions) reuse the batch
   parsers; no watermark is set, so no line is ever dropped for lateness.
-* Counts (per window, per word) keep their state in the checkpoint and emit, after
-  each batch, the keys whose counts changed, with their full new counts; those
-  updates are appended per batch and the latest per key is the current table.
-  Windows have no watermark: a line landing days late still updates its window.
-  Window state is one row per 15-second window, so it stays small.
-* Deduplication emits each id once, at its first landed copy.  The state-store
-  variant keeps one flag per emitted id in the checkpoint, so a batch costs a
-  lookup per id it carries; the all-JVM variant looks the batch's ids up in the
-  output table instead.
+* Counts (per window, per word) keep their state in the checkpoint, and the table is
+  replaced by the complete counts after each batch.  Windows have no watermark: a line
+  landing days late still updates its window.
+* Deduplication keeps each id's first copy as state and writes it once.
 * Every ``foreachBatch`` write replaces that batch's own partition or folder, so a
   batch replayed after a failure does not duplicate rows.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from enrichkit.functions.text import first_field, split_fields
 from enrichkit.functions.time import parse_event_time, window_end, window_start
-from enrichkit.operators.lookups import first_per_key, prepare_dimension
 from enrichkit.plans.compact import parse_compact
 from enrichkit.plans.feed_reports import quoted_records
 from enrichkit.plans.ingest import MAX_FIELDS, WINDOWED_COLUMNS, parse_windowed
 from enrichkit.plans.wordcount import explode_words
 from enrichkit.schemas import struct_from_fields
-from enrichkit.streaming.batch_sinks import BATCH_COL, overwrite_batch, overwrite_batch_json
+from enrichkit.streaming.batch_sinks import overwrite_batch, overwrite_batch_json, replace_table
 
 
 def _start(stream: DataFrame, fn, checkpoint: str, available_now: bool, output_mode: str = "append",
@@ -83,118 +75,52 @@ def start_compact_stream(lines: DataFrame, fields: list[tuple[str, str, str]], t
     return _start(lines, write, checkpoint, available_now)
 
 
-def _updates_writer(table: str, table_path: str | None):
+def _table_writer(table: str, table_path: str | None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        overwrite_batch(batch, table, batch_id, table_path)
+        replace_table(batch, table, table_path)
     return write
 
 
 def start_window_count_stream(lines: DataFrame, table: str, checkpoint: str,
                               table_path: str | None = None, available_now: bool = True) -> StreamingQuery:
     """Impressions per 15-second window (rows with at most 53 comma-split fields;
-    a NULL window for rows without a valid time), updated after each batch."""
+    a NULL window for rows without a valid time); the table is replaced after each batch."""
     kept = lines.where(F.size(split_fields("line")) <= MAX_FIELDS)
     event_time = parse_event_time(first_field("line"))
     counts = (kept.groupBy(window_start(event_time).alias("window_start"),
                            window_end(event_time).alias("window_end"))
               .agg(F.count(F.lit(1)).alias("impressions")))
-    return _start(counts, _updates_writer(table, table_path), checkpoint, available_now, "update")
+    return _start(counts, _table_writer(table, table_path), checkpoint, available_now, "complete")
 
 
 def start_word_count_stream(lines: DataFrame, table: str, checkpoint: str,
                             table_path: str | None = None, available_now: bool = True) -> StreamingQuery:
-    """Word counts over landing text, the changed words' full counts written after
-    each batch."""
+    """Word counts over landing text; after each batch the table holds one row per word
+    with its full count."""
     counts = explode_words(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    return _start(counts, _updates_writer(table, table_path), checkpoint, available_now, "update")
+    return _start(counts, _table_writer(table, table_path), checkpoint, available_now, "complete")
 
 
 DEDUPE_COLUMNS = ["impression_id", "file_path", "line_no", "time_text", "arrived_at"]
 
 
-def start_dedupe_stream(lines: DataFrame, table: str, checkpoint: str, horizon_hours: int | None = None,
-                        table_path: str | None = None, available_now: bool = True) -> StreamingQuery:
+def start_dedupe_stream(lines: DataFrame, table: str, checkpoint: str, table_path: str | None = None,
+                        available_now: bool = True) -> StreamingQuery:
     """Each ImpressionId once, at its first landed copy.
 
-    Per batch: reduce the batch to the least (arrived_at, file_path, line_no) copy
-    per id (a partial aggregation, so a hot id costs one row per task), drop ids
-    that earlier batches already emitted, and write the rest as this batch's
-    partition of ``table``.  Earlier ids are found by semi-joining the emitted ids
-    (one column of the table) with the batch's candidate ids.
-
-    ``horizon_hours`` limits that look-back to ids first seen within the horizon
-    before the batch.  It prunes history for feeds whose re-deliveries are known to
-    arrive within it; the default (None) looks back over everything, which stays
-    exact for ids that recur at any distance (a header line repeated every day)."""
-    horizon = _dt.timedelta(hours=horizon_hours) if horizon_hours else None
+    The state holds, for each id, its first copy and the time of the batch that brought
+    it.  Only ids whose batch is the current one are written, so an id that recurs at any
+    distance is not written again.  A hot id is one row per task before the shuffle.  The
+    state grows with the number of ids; a RocksDB state store keeps it on disk."""
+    recs = quoted_records(lines, ["ImpressionId", "Time"], keep=["arrived_at", "file_path", "line_no"])
+    copy = F.struct("arrived_at", "file_path", "line_no", F.col("Time").alias("time_text"))
+    firsts = (recs.where(F.col("ImpressionId") != "")
+              .select(F.col("ImpressionId").alias("impression_id"), copy.alias("copy"),
+                      F.current_timestamp().alias("batch_time"))
+              .groupBy("impression_id").agg(F.min("copy").alias("copy"), F.min("batch_time").alias("batch_time"))
+              .where(F.col("batch_time") == F.current_timestamp())
+              .select("impression_id", "copy.*").select(*DEDUPE_COLUMNS))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        recs = quoted_records(batch, ["ImpressionId", "Time"], keep=["arrived_at", "file_path", "line_no"])
-        recs = recs.where(F.col("ImpressionId") != "")
-        firsts = first_per_key(recs, "ImpressionId", ["arrived_at", "file_path", "line_no", "Time"],
-                               ["arrived_at", "file_path", "line_no"])
-        rows = firsts.select(F.col("ImpressionId").alias("impression_id"), "file_path", "line_no",
-                             F.col("Time").alias("time_text"), "arrived_at")
-        if spark.catalog.tableExists(table):
-            # Candidates are materialised once: their measured size decides the
-            # broadcast, and the write below must not read the table it replaces.
-            rows = rows.checkpoint(eager=True)
-            spark.catalog.refreshTable(table)
-            seen = spark.table(table).where(F.col(BATCH_COL) < batch_id)
-            if horizon is not None:
-                lo = rows.agg(F.min("arrived_at")).first()[0]
-                if lo is not None:
-                    seen = seen.where(F.col("arrived_at") >= F.lit(lo - horizon))
-            ids = prepare_dimension(rows.select("impression_id"))
-            emitted = seen.select("impression_id").join(ids, "impression_id", "left_semi")
-            rows = rows.join(emitted, "impression_id", "left_anti").checkpoint(eager=True)
-        overwrite_batch(rows.select(*DEDUPE_COLUMNS), table, batch_id, table_path)
-    return _start(lines, write, checkpoint, available_now)
-
-
-def start_dedupe_state_stream(lines: DataFrame, table: str, checkpoint: str,
-                              table_path: str | None = None, available_now: bool = True) -> StreamingQuery:
-    """Each ImpressionId once, at its first landed copy, with the set of emitted ids
-    kept as keyed streaming state (one flag per id in the checkpoint's state store).
-
-    A batch costs a state lookup per id it carries, independent of how much has
-    been emitted before.  State has no timeout, so ids recurring at any distance
-    (daily header lines) are still emitted once; a RocksDB state store
-    (``spark.sql.streaming.stateStore.providerClass``) suits a large id set."""
-    from pyspark.sql import types as T
-    from pyspark.sql.streaming.state import GroupStateTimeout
-    recs = quoted_records(lines, ["ImpressionId", "Time"], keep=["arrived_at", "file_path", "line_no"])
-    recs = recs.where(F.col("ImpressionId") != "").select(
-        F.col("ImpressionId").alias("impression_id"), "file_path", "line_no",
-        F.col("Time").alias("time_text"), "arrived_at")
-    out_schema = T.StructType([
-        T.StructField("impression_id", T.StringType()), T.StructField("file_path", T.StringType()),
-        T.StructField("line_no", T.LongType()), T.StructField("time_text", T.StringType()),
-        T.StructField("arrived_at", T.TimestampType())])
-    state_schema = T.StructType([T.StructField("emitted", T.BooleanType())])
-    columns = list(DEDUPE_COLUMNS)
-    order = ["arrived_at", "file_path", "line_no"]
-
-    # Defined here so it is shipped to the Python workers by value: it needs nothing
-    # but pandas there.  The id's rows of a micro-batch arrive as an iterator of
-    # frames, so a heavily re-delivered id is scanned chunk by chunk, keeping only
-    # the running first copy.
-    def first_copy(key, batches, state):
-        import pandas as pd
-        best = None
-        for pdf in batches:
-            if state.exists or pdf.empty:
-                continue
-            top = pdf.sort_values(order, kind="mergesort").head(1)
-            if best is None or tuple(top.iloc[0][order]) < tuple(best.iloc[0][order]):
-                best = top
-        if best is None:
-            yield pd.DataFrame({c: [] for c in columns})
-            return
-        state.update((True,))
-        yield best[columns]
-
-    firsts = recs.groupBy("impression_id").applyInPandasWithState(
-        first_copy, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
-    return _start(firsts, _updates_writer(table, table_path), checkpoint, available_now)
+        overwrite_batch(batch, table, batch_id, table_path)
+    return _start(firsts, write, checkpoint, available_now, "update")

@@ -74,7 +74,7 @@ def test_window_counts_take_late_lines(spark, base):
     table = f"windows_{uuid.uuid4().hex[:8]}"
     _, all_lines = run_waves(spark, lines, lambda r: jobs.start_window_count_stream(
         landing_stream(spark, f"{r}/landing"), table, f"{r}/chk"), extra=late)
-    got = batch_sinks.latest_values(spark, table, ["window_start", "window_end"], ["impressions"])
+    got = spark.table(table)
     assert spark_rows(got) == spark_rows(ingest.impressions_per_window(all_lines))
 
 
@@ -83,7 +83,7 @@ def test_word_count_stream(spark, base):
     table = f"words_{uuid.uuid4().hex[:8]}"
     run_waves(spark, lines, lambda r: jobs.start_word_count_stream(
         landing_stream(spark, f"{r}/landing"), table, f"{r}/chk"))
-    got = batch_sinks.latest_values(spark, table, ["word"], ["count"])
+    got = spark.table(table)
     assert spark_rows(got) == spark_rows(wordcount.word_counts(lines))
 
 
@@ -98,8 +98,7 @@ def test_compact_stream(spark, base):
     assert spark.read.json(f"{run}/quarantine").count() == bad.count()
 
 
-@pytest.mark.parametrize("start_job", [jobs.start_dedupe_stream, jobs.start_dedupe_state_stream])
-def test_dedupe_stream_first_copy_once(spark, base, start_job):
+def test_dedupe_stream_first_copy_once(spark, base):
     lines = read_table(spark, base, "impression_lines")
     # Made up: a copy of an early line re-delivered in the second wave.
     early = feed_reports.quoted_records(lines, ["ImpressionId"], keep=["file_path", "line_no", "arrived_at"])
@@ -108,7 +107,7 @@ def test_dedupe_stream_first_copy_once(spark, base, start_job):
     copy = original.select(F.lit("/redelivered/y.csv").alias("file_path"), F.lit(1).cast("bigint").alias("line_no"),
                            (F.col("arrived_at") + F.expr("INTERVAL 7 DAYS")).alias("arrived_at"), "line")
     table = f"dedupe_{uuid.uuid4().hex[:8]}"
-    _, all_lines = run_waves(spark, lines, lambda r: start_job(
+    _, all_lines = run_waves(spark, lines, lambda r: jobs.start_dedupe_stream(
         landing_stream(spark, f"{r}/landing"), table, f"{r}/chk"), extra=copy)
     got = batch_sinks.read_batches(spark, table).select("impression_id", "file_path", "line_no", "time_text")
     expected = feed_reports.dedupe_impressions(all_lines).drop("redeliveries")
@@ -151,7 +150,7 @@ def test_ingest_stream_survives_a_failed_batch(spark, base, monkeypatch):
     assert spark.read.json(f"{run}/text").count() == expected.count()
 
 
-@pytest.mark.parametrize("kind", ["dedupe_state", "window_counts"])
+@pytest.mark.parametrize("kind", ["dedupe", "window_counts"])
 def test_stateful_streams_survive_a_failed_batch(spark, base, monkeypatch, kind):
     """The first batch's write fails; the restarted query replays it from the same
     state version, so the final table is as if nothing had failed."""
@@ -161,22 +160,23 @@ def test_stateful_streams_survive_a_failed_batch(spark, base, monkeypatch, kind)
     first, second = waves(lines)
     land(first, f"{run}/landing")
 
-    real_write = jobs.overwrite_batch
+    writer = "overwrite_batch" if kind == "dedupe" else "replace_table"
+    real_write = getattr(jobs, writer)
     calls = {"n": 0}
 
-    def failing_write(df, tbl, batch_id, path=None):
+    def failing_write(*args):
         calls["n"] += 1
         if calls["n"] == 1:
             raise RuntimeError("made-up failure for the test: the table write dies")
-        real_write(df, tbl, batch_id, path)
+        real_write(*args)
 
     def start():
         stream = landing_stream(spark, f"{run}/landing")
-        if kind == "dedupe_state":
-            return jobs.start_dedupe_state_stream(stream, table, f"{run}/chk")
+        if kind == "dedupe":
+            return jobs.start_dedupe_stream(stream, table, f"{run}/chk")
         return jobs.start_window_count_stream(stream, table, f"{run}/chk")
 
-    monkeypatch.setattr(jobs, "overwrite_batch", failing_write)
+    monkeypatch.setattr(jobs, writer, failing_write)
     query = start()
     with pytest.raises(Exception):
         query.awaitTermination()
@@ -186,10 +186,10 @@ def test_stateful_streams_survive_a_failed_batch(spark, base, monkeypatch, kind)
         query = start()
         query.awaitTermination()
         assert query.exception() is None
-    if kind == "dedupe_state":
+    if kind == "dedupe":
         got = batch_sinks.read_batches(spark, table).select("impression_id", "file_path", "line_no", "time_text")
         expected = feed_reports.dedupe_impressions(lines).drop("redeliveries")
     else:
-        got = batch_sinks.latest_values(spark, table, ["window_start", "window_end"], ["impressions"])
+        got = spark.table(table)
         expected = ingest.impressions_per_window(lines)
     assert spark_rows(got) == spark_rows(expected)
