@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (rows) that is broadcast to every executor.  The dimensions here
-# have a handful of short string columns, so this bounds a broadcast near 100 MB.
+# Largest dimension that is broadcast to every executor.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 128 << 20  # of its values as text
 
 _HIT = "__lookup_hit"
 
@@ -47,24 +47,26 @@ def first_per_key(df: DataFrame, key: str, values: list[str], order: list[str],
                       *([count_as] if count_as else []))
 
 
-def measure_rows(*frames: DataFrame) -> list[int]:
-    """Row counts of several frames in one Spark job (one union, counted per part)."""
-    parts = [df.select(F.lit(i).alias("_part")) for i, df in enumerate(frames)]
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
-    counts = {r["_part"]: r["n"] for r in union.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return [counts.get(i, 0) for i in range(len(frames))]
+def measure(*frames: DataFrame) -> list[tuple[int, int]]:
+    """(rows, bytes of their values as text) of several frames in one Spark job."""
+    union = None
+    for i, df in enumerate(frames):
+        size = F.octet_length(F.to_json(F.struct(*df.columns))) if df.columns else F.lit(0)
+        part = df.select(F.lit(i).alias("_part"), size.alias("_size"))
+        union = part if union is None else union.unionByName(part)
+    found = {r["_part"]: (r["n"], r["size"]) for r in union.groupBy("_part").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("_size").alias("size")).collect()}
+    return [found.get(i, (0, 0)) for i in range(len(frames))]
 
 
 def broadcast_decisions(*dims: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> list[bool]:
     """For several dimensions, measured together: may each be broadcast?"""
-    return [n <= max_rows for n in measure_rows(*dims)]
+    return [n <= max_rows and size <= MAX_BROADCAST_BYTES for n, size in measure(*dims)]
 
 
 def sized_for_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     """Measure the dimension and say whether it is small enough to broadcast."""
-    return dim.count() <= max_rows
+    return broadcast_decisions(dim, max_rows=max_rows)[0]
 
 
 def prepare_dimension(dim: DataFrame, broadcast: str | bool = "auto",

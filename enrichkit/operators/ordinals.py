@@ -60,7 +60,7 @@ def first_rows(df: DataFrame, n: int, file_col: str = "file_path", line_col: str
 
 
 def dense_index(df: DataFrame, group_col: str, order_cols: list[str], name: str = "idx",
-                blocks: int = 64, max_groups: int | None = None) -> DataFrame:
+                blocks: int = 1024, max_groups: int | None = None) -> DataFrame:
     """Number the rows of each group 0..m-1 in a deterministic order, without
     putting a whole group in one task.
 
@@ -70,15 +70,8 @@ def dense_index(df: DataFrame, group_col: str, order_cols: list[str], name: str
     the order columns.  Distinct rows get distinct numbers.
 
     When the caller knows the number of groups (``max_groups``), the offsets table
-    has at most ``max_groups * blocks`` rows and is broadcast without measuring.
-    ``blocks=1`` numbers each group in one task; pass it only for groups measured
-    to be small."""
+    has at most ``max_groups * blocks`` rows and is broadcast without measuring."""
     order = [F.col(c).asc_nulls_first() for c in order_cols]
-    if blocks <= 1:
-        # The caller has measured every group at no more than a block's worth of
-        # rows, so numbering a group in one task is bounded.
-        rank = F.row_number().over(Window.partitionBy(group_col).orderBy(*order)) - 1
-        return df.select(*[F.col(c) for c in df.columns], rank.cast("bigint").alias(name))
     block = F.pmod(F.xxhash64(*[F.col(c) for c in order_cols]), F.lit(blocks))
     tagged = df.withColumn("_block", block)
     sizes = tagged.groupBy(group_col, "_block").agg(F.count(F.lit(1)).alias("_n"))

@@ -13,16 +13,20 @@ rate of its UTC hour and weekday and by a jitter factor in [1 - j, 1 + j].
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrichkit.functions.synthetic import choice, draw, guid, random_text, row_key, uniform_int, uniform_unit
 from enrichkit.functions.text import csv_field, csv_raw_fields, split_fields
 from enrichkit.functions.time import floor_to
-from enrichkit.operators.lookups import MAX_BROADCAST_ROWS, lookup, prepare_dimension
+from enrichkit.operators.lookups import broadcast_decisions, lookup, prepare_dimension
 from enrichkit.operators.records import with_tokens
 from enrichkit.operators.ordinals import dense_index, row_ordinal_with_total
+from enrichkit.plans.ingest import HEADER_PREFIX
 from enrichkit.schemas import ADVERTISER_TYPES, WIDE_IMPRESSION_FIELDS
+from enrichkit.session import saved
 from enrichkit.sources.documents import valid_documents
 
 # Traffic rate per UTC hour 0..23: 0.8, 1.0, 0.9, 0.7, 0.5, then 0.4 for hours 5-21,
@@ -51,7 +55,7 @@ def _draw_from(rows: DataFrame, name: str, numbered: DataFrame, size: int) -> Da
     decides between a broadcast and a shuffled join."""
     pick, idx = f"_{name}_pick", f"{name}_idx"
     rows = rows.withColumn(pick, F.pmod(draw(F.col("_key"), name), F.lit(size)))
-    out = lookup(rows, numbered, pick, idx, on_miss="error", broadcast=size <= MAX_BROADCAST_ROWS)
+    out = lookup(rows, numbered, pick, idx, on_miss="error")
     return out.drop(pick, idx)
 
 
@@ -73,13 +77,21 @@ def generate_advertisers(spark: SparkSession, advertiser_lines: DataFrame, count
     return out.select("ID", F.col("name").alias("NAME"), "TYPE", F.col("alpha3").alias("COUNTRY"))
 
 
-def arrival_span(lines: DataFrame, seconds: int = 15) -> tuple:
-    """(start, end) covering a feed's arrivals, rounded to ``seconds``: start is the
-    least arrival rounded down, end the greatest rounded down plus one interval."""
-    row = lines.agg(floor_to(F.min("arrived_at"), seconds).alias("lo"),
-                    floor_to(F.max("arrived_at"), seconds).alias("hi")).first()
-    import datetime as _dt
-    return row["lo"], row["hi"] + _dt.timedelta(seconds=seconds)
+def arrival_span(lines: DataFrame, seconds: int = 15) -> tuple[int, int]:
+    """(start, end) of a feed's arrivals in UTC epoch microseconds, rounded to
+    ``seconds``: the least arrival rounded down, and the greatest rounded down plus one
+    interval.  (0, 0) for a feed without lines."""
+    row = lines.agg(F.unix_micros(floor_to(F.min("arrived_at"), seconds)).alias("lo"),
+                    F.unix_micros(floor_to(F.max("arrived_at"), seconds)).alias("hi")).first()
+    return (0, 0) if row["lo"] is None else (row["lo"], row["hi"] + seconds * 1_000_000)
+
+
+def epoch_micros(at: datetime | int) -> int:
+    """UTC epoch microseconds of a time; one without a zone is UTC."""
+    if isinstance(at, int):
+        return at
+    at = at if at.tzinfo else at.replace(tzinfo=timezone.utc)
+    return (at - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(microseconds=1)
 
 
 def timeline(spark: SparkSession, start, end, seed: int, count: int = 200, seconds: int = 15,
@@ -87,8 +99,7 @@ def timeline(spark: SparkSession, start, end, seed: int, count: int = 200, secon
     """One row per generated event: (k, j, _key, ts) where k is the interval number,
     j the event's number inside it, ``_key`` the row's draw key, and ``ts`` lies
     inside the interval."""
-    start_us = int(start.timestamp() * 1_000_000) if hasattr(start, "timestamp") else int(start)
-    end_us = int(end.timestamp() * 1_000_000) if hasattr(end, "timestamp") else int(end)
+    start_us, end_us = epoch_micros(start), epoch_micros(end)
     size_us = seconds * 1_000_000
     n_intervals = max(0, -(-(end_us - start_us) // size_us))
     k = F.col("id")
@@ -142,31 +153,27 @@ DRAW_GROUPS = {
 
 def landed_value_sets(impression_lines: DataFrame, groups: dict[str, list[str]]) -> tuple[DataFrame, dict]:
     """The distinct value combinations of each draw group among impression lines with
-    53 quote-aware fields, numbered 0..m-1 per group in value order, and each
-    group's m.
+    53 quote-aware fields, numbered 0..m-1 per group, and each group's m.
 
-    Every line is parsed once and emits one row per group; the distinct step
-    aggregates partially before its shuffle, so the result is as small as the
-    feed's vocabulary of places, browsers, systems and domains.  Numbering runs per
-    group over those distinct values only, in hash blocks (``dense_index``)."""
+    Header lines hold column names and are left out.  The feed is parsed once: the
+    distinct values, as few as its vocabulary of places, browsers, systems and domains,
+    are written below the checkpoint folder and numbered from there."""
     width = max(len(cols) for cols in groups.values())
     idx = {n: i for i, n in enumerate(WIDE_IMPRESSION_FIELDS)}
-    recs = with_tokens(impression_lines.select("line"), csv_raw_fields("line"))
+    data = impression_lines.select("line").where(~F.col("line").startswith(HEADER_PREFIX))
+    recs = with_tokens(data, csv_raw_fields("line"))
     recs = recs.where(F.size("tokens") == len(WIDE_IMPRESSION_FIELDS))
     per_group = [F.struct(F.lit(g).alias("grp"),
                           *[(csv_field("tokens", idx[cols[i]]) if i < len(cols) else F.lit(None).cast("string"))
                             .alias(f"v{i}") for i in range(width)])
                  for g, cols in groups.items()]
-    values = recs.select(F.explode(F.array(*per_group)).alias("e")).select("e.*").distinct()
+    values = saved(recs.select(F.explode(F.array(*per_group)).alias("e")).select("e.*").distinct(), "landed-values")
     sizes = {r["grp"]: r["m"] for r in values.groupBy("grp").agg(F.count(F.lit(1)).alias("m")).collect()}
     missing = [g for g in groups if not sizes.get(g)]
     if missing:
         raise ValueError(f"no landed values to draw {missing} from")
-    # Blocks of about a million values at most, so no group is numbered in one task.
-    blocks = max(1, -(-max(sizes.values()) // 1_000_000))
-    numbered = dense_index(values, "grp", [f"v{i}" for i in range(width)], "idx", blocks,
-                           max_groups=len(groups))
-    return numbered, sizes
+    numbered = dense_index(values, "grp", [f"v{i}" for i in range(width)], "idx", max_groups=len(groups))
+    return saved(numbered, "numbered-values"), sizes
 
 
 def generate_impressions(spark: SparkSession, impression_lines: DataFrame,
@@ -207,10 +214,11 @@ def generate_impressions(spark: SparkSession, impression_lines: DataFrame,
         choice(key, "Bandwidth", BANDWIDTHS).alias("Bandwidth"),
         guid(key, "ImpressionId").alias("ImpressionId"))
     out = base
-    for group, cols in DRAW_GROUPS.items():
-        table = lookups.where(F.col("grp") == group).select(
-            "idx", *[F.col(f"v{i}").alias(c) for i, c in enumerate(cols)])
-        table = prepare_dimension(table, broadcast=sizes[group] <= MAX_BROADCAST_ROWS)
+    tables = {group: lookups.where(F.col("grp") == group).select(
+        "idx", *[F.col(f"v{i}").alias(c) for i, c in enumerate(cols)]) for group, cols in DRAW_GROUPS.items()}
+    for (group, cols), small in zip(DRAW_GROUPS.items(), broadcast_decisions(*(
+            table.select(F.to_json(F.struct("*")).alias("row")) for table in tables.values()))):
+        table = prepare_dimension(tables[group], broadcast=small)
         left = out.withColumn("_pick", F.pmod(draw(key, group), F.lit(sizes[group]))).alias("o")
         joined = left.join(table.alias("t"), F.col("o._pick") == F.col("t.idx"), "left")
         out = joined.select(*[F.col(f"o.{c}") for c in out.columns],

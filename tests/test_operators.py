@@ -152,8 +152,10 @@ def test_measure_rows_in_one_job(spark):
     a = spark.createDataFrame([(1,), (2,)], "x int")
     b = spark.createDataFrame([], "y string")
     c = spark.createDataFrame([("p",)] * 5, "z string")
-    assert lookups.measure_rows(a, b, c) == [2, 0, 5]
+    assert [rows for rows, _ in lookups.measure(a, b, c)] == [2, 0, 5]
     assert lookups.broadcast_decisions(a, c, max_rows=3) == [True, False]
+    wide = spark.range(20).select(F.repeat(F.lit("x"), 10_000_000).alias("text"))  # few rows, many bytes
+    assert lookups.broadcast_decisions(wide) == [False]
 
 
 def test_prefixed_names_with_dots(spark):

@@ -58,8 +58,10 @@ def test_countries_default_span(spark, base):
     imp = read_table(spark, base, "impression_lines")
     lo, hi = synthetic.arrival_span(imp)
     bounds = imp.agg(F.min("arrived_at"), F.max("arrived_at")).first()
-    assert lo <= bounds[0] < lo + dt.timedelta(seconds=15)
-    assert hi - dt.timedelta(seconds=15) <= bounds[1] < hi
+    first, last = (synthetic.epoch_micros(at) for at in bounds)
+    assert lo % 15_000_000 == 0 and lo <= first < lo + 15_000_000
+    assert hi - 15_000_000 <= last < hi
+    assert synthetic.arrival_span(imp.limit(0)) == (0, 0)
 
 
 def test_impressions_typed_by_schema(spark, base):
@@ -77,6 +79,8 @@ def test_impressions_typed_by_schema(spark, base):
     from enrichkit.plans.feed_reports import quoted_records
     pairs = {(r["OS"], r["OSVersion"]) for r in quoted_records(imp, ["OS", "OSVersion"]).collect()}
     assert {(r["OS"], r["OSVersion"]) for r in a.select("OS", "OSVersion").distinct().collect()} <= pairs
+    drawn = ["Region", "City", "Browser", "OS", "OSVersion", "Domain", "CustomTargeting"]
+    assert all(a.where(F.col(name) == name).count() == 0 for name in drawn)  # no column name as a value
     lines = synthetic.as_csv_lines(a)
     assert lines.count() == a.count()
 
