@@ -80,6 +80,16 @@ def employees_per_department(emp_lines: DataFrame, dept_lines: DataFrame) -> Dat
         F.countDistinct("emp_emp_id").alias("employees"))
 
 
+def employees_by_country_gender(emp_lines: DataFrame, dept_lines: DataFrame) -> DataFrame:
+    """Head count per employee country and gender after the strict join: rows (repeats
+    included) and distinct employee ids.  When a line leaves the gender empty, its place
+    holds the next field, which counts as no gender."""
+    rows, _ = join_employees(emp_lines, dept_lines)
+    gender = F.when(F.col("emp_emp_gender").isin("F", "M", "X"), F.col("emp_emp_gender"))
+    return rows.groupBy(F.col("emp_emp_country").alias("country"), gender.alias("gender")).agg(
+        F.count(F.lit(1)).alias("employee_rows"), F.countDistinct("emp_emp_id").alias("employees"))
+
+
 def join_employees_positional(emp_lines: DataFrame, dept_lines: DataFrame) -> DataFrame:
     """Unnamed token lists joined on employee token 3 = department token 1 (exact
     text), output as the concatenated lists.  A missing token 3 or an unmatched key

@@ -90,14 +90,13 @@ def unique_users_per_advertiser(lines: DataFrame) -> DataFrame:
         F.sum("n").cast("bigint").alias("impressions"))
 
 
-def approx_unique_users_per_advertiser(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct users per advertiser id (HyperLogLog++, relative standard
-    deviation ``rsd``) with exact line counts.  Sketches merge partially, so the hot
+def approx_unique_users_per_advertiser(lines: DataFrame) -> DataFrame:
+    """Approximate distinct users per advertiser id (HyperLogLog, about 1% relative
+    error) with exact line counts.  A sketch of few users takes a few bytes, and the hot
     advertiser costs one sketch per task."""
-    recs = _advertiser_users(lines)
     user = F.when(F.col("UserId") != "", F.col("UserId"))
-    return recs.groupBy("advertiser_id").agg(
-        F.approx_count_distinct(user, rsd).cast("double").alias("users_estimate"),
+    return _advertiser_users(lines).groupBy("advertiser_id").agg(
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(user, 14)), F.lit(0)).cast("double").alias("users_estimate"),
         F.count(F.lit(1)).alias("impressions"))
 
 

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from enrichkit.functions.text import (FIELD_RUN_PATTERN, FIELD_RUN_SPACED_PATTERN, extract_runs,
                                       join_items, words)
 from enrichkit.functions.text import split_fields as split_fields_expr
-from enrichkit.plans import (compact, country_docs, dimensions, employees, enrichment,
+from enrichkit.plans import (audience, compact, country_docs, dimensions, employees, enrichment,
                              feed_reports, ingest, synthetic, wordcount)
-from enrichkit.schemas import WIDE_IMPRESSION_FIELDS
+from enrichkit.operators.records import conform
+from enrichkit.schemas import WIDE_IMPRESSION_FIELDS, struct_from_fields
 from enrichkit.sources.documents import parse_json_lines, valid_documents
 from enrichkit.sources.landing import read_table
 from enrichkit.sources.schema_files import read_declared_fields
@@ -422,3 +423,37 @@ def generate_timeline(spark, base_dir, seed: int = 0):
     imp = _t(spark, base_dir, "impression_lines")
     start, end = synthetic.arrival_span(imp)
     return synthetic.timeline(spark, start, end, seed).select("k", "j", "ts")
+
+
+# --- audience ---------------------------------------------------------------------
+
+def advertiser_reach_by_day(spark, base_dir):
+    """Users, new users and total reach per advertiser and day."""
+    return audience.advertiser_reach_by_day(_t(spark, base_dir, "impression_lines"))
+
+
+def targeting_reach(spark, base_dir):
+    """Distinct impressions and users per targeting key and value."""
+    return audience.targeting_reach(_t(spark, base_dir, "impression_lines"))
+
+
+def user_sessions(spark, base_dir):
+    """Each user's visits, split after 30 minutes without an impression."""
+    return audience.user_sessions(_t(spark, base_dir, "impression_lines"))
+
+
+def forecast_country_hours(spark, base_dir):
+    """Predicted impressions per country and hour for the last known day and the next."""
+    return audience.forecast_country_hours(_t(spark, base_dir, "impression_lines"))
+
+
+def employees_by_country_gender(spark, base_dir):
+    """Head count per employee country and gender after the strict department join."""
+    return employees.employees_by_country_gender(_t(spark, base_dir, "employee_lines"),
+                                                 _t(spark, base_dir, "department_lines"))
+
+
+def conform_schema(spark, base_dir):
+    """Loaded advertiser rows fitted to the declared advertiser table schema."""
+    fields = read_declared_fields(_t(spark, base_dir, "schema_files"), "/advertiser.json")
+    return conform(dimensions.load_advertisers(_t(spark, base_dir, "advertiser_lines"))[0], struct_from_fields(fields))
