@@ -20,6 +20,7 @@ from enrichkit.functions.time import parse_event_time
 from enrichkit.operators.records import with_tokens
 from enrichkit.plans.enrichment import (ADVERTISER_COLUMNS, COUNTRY_COLUMNS, attach_advertiser,
                                         attach_country, dimension_broadcasts)
+from enrichkit.sinks.writers import sink_json_lines, sink_table_append
 from enrichkit.sources.schema_files import declared_struct, read_declared_fields, schema_field_rows
 from enrichkit.plans import duckdb_sql as _dsql
 
@@ -101,20 +102,13 @@ def load_compact_impressions(lines: DataFrame, schema_files: DataFrame,
 def run_load_compact_impressions(lines: DataFrame, schema_files: DataFrame, table: str,
                                  quarantine_path: str | None = None) -> DataFrame:
     """Append accepted rows to ``table`` (created with the declared schema) and
-    write the quarantine.  The parsed lines are persisted so both writes parse once."""
-    from enrichkit.sinks.writers import sink_json_lines, sink_table_append
+    write the quarantine."""
     fields = read_declared_fields(schema_files, COMPACT_SCHEMA_SUFFIX)
-    names = [f[0] for f in fields]
-    parsed = parse_compact(lines, fields).persist()
-    try:
-        sink_table_append(parsed.where(F.col("reason").isNull()).select(*names), table,
-                          declared_struct(fields))
-        if quarantine_path:
-            sink_json_lines(parsed.where(F.col("reason").isNotNull())
-                            .select("file_path", "line_no", "line", "reason"), quarantine_path)
-    finally:
-        parsed.unpersist()
-    return load_compact_impressions(lines, schema_files, fields)[0]
+    good, bad = load_compact_impressions(lines, schema_files, fields)
+    sink_table_append(good, table, declared_struct(fields))
+    if quarantine_path:
+        sink_json_lines(bad, quarantine_path)
+    return good
 
 
 def compact_reject_summary(lines: DataFrame, schema_files: DataFrame) -> DataFrame:
@@ -138,7 +132,6 @@ def enrich_compact_impressions(lines: DataFrame, schema_files: DataFrame, countr
     joined = attach_advertiser(joined, advertiser_lines, key="_adv_key", broadcast=advertiser_bc)
     out = joined.select(*names, *COUNTRY_COLUMNS, *ADVERTISER_COLUMNS)
     if table:
-        from enrichkit.sinks.writers import sink_table_append
         sink_table_append(out, table)
     return out
 

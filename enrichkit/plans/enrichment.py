@@ -18,8 +18,11 @@ much smaller aggregate, which gives the same counts as joining every row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from enrichkit.functions.text import csv_fields, split_fields
 from enrichkit.functions.time import parse_event_time
@@ -27,6 +30,7 @@ from enrichkit.operators.lookups import broadcast_decisions, latest_per_key, loo
 from enrichkit.operators.records import named_fields, token_count_reason, with_tokens
 from enrichkit.schemas import (ADVERTISER_FIELDS, COUNTRY_FIELDS, WIDE_IMPRESSION_FIELDS,
                                prefixed)
+from enrichkit.sinks.writers import sink_route, sink_stage_tap
 from enrichkit.plans import duckdb_sql as _dsql
 
 IMPRESSION_COLUMNS = prefixed(WIDE_IMPRESSION_FIELDS, "impression")
@@ -37,6 +41,9 @@ ADVERTISER_COLUMNS = prefixed(ADVERTISER_FIELDS, "advertiser")
 MIN_IMPRESSION_FIELDS = WIDE_IMPRESSION_FIELDS.index("CountryId") + 1
 ORDER = ["arrived_at", "file_path", "line_no"]
 
+# What the enrichment job writes beside its result when asked for its stages.
+STAGES = ["impressions", "with_country", "enriched", "countries", "advertisers", "rejects"]
+
 
 def split_impressions(lines: DataFrame, parser: str = "split") -> DataFrame:
     """Impression lines with their tokens and a reject reason.
@@ -122,38 +129,49 @@ def attach_advertiser(facts: DataFrame, advertiser_lines: DataFrame,
 
 def enrich_impressions(impression_lines: DataFrame, country_lines: DataFrame,
                        advertiser_lines: DataFrame, broadcast: str | bool = "auto",
-                       parser: str = "split") -> DataFrame:
-    """The 62-column enriched impression rows (see the module docstring)."""
-    facts = named_impressions(impression_lines, parser)
+                       parser: str = "split", taps_path: str | None = None) -> DataFrame:
+    """The 62-column enriched impression rows (see the module docstring).
+
+    With ``taps_path``, the parsed impressions, the rows with their country and the
+    enriched rows are each written there as JSON lines, and each builds on the one before."""
+    def stage(name: str, rows: DataFrame) -> DataFrame:
+        return sink_stage_tap(rows, taps_path, name) if taps_path else rows
+
+    facts = stage("impressions", named_impressions(impression_lines, parser))
     country_bc, advertiser_bc = dimension_broadcasts(country_lines, advertiser_lines, broadcast)
-    enriched = attach_advertiser(attach_country(facts, country_lines, broadcast=country_bc),
-                                 advertiser_lines, broadcast=advertiser_bc)
-    return enriched.select(*IMPRESSION_COLUMNS, *COUNTRY_COLUMNS, *ADVERTISER_COLUMNS)
+    with_country = stage("with_country", attach_country(facts, country_lines, broadcast=country_bc))
+    enriched = attach_advertiser(with_country, advertiser_lines, broadcast=advertiser_bc)
+    return stage("enriched", enriched.select(*IMPRESSION_COLUMNS, *COUNTRY_COLUMNS, *ADVERTISER_COLUMNS))
 
 
 def run_enrich_impressions(impression_lines: DataFrame, country_lines: DataFrame,
                            advertiser_lines: DataFrame, output_dest: str | None = None,
                            path: str | None = None, table: str | None = None,
                            taps_path: str | None = None) -> DataFrame:
-    """The enrichment job with its sinks: optional JSON-lines taps of each stage,
-    then the enriched rows to files or an appended all-string table."""
-    from enrichkit.sinks.writers import sink_route, sink_stage_taps
-    from pyspark.sql import types as T
-    enriched = enrich_impressions(impression_lines, country_lines, advertiser_lines)
+    """The enrichment job with its sinks: optional JSON-lines taps of each stage, of both
+    dimensions and of the rejected lines, then the enriched rows to files or an appended
+    all-string table."""
+    enriched = enrich_impressions(impression_lines, country_lines, advertiser_lines, taps_path=taps_path)
     if taps_path:
-        sink_stage_taps({
-            "impressions": named_impressions(impression_lines),
-            "countries": country_dimension(country_lines),
-            "advertisers": advertiser_dimension(advertiser_lines),
-            "rejects": impression_rejects(impression_lines),
-            "enriched": enriched,
-        }, taps_path)
+        sink_stage_tap(country_dimension(country_lines), taps_path, "countries")
+        sink_stage_tap(advertiser_dimension(advertiser_lines), taps_path, "advertisers")
+        sink_stage_tap(impression_rejects(impression_lines), taps_path, "rejects")
     if output_dest:
         schema = T.StructType([T.StructField(c, T.StringType()) for c in enriched.columns])
         sink_route(enriched, output_dest, path=path, table=table, schema=schema)
     return enriched
 
 
+def stage_row_counts(spark: SparkSession, taps_path: str) -> DataFrame:
+    """(stage, rows) of every tap that the enrichment job wrote below ``taps_path``.
+
+    Kept impressions, rows with their country and enriched rows must be equally many:
+    a lookup neither drops nor repeats a row."""
+    counts = [spark.read.text(f"{taps_path.rstrip('/')}/{stage}").agg(F.count(F.lit(1)).alias("rows"))
+              .select(F.lit(stage).alias("stage"), "rows") for stage in STAGES]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def _kept_keys(impression_lines: DataFrame, keys: dict[str, int], extra=None) -> DataFrame:
     """Only the fields a report needs from kept impression lines (no 53-column row)."""
     parsed = split_impressions(impression_lines).where(F.col("reason").isNull())

@@ -2,12 +2,14 @@
 
 Each function takes a session and the folder holding the Parquet line tables
 (``impression_lines.parquet``, ``country_lines.parquet``, ...) and returns the
-job's result as a DataFrame, without writing anything.  The jobs with sinks live in
-``enrichkit.plans`` (``run_*`` functions) and ``enrichkit.streaming``.
+job's result as a DataFrame.  Jobs that write to given places are in
+``enrichkit.loads`` and ``enrichkit.streaming``.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from enrichkit.plans import (audience, compact, country_docs, dimensions, employ
                              feed_reports, ingest, synthetic, wordcount)
 from enrichkit.operators.records import conform
 from enrichkit.schemas import WIDE_IMPRESSION_FIELDS, struct_from_fields
+from enrichkit.session import checkpoint_dir
 from enrichkit.sources.documents import parse_json_lines, valid_documents
 from enrichkit.sources.landing import read_table
 from enrichkit.sources.schema_files import read_declared_fields
@@ -44,6 +47,14 @@ def enrich_impressions_quoted(spark, base_dir):
                                          _t(spark, base_dir, "advertiser_lines"), parser="csv")
 
 
+def enrich_impressions_taps(spark, base_dir):
+    """Rows at each stage of the enrichment, counted in the JSON lines it writes of them."""
+    path = f"{checkpoint_dir(spark)}/enrichment-{uuid.uuid4().hex}"
+    enrichment.run_enrich_impressions(_t(spark, base_dir, "impression_lines"), _t(spark, base_dir, "country_lines"),
+                                      _t(spark, base_dir, "advertiser_lines"), taps_path=path)
+    return enrichment.stage_row_counts(spark, path)
+
+
 def impression_rejects(spark, base_dir):
     """Impression lines the plain split cannot name (over 53 or under 12 fields), with the reason."""
     return enrichment.impression_rejects(_t(spark, base_dir, "impression_lines"))

@@ -1,6 +1,7 @@
 """Writers.  Each takes a DataFrame and a destination and performs one action.
 
-Text outputs are unordered, sharded files.  Tables are appended to and created on
+Text outputs are unordered, sharded files in a new folder: a folder that exists is an
+error, so no run deletes what another one wrote.  Tables are appended to and created on
 first use; a rerun appends again, as a warehouse load does.
 """
 
@@ -12,27 +13,27 @@ from pyspark.sql import functions as F
 from enrichkit.operators.records import conform
 
 
-def sink_text(df: DataFrame, path: str, column: str | None = None, mode: str = "overwrite") -> None:
+def sink_text(df: DataFrame, path: str, column: str | None = None) -> None:
     """Write one string column as text lines."""
     col = column or df.columns[0]
-    df.select(F.col(col).cast("string").alias("value")).write.mode(mode).text(path)
+    df.select(F.col(col).cast("string").alias("value")).write.text(path)
 
 
-def sink_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def sink_json_lines(df: DataFrame, path: str) -> None:
     """One UTF-8 JSON object per line.  NULL fields are omitted, '' is kept."""
-    df.write.mode(mode).option("ignoreNullFields", "true").json(path)
+    df.write.option("ignoreNullFields", "true").json(path)
 
 
-def sink_records(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def sink_records(df: DataFrame, path: str) -> None:
     """Dump any rows (keyed rows, arrays, structs) one JSON document per line."""
-    df.select(F.to_json(F.struct(*df.columns)).alias("value")).write.mode(mode).text(path)
+    df.select(F.to_json(F.struct(*df.columns)).alias("value")).write.text(path)
 
 
-def sink_csv(df: DataFrame, path: str, header: bool = False, mode: str = "overwrite") -> None:
+def sink_csv(df: DataFrame, path: str, header: bool = False) -> None:
     """Standard CSV: values holding commas or quotes are quoted, quotes doubled,
     empty strings written empty, no whitespace trimmed, timestamps as
     yyyy-MM-ddTHH:mm:ss.ffffff in UTC."""
-    (df.write.mode(mode)
+    (df.write
      .option("header", str(header).lower())
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
      .option("quote", '"').option("escape", '"')
@@ -70,16 +71,11 @@ def sink_route(df: DataFrame, dest: str, path: str | None = None, table: str | N
         raise ValueError(f"unknown destination {dest!r}; use 'file' or 'table'")
 
 
-def sink_stage_taps(stages: dict[str, DataFrame], base_path: str) -> None:
-    """Write several intermediate stages beside each other as JSON lines.
+def sink_stage_tap(stage: DataFrame, base_path: str, name: str) -> DataFrame:
+    """Write a stage as JSON lines below ``base_path`` and return it as read back.
 
-    Each stage is persisted while written so a stage feeding a later one is not
-    recomputed, then released."""
-    for name, stage in stages.items():
-        stage.persist()
-    try:
-        for name, stage in stages.items():
-            sink_records(stage, f"{base_path.rstrip('/')}/{name}")
-    finally:
-        for stage in stages.values():
-            stage.unpersist()
+    Later stages build on the written rows, so no stage is computed twice and what
+    they use is what the tap shows."""
+    path = f"{base_path.rstrip('/')}/{name}"
+    sink_json_lines(stage, path)
+    return stage.sparkSession.read.schema(stage.schema).json(path)

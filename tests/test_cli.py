@@ -26,3 +26,17 @@ def test_list_names_every_job():
 def test_missing_output_is_an_error():
     out = run("word_count_table", "/nowhere")
     assert out.returncode != 0 and "--out" in out.stderr
+
+
+def test_rejected_lines_need_a_load():
+    out = run("top_words", "/nowhere", "--out", "/nowhere/out", "--quarantine", "/nowhere/bad")
+    assert out.returncode != 0 and "load_countries" in out.stderr
+    out = run("load_countries", "/nowhere", "--out", "/nowhere/out", "--taps", "/nowhere/taps")
+    assert out.returncode != 0 and "taps" in out.stderr
+
+
+def test_load_writes_rows_and_rejected_lines(data_root, scratch_dir):
+    out = run("load_countries", f"{data_root}/sf0.001", "--master", "local[2]",
+              "--out", f"{scratch_dir}/rows", "--quarantine", f"{scratch_dir}/bad")
+    assert out.returncode == 0, out.stderr
+    assert os.path.exists(f"{scratch_dir}/rows/_SUCCESS") and os.path.exists(f"{scratch_dir}/bad/_SUCCESS")

@@ -12,6 +12,8 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import spark_rows
+from enrichkit import loads
 from enrichkit.plans import compact, country_docs, dimensions, employees, enrichment, ingest, wordcount
 from enrichkit.sinks import writers
 from enrichkit.sources.landing import read_table
@@ -111,13 +113,37 @@ def test_windowed_ingest_sinks(spark, small, scratch_dir):
 
 def test_enrichment_taps_and_table(spark, small, scratch_dir):
     imp, ctry, adv = (read_table(spark, small, t) for t in ("impression_lines", "country_lines", "advertiser_lines"))
-    table = _table("enriched")
-    out = enrichment.run_enrich_impressions(imp, ctry, adv, output_dest="table", table=table,
-                                            taps_path=f"{scratch_dir}/taps")
-    assert spark.table(table).count() == out.count()
-    assert len(spark.table(table).columns) == 62
-    for stage in ("impressions", "countries", "advertisers", "rejects", "enriched"):
-        assert os.path.isdir(f"{scratch_dir}/taps/{stage}")
+    table, taps = _table("enriched"), f"{scratch_dir}/taps"
+    enrichment.run_enrich_impressions(imp, ctry, adv, output_dest="table", table=table, taps_path=taps)
+    enriched = enrichment.enrich_impressions(imp, ctry, adv)
+    assert spark_rows(spark.table(table)) == spark_rows(enriched)
+    with_country = enrichment.attach_country(enrichment.named_impressions(imp), ctry)
+    stages = {"impressions": enrichment.named_impressions(imp), "with_country": with_country, "enriched": enriched,
+              "countries": enrichment.country_dimension(ctry), "advertisers": enrichment.advertiser_dimension(adv),
+              "rejects": enrichment.impression_rejects(imp)}
+    for name, rows in stages.items():
+        written = spark.read.schema(rows.schema).json(f"{taps}/{name}")
+        assert spark_rows(written) == spark_rows(rows), name
+    counts = dict(map(tuple, enrichment.stage_row_counts(spark, taps).collect()))
+    assert counts == {name: rows.count() for name, rows in stages.items()}
+
+
+def test_outputs_are_never_overwritten(spark, scratch_dir):
+    df = spark.createDataFrame([("a", 1)], "x string, y int")
+    for sink in (writers.sink_text, writers.sink_json_lines, writers.sink_records, writers.sink_csv):
+        path = f"{scratch_dir}/{sink.__name__}"
+        sink(df, path)
+        with pytest.raises(Exception, match="(?i)already exists"):
+            sink(df, path)
+        assert spark.read.text(path).count() == 1
+
+
+def test_loads_from_a_folder(spark, small, scratch_dir):
+    loads.load_countries(spark, small, path=f"{scratch_dir}/c", quarantine=f"{scratch_dir}/bad")
+    lines = spark.read.json(f"{scratch_dir}/c").count() + spark.read.json(f"{scratch_dir}/bad").count()
+    assert lines == read_table(spark, small, "country_lines").count()
+    with pytest.raises(ValueError):
+        loads.load_countries(spark, small, path=f"{scratch_dir}/d", table="countries")
 
 
 def test_enrichment_keeps_every_kept_line(spark, small):
