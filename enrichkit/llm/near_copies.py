@@ -10,6 +10,10 @@ so they are not paired with each other: each is compared with the group's most
 connected text, which for edited copies is their original, and with the head of a small
 random part of the group.  An alignment of the two shingle sequences inside a band then
 gives their similarity, and linked texts form a class.
+
+Most groups are then one class.  In the others, each text outside the group's main class
+is compared with the texts of the other classes: with all of them where few texts are
+outside, with those of a random part where many are.
 """
 
 from __future__ import annotations
@@ -31,7 +35,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 16
 SKETCH_SHINGLES = 3
-PART_TEXTS = 8  # texts in a random part of a sketch's group, on average
+PART_TEXTS = 8  # texts (then: texts outside the main class) in a random part of a group, on average
 BAND = 0.25  # how far apart two places may lie, as a share of the longer text
 
 
@@ -122,8 +126,12 @@ def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                            {"text_id": pa.binary(), "words": pa.binary(), "sketches": pa.list_(pa.int64())},
                            keep=["doc_id", "text_hash"]), "texts")
     # Copies fall away here: a hot text is one row per task before the shuffle.
-    links = verified(candidates(rows.select("text_id", "sketches").dropDuplicates(["text_id"])),
-                     rows.select("text_id", "words").dropDuplicates(["text_id"]))
+    words = rows.select("text_id", "words").dropDuplicates(["text_id"])
+    members = sketch_groups(rows.select("text_id", "sketches", (F.length("words") / 2).cast("int").alias("n_words"))
+                            .dropDuplicates(["text_id"]))
+    links = saved(verified(candidates(members), words), "links")
+    more = saved(verified(separate_candidates(members, connected_classes(links)), words), "more-links")
+    links = links.union(more)
     firsts = rows.groupBy("text_id").agg(F.min("doc_id").alias("first_id"))
     firsts = firsts.join(connected_classes(links), "text_id", "left").withColumn(
         "class", F.coalesce("class", "text_id"))
@@ -145,15 +153,20 @@ def keep_one_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     return found.dropDuplicates(["doc_id", "text_hash"]).select("row.*")
 
 
-def candidates(texts: DataFrame) -> DataFrame:
+def sketch_groups(texts: DataFrame) -> DataFrame:
+    """One row per text and sketch that other texts have too, with the ``size`` of that group."""
+    keyed = texts.select("text_id", "n_words", F.posexplode("sketches").alias("n", "sketch"))
+    groups = keyed.groupBy("n", "sketch").agg(F.count("*").alias("size")).where("size > 1")
+    return saved(keyed.join(groups, ["n", "sketch"]), "sketch-groups")
+
+
+def candidates(members: DataFrame) -> DataFrame:
     """Distinct (text_id, head): two texts that may be near-copies.
 
     At most two heads per text and sketch, however large the groups are.
     """
-    keyed = texts.select("text_id", F.posexplode("sketches").alias("n", "sketch"))
-    groups = keyed.groupBy("n", "sketch").agg(F.count("*").alias("size")).where("size > 1")
-    members = saved(keyed.join(groups, ["n", "sketch"]).withColumn(
-        "part", F.pmod(F.xxhash64("text_id", "n"), F.ceil(F.col("size") / PART_TEXTS))), "sketch-groups")
+    members = members.drop("n_words").withColumn(
+        "part", F.pmod(F.xxhash64("text_id", "n"), F.ceil(F.col("size") / PART_TEXTS)))
     # An original shares its sketches with most of its edited copies.
     central = members.groupBy("text_id").agg(F.sum(F.log2("size")).alias("links"))
     parts = members.join(central, "text_id").groupBy("n", "sketch", "part").agg(
@@ -162,8 +175,33 @@ def candidates(texts: DataFrame) -> DataFrame:
     heads = parts.groupBy("n", "sketch").agg(F.max("group_head")["text_id"].alias("head"))
     pairs = (members.join(parts.drop("group_head"), ["n", "sketch", "part"]).join(heads, ["n", "sketch"])
              .select("text_id", F.explode(F.array("head", "part_head")).alias("head")))
-    return pairs.where("text_id != head").select(
-        F.least("text_id", "head").alias("text_id"), F.greatest("text_id", "head").alias("head")).distinct()
+    return distinct_pairs(pairs.where("text_id != head"))
+
+
+def distinct_pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("text_id", "head").alias("text_id"), F.greatest("text_id", "head").alias("head")).distinct()
+
+
+def separate_candidates(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Distinct (text_id, head) that share a sketch but no class yet.
+
+    One of the two is outside the main class of their group.  A text meets PART_TEXTS such
+    texts per sketch on average at most; a group with no more of them has all its pairs.
+    """
+    placed = members.join(classes, "text_id", "left").withColumn("class", F.coalesce("class", "text_id"))
+    held = placed.groupBy("n", "sketch", "class").agg(F.count("*").alias("held"))
+    mixed = held.groupBy("n", "sketch").agg(
+        F.max(F.struct("held", "class"))["class"].alias("main"),
+        (F.sum("held") - F.max("held")).alias("outside")).where("outside > 0")
+    placed = saved(placed.join(mixed, ["n", "sketch"]).select(
+        "n", "sketch", "text_id", "class", "main", F.greatest(F.col("n_words") - SHINGLE_WORDS + 1, F.lit(1)).alias("length"),
+        F.pmod(F.xxhash64("text_id", "n"), F.ceil(F.col("outside") / PART_TEXTS)).alias("part")), "mixed-groups")
+    outside = placed.where("class != main").select(
+        "n", "sketch", "part", F.col("text_id").alias("head"), F.col("class").alias("head_class"),
+        F.col("length").alias("head_length"))
+    pairs = placed.join(outside, ["n", "sketch", "part"]).where("class != head_class")
+    # Texts of too different lengths cannot be similar enough.
+    return distinct_pairs(pairs.where(F.least("length", "head_length") >= SIMILARITY * F.greatest("length", "head_length")))
 
 
 def verified(pairs: DataFrame, words: DataFrame) -> DataFrame:
@@ -189,7 +227,6 @@ def connected_classes(links: DataFrame) -> DataFrame:
     In each round a text takes the least text that a neighbour has, and then what that
     one has, so the distance covered doubles.
     """
-    links = saved(links, "links")
     edges = links.select("text_id", "head").union(links.select("head", "text_id"))
     labels = edges.groupBy("text_id").agg(F.least(F.min("head"), "text_id").alias("class"))
     while True:
