@@ -11,9 +11,10 @@ connected text, which for edited copies is their original, and with the head of
 random part of the group.  An alignment of the two shingle sequences inside a band then
 gives their similarity, and linked texts form a class.
 
-Most groups are then one class.  In the others, each text outside the group's main class
-is compared with the texts of the other classes: with all of them where few texts are
-outside, with those of a random part where many are.
+Texts are then grouped again by two sketches at a time, which texts that only share a
+passage rarely have in common.  Most of these groups are one class.  In the others, each
+text outside the group's main class is compared with the texts of the other classes: with
+all of them where few texts are outside, with those of a random part where many are.
 """
 
 from __future__ import annotations
@@ -127,10 +128,11 @@ def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                            keep=["doc_id", "text_hash"]), "texts")
     # Copies fall away here: a hot text is one row per task before the shuffle.
     words = rows.select("text_id", "words").dropDuplicates(["text_id"])
-    members = sketch_groups(rows.select("text_id", "sketches", (F.length("words") / 2).cast("int").alias("n_words"))
-                            .dropDuplicates(["text_id"]))
-    links = saved(verified(candidates(members), words), "links")
-    more = saved(verified(separate_candidates(members, connected_classes(links)), words), "more-links")
+    texts = rows.select("text_id", "sketches", (F.length("words") / 2).cast("int").alias("n_words")).dropDuplicates(["text_id"])
+    links = saved(verified(candidates(sketch_groups(texts)), words), "links")
+    in_twos = F.transform("sketches", lambda sketch, n: F.xxhash64(sketch, F.get("sketches", (n + 1) % SKETCHES)))
+    groups = sketch_groups(texts.withColumn("sketches", in_twos))
+    more = saved(verified(separate_candidates(groups, connected_classes(links)), words), "more-links")
     links = links.union(more)
     firsts = rows.groupBy("text_id").agg(F.min("doc_id").alias("first_id"))
     firsts = firsts.join(connected_classes(links), "text_id", "left").withColumn(
