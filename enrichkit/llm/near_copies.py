@@ -132,11 +132,13 @@ def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     links = saved(verified(candidates(sketch_groups(texts)), words), "links")
     in_twos = F.transform("sketches", lambda sketch, n: F.xxhash64(sketch, F.get("sketches", (n + 1) % SKETCHES)))
     groups = sketch_groups(texts.withColumn("sketches", in_twos))
-    more = saved(verified(separate_candidates(groups, connected_classes(links)), words), "more-links")
-    links = links.union(more)
+    linked = connected_classes(links)
+    more = saved(verified(separate_candidates(groups, linked), words), "more-links")
+    merged = connected_classes(between_classes(more, linked)).select(
+        F.col("text_id").alias("class"), F.col("class").alias("merged"))
     firsts = rows.groupBy("text_id").agg(F.min("doc_id").alias("first_id"))
-    firsts = firsts.join(connected_classes(links), "text_id", "left").withColumn(
-        "class", F.coalesce("class", "text_id"))
+    firsts = (firsts.join(linked, "text_id", "left").withColumn("class", F.coalesce("class", "text_id"))
+              .join(merged, "class", "left").withColumn("class", F.coalesce("merged", "class")))
     classes = firsts.join(firsts.groupBy("class").agg(F.min("first_id").alias("class_id")), "class")
     return (rows.select("doc_id", "text_hash", "text_id")
             .join(classes.select("text_id", "class", "class_id"), "text_id").drop("text_id"))
@@ -223,6 +225,14 @@ def verified(pairs: DataFrame, words: DataFrame) -> DataFrame:
     return both.select("text_id", "head", "words", "head_words").mapInPandas(similar, "text_id binary, head binary")
 
 
+def between_classes(links: DataFrame, classes: DataFrame) -> DataFrame:
+    """The links with each text replaced by its class; a text without one stands for itself."""
+    for end in ("text_id", "head"):
+        named = classes.select(F.col("text_id").alias(end), "class")
+        links = links.join(named, end, "left").withColumn(end, F.coalesce("class", end)).drop("class")
+    return links.select("text_id", "head")
+
+
 def connected_classes(links: DataFrame) -> DataFrame:
     """(text_id, class) for every linked text: the least text it is connected with.
 
@@ -230,14 +240,13 @@ def connected_classes(links: DataFrame) -> DataFrame:
     one has, so the distance covered doubles.
     """
     edges = links.select("text_id", "head").union(links.select("head", "text_id"))
-    labels = edges.groupBy("text_id").agg(F.least(F.min("head"), "text_id").alias("class"))
+    labels = saved(edges.groupBy("text_id").agg(F.least(F.min("head"), "text_id").alias("class")), "classes")
     while True:
-        labels = saved(labels, "classes")
         near = (edges.join(labels.select(F.col("text_id").alias("head"), "class"), "head")
                 .groupBy("text_id").agg(F.min("class").alias("near")))
         nearer = labels.join(near, "text_id").select("text_id", "class", F.least("class", "near").alias("next"))
         moved = nearer.join(labels.select(F.col("text_id").alias("next"), F.col("class").alias("jump")), "next")
-        moved = moved.select("text_id", F.least("next", "jump").alias("class"), F.col("class").alias("old"))
+        moved = saved(moved.select("text_id", F.least("next", "jump").alias("class"), F.col("class").alias("old")), "classes")
+        labels = moved.drop("old")
         if moved.where("class != old").isEmpty():
             return labels
-        labels = moved.drop("old")
