@@ -15,6 +15,8 @@ Texts are then grouped again by two sketches at a time, which texts that only sh
 passage rarely have in common.  Most of these groups are one class.  In the others, each
 text outside the group's main class is compared with the texts of the other classes: with
 all of them where few texts are outside, with those of a random part where many are.
+Shingles counted in a few buckets bound how many two texts can have in common, which
+rules out most pairs that only share a passage before their words are read.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from enrichkit.llm.texts import column, map_texts, words_of
@@ -37,6 +39,7 @@ SIMILARITY = 0.8
 SKETCHES = 16
 SKETCH_SHINGLES = 3
 PART_TEXTS = 8  # texts (then: texts outside the main class) in a random part of a group, on average
+BUCKETS = 64  # shingles are counted in so many buckets to bound what two texts have in common
 BAND = 0.25  # how far apart two places may lie, as a share of the longer text
 
 
@@ -112,28 +115,32 @@ def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     classed with equal texts only, and null counts as the empty text.
     """
     def compute(texts: list) -> tuple[list, list, list]:
-        ids, words, keys = [], [], []
+        ids, words, keys, counts = [], [], [], []
         for content in texts:
             found = word_hashes(content)
             data = found.tobytes() if len(found) else (content or "").encode()
             ids.append(xxhash.xxh3_128_digest(data, seed=int(len(found) > 0)))
             words.append(found.astype(np.uint16).tobytes())
-            keys.append(sketches(shingles(found)).view(np.int64) if len(found) else [])
-        return ids, words, keys
+            runs = shingles(found)
+            keys.append(sketches(runs).view(np.int64) if len(found) else [])
+            counts.append(np.bincount((runs % BUCKETS).astype(np.int64), minlength=BUCKETS))
+        return ids, words, keys, counts
 
     source = docs.select(column(doc_id).alias("doc_id"), F.xxhash64(column(text)).alias("text_hash"),
                          column(text).alias("text"))
     rows = saved(map_texts(source, "text", compute,
-                           {"text_id": pa.binary(), "words": pa.binary(), "sketches": pa.list_(pa.int64())},
+                           {"text_id": pa.binary(), "words": pa.binary(), "sketches": pa.list_(pa.int64()),
+                            "counts": pa.list_(pa.int32())},
                            keep=["doc_id", "text_hash"]), "texts")
     # Copies fall away here: a hot text is one row per task before the shuffle.
     words = rows.select("text_id", "words").dropDuplicates(["text_id"])
-    texts = rows.select("text_id", "sketches", (F.length("words") / 2).cast("int").alias("n_words")).dropDuplicates(["text_id"])
+    texts = rows.select("text_id", "sketches").dropDuplicates(["text_id"])
+    counts = rows.select("text_id", "counts").dropDuplicates(["text_id"])
     links = saved(verified(candidates(sketch_groups(texts)), words), "links")
     in_twos = F.transform("sketches", lambda sketch, n: F.xxhash64(sketch, F.get("sketches", (n + 1) % SKETCHES)))
     groups = sketch_groups(texts.withColumn("sketches", in_twos))
     linked = connected_classes(links)
-    more = saved(verified(separate_candidates(groups, linked), words), "more-links")
+    more = saved(verified(separate_candidates(groups, linked, counts), words), "more-links")
     merged = connected_classes(between_classes(more, linked)).select(
         F.col("text_id").alias("class"), F.col("class").alias("merged"))
     firsts = rows.groupBy("text_id").agg(F.min("doc_id").alias("first_id"))
@@ -159,7 +166,7 @@ def keep_one_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
 
 def sketch_groups(texts: DataFrame) -> DataFrame:
     """One row per text and sketch that other texts have too, with the ``size`` of that group."""
-    keyed = texts.select("text_id", "n_words", F.posexplode("sketches").alias("n", "sketch"))
+    keyed = texts.select("text_id", F.posexplode("sketches").alias("n", "sketch"))
     groups = keyed.groupBy("n", "sketch").agg(F.count("*").alias("size")).where("size > 1")
     return saved(keyed.join(groups, ["n", "sketch"]), "sketch-groups")
 
@@ -169,7 +176,7 @@ def candidates(members: DataFrame) -> DataFrame:
 
     At most two heads per text and sketch, however large the groups are.
     """
-    members = members.drop("n_words").withColumn(
+    members = members.withColumn(
         "part", F.pmod(F.xxhash64("text_id", "n"), F.ceil(F.col("size") / PART_TEXTS)))
     # An original shares its sketches with most of its edited copies.
     central = members.groupBy("text_id").agg(F.sum(F.log2("size")).alias("links"))
@@ -186,8 +193,8 @@ def distinct_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("text_id", "head").alias("text_id"), F.greatest("text_id", "head").alias("head")).distinct()
 
 
-def separate_candidates(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """Distinct (text_id, head) that share a sketch but no class yet.
+def separate_candidates(members: DataFrame, classes: DataFrame, counts: DataFrame) -> DataFrame:
+    """Distinct (text_id, head) that share a sketch but no class yet, and may be similar enough.
 
     One of the two is outside the main class of their group.  A text meets PART_TEXTS such
     texts per sketch on average at most; a group with no more of them has all its pairs.
@@ -197,15 +204,20 @@ def separate_candidates(members: DataFrame, classes: DataFrame) -> DataFrame:
     mixed = held.groupBy("n", "sketch").agg(
         F.max(F.struct("held", "class"))["class"].alias("main"),
         (F.sum("held") - F.max("held")).alias("outside")).where("outside > 0")
-    placed = saved(placed.join(mixed, ["n", "sketch"]).select(
-        "n", "sketch", "text_id", "class", "main", F.greatest(F.col("n_words") - SHINGLE_WORDS + 1, F.lit(1)).alias("length"),
+    placed = placed.join(mixed, ["n", "sketch"]).join(counts, "text_id")
+    placed = saved(placed.select(
+        "n", "sketch", "text_id", "class", "main", "counts", total("counts").alias("length"),
         F.pmod(F.xxhash64("text_id", "n"), F.ceil(F.col("outside") / PART_TEXTS)).alias("part")), "mixed-groups")
     outside = placed.where("class != main").select(
         "n", "sketch", "part", F.col("text_id").alias("head"), F.col("class").alias("head_class"),
-        F.col("length").alias("head_length"))
+        F.col("counts").alias("head_counts"), F.col("length").alias("head_length"))
+    common = total(F.zip_with("counts", "head_counts", lambda a, b: F.least(a, b)))  # at most
     pairs = placed.join(outside, ["n", "sketch", "part"]).where("class != head_class")
-    # Texts of too different lengths cannot be similar enough.
-    return distinct_pairs(pairs.where(F.least("length", "head_length") >= SIMILARITY * F.greatest("length", "head_length")))
+    return distinct_pairs(pairs.where(common >= SIMILARITY * (F.col("length") + F.col("head_length") - common)))
+
+
+def total(counts: Column | str) -> Column:
+    return F.aggregate(counts, F.lit(0), lambda so_far, count: so_far + count)
 
 
 def verified(pairs: DataFrame, words: DataFrame) -> DataFrame:
