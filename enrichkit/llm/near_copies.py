@@ -11,12 +11,14 @@ connected text, which for edited copies is their original, and with the head of
 random part of the group.  An alignment of the two shingle sequences inside a band then
 gives their similarity, and linked texts form a class.
 
-Texts are then grouped again by two sketches at a time, which texts that only share a
-passage rarely have in common.  Most of these groups are one class.  In the others, each
-text outside the group's main class is compared with the texts of the other classes: with
-all of them where few texts are outside, with those of a random part where many are.
-Shingles counted in a few buckets bound how many two texts can have in common, which
-rules out most pairs that only share a passage before their words are read.
+Texts that share a sketch with texts of other classes are then looked at again, without
+any limit to the partners of a text.  All their shingles are put in one order, rare ones
+first.  Two texts that are similar enough share one of their first shingles in this
+order, and a passage that thousands of texts hold comes last, so it brings no texts
+together unless it makes up nearly all of them.  (Xiao et al., "Efficient similarity
+joins for near duplicate detection", 2008.)  Shingles counted in a few buckets bound how
+many two texts can have in common, which rules out most other pairs before their words
+are read.
 """
 
 from __future__ import annotations
@@ -38,7 +40,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 16
 SKETCH_SHINGLES = 3
-PART_TEXTS = 8  # texts (then: texts outside the main class) in a random part of a group, on average
+PART_TEXTS = 8  # texts in a random part of a group, on average
+RARITY_BINS = 1 << 20  # shingles are counted in so many bins to put rare ones first
 BUCKETS = 64  # shingles are counted in so many buckets to bound what two texts have in common
 BAND = 0.25  # how far apart two places may lie, as a share of the longer text
 
@@ -136,11 +139,10 @@ def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     words = rows.select("text_id", "words").dropDuplicates(["text_id"])
     texts = rows.select("text_id", "sketches").dropDuplicates(["text_id"])
     counts = rows.select("text_id", "counts").dropDuplicates(["text_id"])
-    links = saved(verified(candidates(sketch_groups(texts)), words), "links")
-    in_twos = F.transform("sketches", lambda sketch, n: F.xxhash64(sketch, F.get("sketches", (n + 1) % SKETCHES)))
-    groups = sketch_groups(texts.withColumn("sketches", in_twos))
+    groups = sketch_groups(texts)
+    links = saved(verified(candidates(groups), words), "links")
     linked = connected_classes(links)
-    more = saved(verified(separate_candidates(groups, linked, counts), words), "more-links")
+    more = saved(verified(separate_candidates(groups, linked, words, counts), words), "more-links")
     merged = connected_classes(between_classes(more, linked)).select(
         F.col("text_id").alias("class"), F.col("class").alias("merged"))
     firsts = rows.groupBy("text_id").agg(F.min("doc_id").alias("first_id"))
@@ -193,27 +195,76 @@ def distinct_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("text_id", "head").alias("text_id"), F.greatest("text_id", "head").alias("head")).distinct()
 
 
-def separate_candidates(members: DataFrame, classes: DataFrame, counts: DataFrame) -> DataFrame:
-    """Distinct (text_id, head) that share a sketch but no class yet, and may be similar enough.
+def separate_candidates(members: DataFrame, classes: DataFrame, words: DataFrame, counts: DataFrame) -> DataFrame:
+    """Distinct (text_id, head) that share a sketch group but no class yet, and may be similar enough.
 
-    One of the two is outside the main class of their group.  A text meets PART_TEXTS such
-    texts per sketch on average at most; a group with no more of them has all its pairs.
+    No pair of such texts that reaches SIMILARITY is left out, however large their groups are.
     """
-    placed = members.join(classes, "text_id", "left").withColumn("class", F.coalesce("class", "text_id"))
-    held = placed.groupBy("n", "sketch", "class").agg(F.count("*").alias("held"))
-    mixed = held.groupBy("n", "sketch").agg(
-        F.max(F.struct("held", "class"))["class"].alias("main"),
-        (F.sum("held") - F.max("held")).alias("outside")).where("outside > 0")
-    placed = placed.join(mixed, ["n", "sketch"]).join(counts, "text_id")
-    placed = saved(placed.select(
-        "n", "sketch", "text_id", "class", "main", "counts", total("counts").alias("length"),
-        F.pmod(F.xxhash64("text_id", "n"), F.ceil(F.col("outside") / PART_TEXTS)).alias("part")), "mixed-groups")
-    outside = placed.where("class != main").select(
-        "n", "sketch", "part", F.col("text_id").alias("head"), F.col("class").alias("head_class"),
-        F.col("counts").alias("head_counts"), F.col("length").alias("head_length"))
+    placed = members.where("size > 2").join(classes, "text_id", "left").withColumn("class", F.coalesce("class", "text_id"))
+    mixed = placed.groupBy("n", "sketch").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least != most")
+    unsettled = placed.join(mixed, ["n", "sketch"], "left_semi").select("text_id", "class").distinct()
+    unsettled = saved(unsettled.join(words, "text_id"), "unsettled")
+    keyed = saved(first_shingles(unsettled, shingle_counts(unsettled)).select(
+        "text_id", "class", "length", F.posexplode("firsts").alias("at", "shingle")), "first-shingles")
+
+    # Two texts of a shingle's main class need no comparison, and there may be thousands.
+    held = keyed.groupBy("shingle", "class").agg(F.count("*").alias("held"))
+    main = held.groupBy("shingle").agg(F.max(F.struct("held", "class"))["class"].alias("main"),
+                                       F.count("*").alias("classes")).where("classes > 1")
+    keyed = keyed.join(main, "shingle").withColumn("outside", F.col("class") != F.col("main"))
+    longer = keyed.select("shingle", "text_id", "class", "length", "at", F.explode(
+        F.when(F.col("outside"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))).alias("outside"))
+    # What follows the first common shingle has to suffice; in the shorter text that leaves fewer first ones.
+    shorter = keyed.where(F.col("length") - F.col("at") >= least_common(F.col("length"), F.col("length"))).select(
+        "shingle", "outside", F.col("text_id").alias("head"), F.col("class").alias("head_class"),
+        F.col("length").alias("head_length"), F.col("at").alias("head_at"))
+    following = F.least(F.col("length") - F.col("at"), F.col("head_length") - F.col("head_at"))
+    pairs = distinct_pairs(longer.join(shorter, ["shingle", "outside"]).where(
+        (F.col("class") != F.col("head_class")) & (F.col("head_length") <= F.col("length"))
+        & (following >= least_common(F.col("length"), F.col("head_length")))))
+
+    both = pairs.join(counts, "text_id").join(
+        counts.select(F.col("text_id").alias("head"), F.col("counts").alias("head_counts")), "head")
     common = total(F.zip_with("counts", "head_counts", lambda a, b: F.least(a, b)))  # at most
-    pairs = placed.join(outside, ["n", "sketch", "part"]).where("class != head_class")
-    return distinct_pairs(pairs.where(common >= SIMILARITY * (F.col("length") + F.col("head_length") - common)))
+    return both.where(common >= least_common(total("counts"), total("head_counts"))).select("text_id", "head")
+
+
+def least_common(length: Column, other: Column) -> Column:
+    """How many shingles two texts of these lengths have in common at SIMILARITY, rounding aside."""
+    return SIMILARITY / (1 + SIMILARITY) * (length + other) - 1e-6
+
+
+def shingle_counts(texts: DataFrame) -> np.ndarray:
+    """How many shingles of all texts fall into each bin."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(RARITY_BINS, np.int64)
+        for batch in batches:
+            for data in batch.words:
+                bins, found = np.unique(shingles(np.frombuffer(data, np.uint16)) % RARITY_BINS, return_counts=True)
+                counts[bins.astype(np.int64)] += found
+        used = np.flatnonzero(counts)
+        yield pd.DataFrame({"bin": used, "n": counts[used]})
+
+    # A few MB, whatever the number of texts.
+    found = texts.select("words").mapInPandas(count, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(RARITY_BINS, np.int64)
+    counts[found["bin"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def first_shingles(texts: DataFrame, counts: np.ndarray) -> DataFrame:
+    """Each text's ``length`` in shingles and its ``firsts``: the rarest, of which similar texts share one."""
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            lengths, firsts = [], []
+            for data in batch.words:
+                found = shingles(np.frombuffer(data, np.uint16))
+                order = np.lexsort((found, counts[(found % RARITY_BINS).astype(np.int64)]))
+                lengths.append(len(found))
+                firsts.append(found[order[:int((1 - SIMILARITY) * len(found) + 1e-6) + 1]].view(np.int64))
+            yield pd.DataFrame({"text_id": batch.text_id, "class": batch["class"], "length": lengths, "firsts": firsts})
+
+    return texts.mapInPandas(choose, "text_id binary, class binary, length int, firsts array<long>")
 
 
 def total(counts: Column | str) -> Column:

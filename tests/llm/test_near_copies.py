@@ -44,6 +44,24 @@ def test_classes_match_all_pairs(spark):
     assert {r.doc_id: r.class_id for r in nc.near_copy_classes(df).collect()} == {k: top(k) for k in range(len(texts))}
 
 
+def test_pairs_among_thousands_with_one_notice(spark):
+    # Made-up texts, nearly all of each one common notice: only their own words tell near-copies.
+    rng = random.Random(5)
+    notice = [f"n{k}" for k in range(174)]
+
+    def own(n: int) -> list[str]:
+        return [f"w{rng.randrange(10**9)}" for _ in range(n)]
+
+    texts = []
+    for _ in range(100):
+        shared = own(14)
+        texts += [" ".join(notice + shared + own(16)) for _ in range(2)]
+    texts += [" ".join(notice + own(30)) for _ in range(2800)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in nc.near_copy_classes(df).collect()}
+    assert found == {k: k - k % 2 if k < 200 else k for k in range(3000)}
+
+
 def test_alignment_is_about_order():
     a = np.arange(100, dtype=np.uint64)
     assert nc.aligned_similarity(a, a) == 1
