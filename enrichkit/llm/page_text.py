@@ -45,6 +45,8 @@ OTHER_CONTAINERS = ["nav", "footer", "header", "aside", "form", "div ad", "div a
                     "div breadcrumbs", "ul navigation", "div footer", "div header", "div promo sponsored",
                     "div popup", "div login form"]
 
+DECLARED = {name for name in MAIN_CONTAINERS + OTHER_CONTAINERS if " " not in name}  # by tag alone
+
 BUCKETS = 96  # hashed features each for path tokens and words
 TRAINING_PAGES = 120
 
@@ -147,9 +149,15 @@ def block_vectors(blocks: Sequence[Block]) -> np.ndarray:
     return vectors
 
 
+def _meaning(container: str) -> str:
+    """The container as the lists above name it: a declared element by its tag, whatever its class or id."""
+    tag = container.partition(" ")[0]
+    return tag if tag in DECLARED else container
+
+
 def _declared(path: Sequence[str]) -> bool | None:
     """What the innermost container with a declared meaning says; None without one."""
-    for container in reversed(path):
+    for container in map(_meaning, reversed(path)):
         if container in OTHER_CONTAINERS:
             return False
         if container in MAIN_CONTAINERS:
@@ -171,7 +179,7 @@ def _layouts(blocks: Sequence[Block], rng: np.random.Generator, copies: int = 3)
         for block, known in zip(blocks, labels):
             if known is None:
                 continue
-            path = tuple(names.get(container, container) for container in block.path)
+            path = tuple(names.get(_meaning(container), container) for container in block.path)
             page.append(block._replace(path=path))
             wanted.append(known)
             if rng.random() < 0.25:  # a boilerplate block beside this one, also inside the article
@@ -184,6 +192,12 @@ def _layouts(blocks: Sequence[Block], rng: np.random.Generator, copies: int = 3)
     return out
 
 
+def declared_text(blocks: Sequence[Block]) -> str:
+    """The blocks declared as main text; if there are none, all but those declared as something else."""
+    labels = [_declared(block.path) for block in blocks]
+    return " ".join(block.text for block, known in zip(blocks, labels) if known or known is None and True not in labels)
+
+
 def train_labeller(pages: Sequence[str], seed: int = 0) -> block_labeller.Weights | None:
     """Fit the labeller on pages with declared elements; None if there are none."""
     rng = np.random.default_rng(seed)
@@ -209,14 +223,14 @@ def extract_text(pages: DataFrame, html: str = "html", keep: Sequence[str] | Non
 
     The labeller is fitted on at most ``limit`` pages and then reads every block of
     every page.  A page without main text, an empty page and a null page give ''.  If
-    no page declares an article, all blocks count as main text.
+    no page declares an article, what each page declares decides.
     """
     weights = train_labeller(training_pages(pages, html, limit))
 
     def compute(sources: list) -> list[list[str]]:
         all_blocks = [page_blocks(source) for source in sources]
         if weights is None:
-            return [[" ".join(block.text for block in blocks) for blocks in all_blocks]]
+            return [[declared_text(blocks) for blocks in all_blocks]]
         chances = block_labeller.label(weights, [block_vectors(blocks) for blocks in all_blocks])
         return [[" ".join(block.text for block, chance in zip(blocks, found) if chance > 0.5)
                  for blocks, found in zip(all_blocks, chances)]]

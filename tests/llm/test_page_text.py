@@ -45,3 +45,10 @@ def test_odd_rows(spark):
     assert found[5] == "Title 5 One & two words. The story number 5 goes on and on."
     assert found[60] == found[61] == found[62] == ""
     assert extract_text(df.limit(0)).count() == 0
+
+
+def test_declared_elements_with_class_or_id(spark):
+    assert train_labeller([page(n, "article class=post").replace("</article class=post>", "</article>") for n in range(3)])
+    # Without an article anywhere there is nothing to learn from, but menus and footers are still told apart.
+    df = spark.createDataFrame([("<nav class=top>Menu</nav><div><p>Story</div><footer id=end>Contact</footer>",)], "html string")
+    assert [row.text for row in extract_text(df).collect()] == ["Story"]
