@@ -31,6 +31,7 @@ from enrichkit.llm.texts import column, map_texts
 # Elements without shown text, elements without an end tag, and elements inside a line.
 HIDDEN = {"script", "style", "noscript", "template", "head", "title", "svg", "iframe", "object",
           "select", "textarea", "button"}
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins",
           "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
@@ -85,7 +86,14 @@ class _Blocks(HTMLParser):
             self.links -= tag == "a"
         del self.open[depth:]
 
+    def leave_head(self) -> None:
+        """An unclosed head ends where something begins that cannot stand in it."""
+        if self.open and self.open[-1][0] == "head":
+            self.pop(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in IN_HEAD:
+            self.leave_head()
         if tag in VOID:
             self.pieces.append(" ")
             return
@@ -116,6 +124,8 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.leave_head()
         if not self.hidden:
             self.pieces.append(data)
             self.linked += len(data) if self.links else 0

@@ -18,6 +18,8 @@ def page(n: int, main: str = "article") -> str:
 def test_blocks_of_unclosed_markup():
     blocks = page_blocks("<div><p>a<b>b<p>c &lt;d&gt;<br>e<ul><li>f<li>g</ul></div><script>no</script>tail")
     assert [block.text for block in blocks] == ["ab", "c <d> e", "f", "g", "tail"]
+    for start in ("<body>", "<p>", ""):
+        assert [b.text for b in page_blocks(f"<html><head><title>t</title><meta name=a>{start}Shown<p>too")] == ["Shown", "too"]
     assert page_blocks(None) == page_blocks("") == []
 
 
