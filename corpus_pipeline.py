@@ -21,6 +21,8 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents without any text in a language."""
     profiles = language.learn_profiles(docs.where(~held_out()))
+    if not profiles:  # no labels to learn from: any letters count as a language
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(*COLUMNS)
     found = language.identify_language(docs, profiles)
     return found.where(F.col("lang_pred") != language.UNKNOWN).select(*COLUMNS)
 

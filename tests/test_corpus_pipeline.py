@@ -1,0 +1,12 @@
+"""Stages of the corpus preparation on tables that lack something."""
+
+from __future__ import annotations
+
+import corpus_pipeline
+
+
+def test_documents_stay_when_no_language_is_labelled(spark):
+    rows = [(1, "Plain words.", None, "a", 12), (2, "12 + 3", None, "a", 6), (3, None, None, "a", 0), (4, "Ещё слова", None, "b", 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 4]
