@@ -26,7 +26,10 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
 # Weak parts: a random-looking string, a named user or client, an address to log in to.
-KEY = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{32,88}={0,2}(?![A-Za-z0-9+/_=-])")
+KEY = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{32,}+={0,2}+(?![A-Za-z0-9+/_=-])")
+# Encoded files rather than keys: runs of more than 88 characters that fill several lines or follow "base64,".
+LONG_KEY = 88
+ENCODED = re.compile(r"(?:^[\x20\t]*+[A-Za-z0-9+/_=-]{89,}+[\x20\t\r]*+(?:\n|\Z)){4,}+|(?i:base64,)[A-Za-z0-9+/_=-]{89,}+", re.M)
 IDENTITY = re.compile(r"""(?i:user(?:name)?|login|client_?id|account|access_?key_?id)["']?\x20*[:=]\x20*["']?"""
                       r"([A-Za-z0-9@+/_.-]{3,})", re.ASCII)
 ENDPOINT = re.compile(r"(?:https?|ftp|ssh|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)://[A-Za-z0-9@:._-]+", re.ASCII)
@@ -70,6 +73,15 @@ def linked_parts(text: str, plain: Sequence[Span]) -> list[Span]:
         return at == len(covered) or covered[at].start >= end
 
     keys = [Span(m.start(), 3, m.end()) for m in KEY.finditer(text) if looks_random(m[0]) and free(*m.span())]
+    if any(span.end - span.start > LONG_KEY for span in keys):
+        encoded = [m.span() for m in ENCODED.finditer(text)]
+        starts = [start for start, _ in encoded]
+
+        def in_file(span: Span) -> bool:
+            at = bisect_right(starts, span.start) - 1
+            return span.end - span.start > LONG_KEY and at >= 0 and span.end <= encoded[at][1]
+
+        keys = [span for span in keys if not in_file(span)]
     if not keys and not plain:
         return []
     identities = [Span(m.start(), 4, m.end()) for m in IDENTITY.finditer(text) if free(*m.span())]

@@ -32,6 +32,13 @@ def test_weak_parts_need_a_complement(spark):
     assert found[3] == [("identity", "user=maria"), ("key", KEY), ("endpoint", "https://db.test:99")]
 
 
+def test_long_keys_but_no_encoded_files(spark):
+    long = KEY * 5  # made up, like the others
+    found = kinds(spark, [f"user=maria\nkey {long}", f"user=maria\n" + f"{long}\n" * 6, f"user=maria data:image/png;base64,{long}"])
+    assert found[0] == [("identity", "user=maria"), ("key", long)]
+    assert found[1] == found[2] == []
+
+
 def test_long_text_and_no_rows(spark):
     assert len(kinds(spark, [f"password=abcdefgh {'filler ' * 9} " * 20_000])[0]) == 20_000
     assert find_secrets(spark.createDataFrame([], "text string, secrets int")).columns == ["text", "secrets"]
