@@ -85,9 +85,9 @@ def stored_bytes() -> Column:
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's shard and its place there."""
     docs = read_documents(spark, base_dir).select(
-        "doc_id", stored_bytes().alias("size"), F.xxhash64("text").alias("text_hash"),
-        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
-    return shard_documents(docs).select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        "doc_id", "text", stored_bytes().alias("size"), F.xxhash64("text").alias("text_hash"))
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
+    return shard_documents(docs).select("doc_id", "size", checksum, F.lit("bytes").alias("law"), "shard", "slot",
                                         F.lit(None).cast("int").alias("grown_shard"))
 
 
@@ -132,9 +132,10 @@ def document_classes(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of every document a mix by source weights takes."""
     docs = read_documents(spark, base_dir).select("doc_id", "source", "text")
-    parts = mixture.mix_sources(docs, parts=False)
+    parts = mixture.mix_sources(docs)
+    words = F.coalesce(F.regexp_count("part", F.lit(mixture.WORD)), F.lit(0))
     taken = parts.groupBy("row.doc_id", "place", "size", "source_size", "target").agg(
-        F.sum(F.when(F.col("shard").isNotNull(), F.col("words")).otherwise(0)).cast("long").alias("taken"))
+        F.sum(F.when(F.col("shard").isNotNull(), words).otherwise(0)).cast("long").alias("taken"))
     return taken.drop("place")
 
 
