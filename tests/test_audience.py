@@ -10,6 +10,7 @@ import pytest
 
 from enrichkit.plans import audience, employees
 from enrichkit.plans.feed_reports import quoted_records
+from enrichkit.schemas import WIDE_IMPRESSION_FIELDS
 from enrichkit.sources.landing import read_table
 
 FIELDS = ["UserId", "ImpressionId", "AdvertiserId", "CountryId", "Time", "CustomTargeting"]
@@ -75,6 +76,18 @@ def test_sessions(feed):
     assert {tuple(r) for r in audience.user_sessions(feed[0]).collect()} == wanted
 
 
+def test_a_visit_ends_after_more_than_thirty_minutes(spark):
+    # Made-up impressions: the second comes exactly 30 minutes after the first, the third a microsecond later than that.
+    def line(number: int, time: str) -> str:
+        fields = {"Time": time, "UserId": "u", "ImpressionId": f"i{number}"}
+        return ",".join(fields.get(name, "") for name in WIDE_IMPRESSION_FIELDS)
+
+    times = ["2026-12-01T10:00:00.000000", "2026-12-01T10:30:00.000000", "2026-12-01T11:00:00.000001"]
+    rows = [("f", n, dt.datetime(2026, 12, 2), line(n, time)) for n, time in enumerate(times)]
+    lines = spark.createDataFrame(rows, "file_path string, line_no long, arrived_at timestamp, line string")
+    assert sorted(r.impressions for r in audience.user_sessions(lines).collect()) == [1, 2]
+
+
 def test_forecast(feed):
     rows = audience.forecast_country_hours(feed[0]).collect()
     last = max(event_time(r.Time) for r in feed[1] if event_time(r.Time) and whole_number(r.CountryId) is not None).date()
