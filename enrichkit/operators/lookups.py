@@ -5,8 +5,8 @@ handling.
   is the greatest ordering struct, the same on every run.  ``max_by`` aggregates
   partially before the shuffle, so a hot key costs one row per task.
 * ``lookup`` joins a fact table to that dimension.  The dimension is broadcast only
-  after its row count has been measured under a bound; above it the join shuffles
-  both sides on (key, salt), so a hot key is split over many tasks.
+  after its size has been measured under a bound.  Above it the join shuffles, and
+  only the dimension rows of hot keys are broadcast, so that no key fills a task.
 """
 
 from __future__ import annotations
@@ -80,17 +80,50 @@ def prepare_dimension(dim: DataFrame, broadcast: str | bool = "auto",
     return F.broadcast(dim) if broadcast else dim.hint("merge")
 
 
-# Salt buckets for a shuffled lookup: each dimension row is replicated this many
-# times and fact rows are spread over the copies, so one hot key is split across
-# this many tasks.
-SALT_BUCKETS = 16
+# A key with this many facts is joined apart from the others, in the tasks that hold them.
+HOT_ROWS = 1_000_000
+HOT_KEYS = 1000  # the most frequent ones; the next one holds a thousandth of the facts at most
+_SEEN = 100  # how often a key with HOT_ROWS facts comes in the sample
 
-_SALT = "__lookup_salt"
+_SPREAD = "__lookup_spread"
+
+
+def hot_keys(fact: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> list:
+    """The keys with about ``hot_rows`` facts or more, counted in a sample of the facts."""
+    share = min(1.0, _SEEN / hot_rows)
+    keys = fact.select(F.col(key).alias("key")).where("key IS NOT NULL")
+    counts = (keys.sample(share, seed=0) if share < 1 else keys).groupBy("key").count()
+    often = counts.where(F.col("count") >= share * hot_rows).orderBy(F.desc("count"), "key").limit(HOT_KEYS)
+    return [row.key for row in often.collect()]
+
+
+def _shuffled_lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, hot_rows: int) -> DataFrame:
+    """``dim`` left-joined by a shuffle.  Hot keys find their rows in a small broadcast instead."""
+    hot = hot_keys(fact, fact_key, hot_rows)
+    hot_dim = dim.where(F.col(dim_key).isin(hot))
+    if not hot or not sized_for_broadcast(hot_dim):
+        return fact.join(dim.hint("merge"), fact[fact_key] == dim[dim_key], "left")
+    # Facts that need no partner from the shuffle go anywhere: the dimension has spread 0 only.
+    settled = F.col(fact_key).isNull() | F.col(fact_key).isin(hot)
+    anywhere = F.pmod(F.xxhash64(*_quoted(fact)), F.lit(1 << 30)) + 1
+    row = F.struct(*_quoted(dim))
+    joined = (fact.withColumn(_SPREAD, F.when(settled, anywhere).otherwise(0))
+              .join(F.broadcast(hot_dim.select(F.col(dim_key).alias("__hot_key"), row.alias("__hot"))),
+                    F.col(fact_key) == F.col("__hot_key"), "left")
+              .join(dim.select(F.col(dim_key).alias("__key"), F.pmod(F.xxhash64(dim_key), F.lit(1)).alias("__spread"),
+                               row.alias("__row")).hint("merge"),
+                    (F.col(fact_key) == F.col("__key")) & (F.col(_SPREAD) == F.col("__spread")), "left"))
+    found = F.coalesce("__row", "__hot")
+    return joined.select(*_quoted(fact), *[found[name].alias(name) for name in dim.columns])
+
+
+def _quoted(df: DataFrame) -> list[str]:
+    return [f"`{name}`" for name in df.columns]
 
 
 def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
            on_miss: str = "null", default: str = "", broadcast: str | bool = "auto",
-           max_broadcast_rows: int = MAX_BROADCAST_ROWS, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+           max_broadcast_rows: int = MAX_BROADCAST_ROWS, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Left-join a key-unique dimension onto every fact row, keys compared exactly.
 
     on_miss:
@@ -101,31 +134,20 @@ def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     A miss is detected with a marker column, so a matched row's own NULLs survive.
 
     A dimension under ``max_broadcast_rows`` (measured) is broadcast and the facts
-    are never shuffled.  A larger one is joined with a shuffle on (key, salt): a
-    fact row's salt is a hash of its own values, and every dimension row is
-    exploded into ``salt_buckets`` copies, so a key holding a large share of the
-    facts is spread over that many tasks.  Identical fact rows share a salt;
-    adaptive skew-join splitting covers a key made of such copies."""
+    are never shuffled.  A larger one is joined with a shuffle.  Keys with about
+    ``hot_rows`` facts or more would fill a task each: only their few dimension rows
+    are broadcast, and their facts are spread over all tasks."""
     if on_miss not in ("null", "default", "error"):
         raise ValueError(f"on_miss must be 'null', 'default' or 'error', not {on_miss!r}")
     dim_cols = dim.columns
     marked = dim.withColumn(_HIT, F.lit(True))
     if broadcast == "auto":
         broadcast = sized_for_broadcast(dim, max_broadcast_rows)
-    if broadcast or salt_buckets <= 1:
-        marked = prepare_dimension(marked, bool(broadcast))
+    if broadcast:
+        marked = prepare_dimension(marked, True)
         joined = fact.join(marked, fact[fact_key] == marked[dim_key], "left")
     else:
-        # The salt is a hash of the row itself, so a recomputed task (after a lost
-        # executor) sends every row to the same bucket again.
-        row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
-        salted_fact = fact.withColumn(_SALT, F.pmod(row_hash, F.lit(salt_buckets)))
-        copies = marked.withColumn(_SALT, F.explode(F.sequence(F.lit(0).cast("bigint"),
-                                                               F.lit(salt_buckets - 1).cast("bigint"))))
-        copies = copies.withColumnRenamed(_SALT, "__dim_salt")
-        joined = salted_fact.join(copies.hint("merge"), (salted_fact[fact_key] == copies[dim_key])
-                                  & (salted_fact[_SALT] == copies["__dim_salt"]), "left")
-        joined = joined.drop(_SALT, "__dim_salt")
+        joined = _shuffled_lookup(fact, marked, fact_key, dim_key, hot_rows)
     hit = F.col(_HIT)
     if on_miss == "default":
         filled = [F.when(hit.isNull(), F.lit(default)).otherwise(F.col(c)).alias(c) for c in dim_cols]

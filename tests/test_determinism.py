@@ -26,7 +26,7 @@ def shaped(tables, parts):
 JOBS = {
     "enrich": lambda t: enrichment.enrich_impressions(t["impression_lines"], t["country_lines"],
                                                       t["advertiser_lines"]),
-    "enrich_salted": lambda t: enrichment.enrich_impressions(t["impression_lines"], t["country_lines"],
+    "enrich_shuffled": lambda t: enrichment.enrich_impressions(t["impression_lines"], t["country_lines"],
                                                              t["advertiser_lines"], broadcast=False),
     "dedupe": lambda t: feed_reports.dedupe_impressions(t["impression_lines"]),
     "csv_export": lambda t: country_docs.country_docs_to_csv(t["country_docs"]),

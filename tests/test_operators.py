@@ -34,30 +34,34 @@ def test_lookup_null_on_miss(spark, facts, dim, broadcast):
 
 
 @pytest.mark.parametrize("on_miss", ["null", "default"])
-def test_salted_shuffle_lookup_equals_broadcast(spark, on_miss):
-    # Made-up facts: one hot key holding most rows, exact copies included, and misses.
-    rows = [("hot", "x")] * 300 + [("hot", f"y{i}") for i in range(50)] + [("cold", "z"), ("none", "w"), (None, "n")]
+def test_shuffled_lookup_equals_broadcast(spark, on_miss):
+    # Made-up facts: hot keys with and without a dimension row, exact copies included, misses and nulls.
+    rows = [("hot", "x")] * 300 + [("hot", f"y{i}") for i in range(50)] + [("lost", f"w{i}") for i in range(80)]
+    rows += [("cold", "z"), ("none", "w")] + [(None, "n")] * 60
     facts = spark.createDataFrame(rows, "k string, v string").repartition(3)
-    dim = spark.createDataFrame([("hot", "H", None), ("cold", "C", "c")], "dk string, name string, extra string")
+    dim = spark.createDataFrame([("hot", "H", None), ("cold", "C", "c"), (None, "N", "n")],
+                                "dk string, name string, extra string")
     broadcast = lookups.lookup(facts, dim, "k", "dk", on_miss=on_miss, broadcast=True)
-    salted = lookups.lookup(facts, dim, "k", "dk", on_miss=on_miss, max_broadcast_rows=0, salt_buckets=5)
-    assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, broadcast.collect()), key=repr)
-    assert salted.count() == len(rows)
-
-
-def test_salted_lookup_spreads_a_hot_key(spark):
-    from pyspark.sql import functions as F
-    facts = spark.createDataFrame([("hot", i) for i in range(400)], "k string, v int").repartition(2)
-    dim = spark.createDataFrame([("hot", "H")], "dk string, name string")
-    salted = lookups.lookup(facts, dim, "k", "dk", max_broadcast_rows=0, salt_buckets=8)
-    plan = salted._jdf.queryExecution().executedPlan().toString()
-    assert "hashpartitioning(k" in plan and "__lookup_salt" in plan
+    for hot_rows in (50, lookups.HOT_ROWS):
+        shuffled = lookups.lookup(facts, dim, "k", "dk", on_miss=on_miss, max_broadcast_rows=0, hot_rows=hot_rows)
+        assert sorted(map(tuple, shuffled.collect()), key=repr) == sorted(map(tuple, broadcast.collect()), key=repr)
+
+
+def test_hot_keys_are_spread_and_cold_ones_not_copied(spark):
+    # Made-up facts of which one key holds 30%, and null another 30%.
+    facts = spark.range(20_000).select(
+        F.when(F.col("id") % 10 < 3, "hot").when(F.col("id") % 10 > 3, F.col("id").cast("string")).alias("k"), "id")
+    dim = spark.range(20_000).select(F.when(F.col("id") == 0, "hot").otherwise(F.col("id").cast("string")).alias("dk"))
+    assert lookups.hot_keys(facts, "k", hot_rows=1000) == ["hot"]
+    found = lookups.lookup(facts, dim, "k", "dk", max_broadcast_rows=0, hot_rows=1000)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(k" in plan and "__lookup_spread" in plan and "Generate" not in plan
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        per_task = salted.groupBy(F.spark_partition_id().alias("p")).count().collect()
+        per_task = [row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()]
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert max(r["count"] for r in per_task) < 400
+    assert sum(per_task) == 20_000 and max(per_task) < 1.3 * min(per_task)
 
 
 def test_lookup_default_keeps_matched_nulls(spark, facts, dim):

@@ -111,7 +111,7 @@ def test_lookup_matches_a_dictionary(spark, fact_keys, dim):
     dims = spark.createDataFrame(list(dim.items()), "dk string, name string")
     expected = sorted((i, k, (k if k in dim else ""), (dim[k] if k in dim else ""))
                       for i, k in enumerate(fact_keys))
-    for kwargs in ({"broadcast": True}, {"max_broadcast_rows": -1, "salt_buckets": 4}):
+    for kwargs in ({"broadcast": True}, {"max_broadcast_rows": -1, "hot_rows": 2}):
         out = lookup(facts, dims, "k", "dk", on_miss="default", **kwargs)
         got = sorted(tuple(r) for r in out.collect())
         assert got == expected
