@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import string
 import uuid
 import zlib
 
@@ -15,14 +16,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrichkit.llm import (chat_format, contamination, language, mixture, near_copies, page_text, secrets, size_shards,
-                           text_rules, token_files)
+from enrichkit.llm import (chat_format, contamination, language, manifest, mixture, near_copies, page_text, secrets,
+                           size_shards, text_rules, token_counts, token_files)
 from enrichkit.llm.texts import map_texts
 from enrichkit.session import checkpoint_dir
 
 HELD_OUT_FOLDS = 5
 END_OF_TEXT_ID = 2
 SHARDS = 40
+CONTEXT_TOKENS = 1024
 RECORD_BYTES = 16  # what a shard stores for each document besides its text
 
 
@@ -145,3 +147,22 @@ def document_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
     found = contamination.find_contamination(read_documents(spark, base_dir), benchmark, keep=["doc_id"])
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def document_proofs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's proof in the dataset's manifest, checked after some texts have lost their capitals."""
+    docs = read_documents(spark, base_dir)
+    values = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars", "text")]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    leaves = docs.select("doc_id", "source", manifest.row_digest(*values).alias("leaf"),
+                         F.when(held_out(), manifest.row_digest(*values[:-1], lowered)).alias("changed"))
+    leaves = leaves.withColumn("found", F.coalesce("changed", "leaf"))
+    return manifest.prove_rows(leaves, group="source", order="doc_id").select(
+        "doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
+
+
+def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many tokens every document has, and whether it outgrows one context."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counted = token_counts.count_tokens(read_documents(spark, base_dir), path, keep=["doc_id"])
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
