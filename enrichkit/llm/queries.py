@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrichkit.llm import (chat_format, contamination, language, manifest, mixture, near_copies, page_text, secrets,
-                           size_shards, text_rules, token_counts, token_files)
+                           size_shards, text_rules, token_counts, token_files, whitening)
 from enrichkit.llm.texts import map_texts
 from enrichkit.session import checkpoint_dir
 
@@ -166,3 +166,14 @@ def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     counted = token_counts.count_tokens(read_documents(spark, base_dir), path, keep=["doc_id"])
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every usable embedding on the main components of the distinct vectors, one row per component."""
+    vectors = spark.read.parquet(f"{base_dir}/embeddings.parquet").select("vec_id", "embedding")
+    found = whitening.whiten(vectors, "embedding")
+    return found.select("vec_id", F.posexplode("whitened").alias("at", "whitened"), "total", "deviation", "explained",
+                        "identity_error").select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.col("total").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"), "whitened",
+        F.get("explained", "at").alias("explained"), "identity_error")
