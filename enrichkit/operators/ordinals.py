@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from enrichkit.operators.lookups import MAX_BROADCAST_ROWS, prepare_dimension
+from enrichkit.session import saved
 
 BLOCK_LINES = 1_000_000
 
@@ -48,6 +49,24 @@ def row_ordinal(df: DataFrame, file_col: str = "file_path", line_col: str = "lin
     return row_ordinal_with_total(df, file_col, line_col, name, block_lines)[0]
 
 
+def in_order(df: DataFrame, order: list[str], name: str = "ordinal") -> DataFrame:
+    """Sort by ``order`` (nulls first) and add each row's dense 0-based position.
+
+    The rows are sorted by ranges and stored, so that a position cannot change when a
+    task is repeated; each range then adds up the sizes of those before it.  Rows equal
+    in ``order`` lie in one range."""
+    by = [F.col(c).asc_nulls_first() for c in order]
+    rows = saved(df.repartitionByRange(*by).sortWithinPartitions(*by)
+                 .withColumn("_row", F.monotonically_increasing_id()), "in-order")
+    part = F.shiftright("_row", 33)  # Spark puts the partition's number there
+    sizes = rows.groupBy(part.alias("_part")).agg(F.count("*").alias("_n"), F.min("_row").alias("_first"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
+    # One row per partition, whatever each holds.
+    return rows.join(F.broadcast(offsets), part == F.col("_part")).select(
+        *[f"`{c}`" for c in df.columns], (F.col("_row") + F.col("_shift")).alias(name))
+
+
 def first_rows(df: DataFrame, n: int, file_col: str = "file_path", line_col: str = "line_no",
                name: str = "ordinal") -> DataFrame:
     """The first ``n`` rows in file order with their ordinals.
