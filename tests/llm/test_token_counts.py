@@ -24,10 +24,10 @@ def test_parts_add_up(path):
     @given(PARTS, st.integers(1, 9))
     def check(parts, size):
         text = "".join(parts)
-        found = list(token_counts.pieces(text, size))
+        found = [part for piece in token_counts.pieces(text, size) for part in token_counts._SAFE.split(piece)]
         assert "".join(found) == text
         whole = tokenizer.encode(text, add_special_tokens=False)
-        assert sum(len(tokenizer.encode(piece, add_special_tokens=False)) for piece in found) == len(whole.ids)
+        assert sum(len(tokenizer.encode(part, add_special_tokens=False)) for part in found) == len(whole.ids)
     check()
 
 
@@ -38,6 +38,14 @@ def test_batches_are_balanced(sizes, most):
     assert all(sum(batch) < most + 2 * max(sizes) for batch in batches)
 
 
+def test_parts_are_forgotten_when_too_many(monkeypatch):
+    monkeypatch.setattr(token_counts, "KNOWN_CHARS", 20)
+    counts, tokenizer = token_counts.PartCounts(), token_counts.tokenizer(TOKENIZERS[0])
+    for words in (["several", " words"], [" more", " words", " still"], ["several", " others"]):
+        counts.learn(words, tokenizer)
+        assert all(word in counts for word in words) and len(counts) < 5
+
+
 def test_counts_of_odd_texts(spark):
     # A very long text, one without white space, null, empty, repeated rows, and a column named as a result.
     texts = ["some words and 12 numbers\n" * 40_000, "x" * 300_000, None, "", "<|endoftext|>", "twice", "twice"]
