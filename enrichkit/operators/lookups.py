@@ -123,7 +123,8 @@ def _quoted(df: DataFrame) -> list[str]:
 
 def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
            on_miss: str = "null", default: str = "", broadcast: str | bool = "auto",
-           max_broadcast_rows: int = MAX_BROADCAST_ROWS, hot_rows: int = HOT_ROWS) -> DataFrame:
+           max_broadcast_rows: int = MAX_BROADCAST_ROWS, hot_rows: int = HOT_ROWS,
+           miss_as: str | None = None) -> DataFrame:
     """Left-join a key-unique dimension onto every fact row, keys compared exactly.
 
     on_miss:
@@ -132,6 +133,7 @@ def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
       * ``"error"``   - any miss fails the job, whatever the action.
 
     A miss is detected with a marker column, so a matched row's own NULLs survive.
+    ``miss_as`` names a boolean column that tells misses.
 
     A dimension under ``max_broadcast_rows`` (measured) is broadcast and the facts
     are never shuffled.  A larger one is joined with a shuffle.  Keys with about
@@ -149,12 +151,13 @@ def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     else:
         joined = _shuffled_lookup(fact, marked, fact_key, dim_key, hot_rows)
     hit = F.col(_HIT)
+    missed = [hit.isNull().alias(miss_as)] if miss_as else []
     if on_miss == "default":
         filled = [F.when(hit.isNull(), F.lit(default)).otherwise(F.col(c)).alias(c) for c in dim_cols]
-        return joined.select(*[F.col(c) for c in fact.columns], *filled)
+        return joined.select(*[F.col(c) for c in fact.columns], *filled, *missed)
     if on_miss == "error":
         check = F.when(hit.isNull(), F.raise_error(F.concat(
             F.lit(f"lookup miss: no {dim_key} for {fact_key}="),
             F.coalesce(F.col(fact_key).cast("string"), F.lit("NULL"))))).otherwise(F.lit(True))
         joined = joined.where(check)
-    return joined.drop(_HIT)
+    return joined.select("*", *missed).drop(_HIT)

@@ -29,9 +29,7 @@ def row_ordinal_with_total(df: DataFrame, file_col: str = "file_path", line_col:
     tagged = df.withColumn("_block", block)
     sizes = tagged.groupBy(file_col, "_block").agg(F.count(F.lit(1)).alias("_n"))
     stats = sizes.agg(F.count(F.lit(1)).alias("blocks"), F.sum("_n").alias("rows")).first()
-    running = Window.orderBy(file_col, "_block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = sizes.select(file_col, "_block",
-                           (F.sum("_n").over(running) - F.col("_n")).alias("_offset"))
+    offsets = running_total(sizes, "_n", [file_col, "_block"], "_offset").drop("_n")
     offsets = prepare_dimension(offsets, broadcast=stats["blocks"] <= MAX_BROADCAST_ROWS)
     within = Window.partitionBy(file_col, "_block").orderBy(line_col)
     numbered = tagged.join(offsets, [file_col, "_block"], "inner")
@@ -49,6 +47,22 @@ def row_ordinal(df: DataFrame, file_col: str = "file_path", line_col: str = "lin
     return row_ordinal_with_total(df, file_col, line_col, name, block_lines)[0]
 
 
+def running_total(df: DataFrame, amount: str, order: list[str], name: str) -> DataFrame:
+    """Add the sum of ``amount`` over all rows that come earlier in ``order`` (nulls first).
+
+    Each range of the order adds up its own rows, and then the sums of the ranges before it,
+    so no task sees all rows.  ``order`` identifies a row."""
+    by = [F.col(c).asc_nulls_first() for c in order]
+    rows = saved(df.repartitionByRange(*by).withColumn("_part", F.spark_partition_id()), "running-total")
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy("_part").agg(F.sum(amount).alias("_sum")).select(
+        "_part", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+    inside = Window.partitionBy("_part").orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range, whatever each holds.
+    return rows.withColumn("_inside", F.coalesce(F.sum(amount).over(inside), F.lit(0))).join(
+        F.broadcast(parts), "_part").select(*[f"`{c}`" for c in df.columns], (F.col("_before") + F.col("_inside")).alias(name))
+
+
 def in_order(df: DataFrame, order: list[str], name: str = "ordinal") -> DataFrame:
     """Sort by ``order`` (nulls first) and add each row's dense 0-based position.
 

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -179,7 +179,8 @@ def _kept_keys(impression_lines: DataFrame, keys: dict[str, int], extra=None) ->
     return parsed.select(*cols, *(extra or []))
 
 
-def _event_day(time_text) -> F.Column:
+def event_day(time_text: Column) -> Column:
+    """The UTC date of an event time; NULL for any other text."""
     ts = parse_event_time(time_text)
     return F.when(ts.isNotNull(), F.to_date(F.substring(time_text, 1, 10), "yyyy-MM-dd"))
 
@@ -208,7 +209,7 @@ def impressions_per_advertiser_day(impression_lines: DataFrame, advertiser_lines
     ('' on a miss).  Days come from strictly parsed event times (NULL otherwise)."""
     ai = WIDE_IMPRESSION_FIELDS.index("AdvertiserId")
     facts = _kept_keys(impression_lines, {"time": 0, "impression_advertiserid": ai})
-    daily = (facts.groupBy(_event_day(F.col("time")).alias("day"), "impression_advertiserid")
+    daily = (facts.groupBy(event_day(F.col("time")).alias("day"), "impression_advertiserid")
              .agg(F.count(F.lit(1)).alias("impressions")))
     joined = attach_advertiser(daily, advertiser_lines)
     return joined.select("day", F.col("impression_advertiserid").alias("advertiser_id"),
@@ -220,7 +221,7 @@ def impressions_per_country_day(impression_lines: DataFrame, country_lines: Data
     """Daily impressions per matched country; misses are grouped under NULL."""
     ci = WIDE_IMPRESSION_FIELDS.index("CountryId")
     facts = _kept_keys(impression_lines, {"time": 0, "impression_countryid": ci})
-    daily = (facts.groupBy(_event_day(F.col("time")).alias("day"), "impression_countryid")
+    daily = (facts.groupBy(event_day(F.col("time")).alias("day"), "impression_countryid")
              .agg(F.count(F.lit(1)).alias("impressions")))
     joined = attach_country(daily, country_lines)
     return (joined.groupBy("day", F.col("country_countryid").alias("country_id"),

@@ -17,7 +17,7 @@ from enrichkit.functions.text import (FIELD_RUN_PATTERN, FIELD_RUN_SPACED_PATTER
                                       join_items, words)
 from enrichkit.functions.text import split_fields as split_fields_expr
 from enrichkit.plans import (audience, compact, country_docs, dimensions, employees, enrichment,
-                             feed_reports, ingest, synthetic, wordcount)
+                             feed_reports, ingest, publish, synthetic, wordcount)
 from enrichkit.operators.records import conform
 from enrichkit.schemas import WIDE_IMPRESSION_FIELDS, struct_from_fields
 from enrichkit.session import checkpoint_dir
@@ -55,6 +55,14 @@ def enrich_impressions_taps(spark, base_dir):
     return enrichment.stage_row_counts(spark, path)
 
 
+def publish_impressions(spark, base_dir):
+    """The load report of the enriched feed, published by event day with rejected lines apart."""
+    path = f"{checkpoint_dir(spark)}/published-{uuid.uuid4().hex}"
+    publish.publish_impressions(_t(spark, base_dir, "impression_lines"), _t(spark, base_dir, "country_lines"),
+                                _t(spark, base_dir, "advertiser_lines"), path)
+    return publish.load_report(spark, path)
+
+
 def impression_rejects(spark, base_dir):
     """Impression lines the plain split cannot name (over 53 or under 12 fields), with the reason."""
     return enrichment.impression_rejects(_t(spark, base_dir, "impression_lines"))

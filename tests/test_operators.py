@@ -171,3 +171,28 @@ def test_prefixed_names_with_dots(spark):
     assert df.select("`dept.dept_name`").first()[0] == "Sales"
     with pytest.raises(ValueError):
         prefixed([], "dept")
+
+
+def test_running_total_and_positions(spark):
+    rows = [(k * 37 % 101, k % 7, f"r{k}") for k in range(101)] + [(None, 5, "first")]
+    df = spark.createDataFrame(rows, "k int, n int, name string").repartition(6)
+    ordered = sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0))
+    totals = {row.name: row.total for row in ordinals.running_total(df, "n", ["k"], "total").collect()}
+    places = {row.name: row.place for row in ordinals.in_order(df, ["k"], "place").collect()}
+    for place, (_, _, name) in enumerate(ordered):
+        assert places[name] == place and totals[name] == sum(row[1] for row in ordered[:place])
+    assert ordinals.running_total(df.limit(0), "n", ["k"], "total").count() == 0
+
+
+def test_a_folder_appears_complete_or_not_at_all(spark, scratch_dir):
+    from enrichkit.sinks.folders import complete_folder, folder_exists
+    with pytest.raises(RuntimeError), complete_folder(spark, f"{scratch_dir}/out") as draft:
+        spark.range(3).write.parquet(f"{draft}/rows")
+        raise RuntimeError("stopped midway")
+    assert not folder_exists(spark, f"{scratch_dir}/out") and not folder_exists(spark, draft)
+    with complete_folder(spark, f"{scratch_dir}/out") as draft:
+        spark.range(3).write.parquet(f"{draft}/rows")
+    assert spark.read.parquet(f"{scratch_dir}/out/rows").count() == 3
+    with pytest.raises(FileExistsError), complete_folder(spark, f"{scratch_dir}/out"):
+        pass
+    assert spark.read.parquet(f"{scratch_dir}/out/rows").count() == 3
