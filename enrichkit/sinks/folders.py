@@ -20,6 +20,12 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(where)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made."""
+    files, where = _file_system(spark, path)
+    files.delete(where, True)
+
+
 @contextmanager
 def complete_folder(spark: SparkSession, path: str) -> Iterator[str]:
     """Give a folder to write to, which becomes ``path`` once everything is written.
@@ -28,7 +34,7 @@ def complete_folder(spark: SparkSession, path: str) -> Iterator[str]:
     name in one step, given a file system that renames in one step, as HDFS and local disks
     do.  If writing fails, the folder is removed and ``path`` does not appear."""
     parent, _, name = path.rstrip("/").rpartition("/")
-    draft = f"{parent}/_{name}-{uuid.uuid4().hex}"
+    draft = f"{parent}/.{name}-{uuid.uuid4().hex}"
     files, made = _file_system(spark, draft)
     try:
         yield draft

@@ -36,12 +36,21 @@ def scan_lines(spark: SparkSession, path: str, path_column: str | None = None) -
 
     Large files are read in blocks.  A first pass counts each block's lines, which gives
     the number of its first line; the lines themselves are not shuffled."""
+    return number_lines(raw_lines(spark.read.option("lineSep", "\n").text(path), path_column))
+
+
+def raw_lines(text: DataFrame, path_column: str | None = None) -> DataFrame:
+    """Rows of a text reader with the file and the block that each one was read from."""
     name = F.col(path_column) if path_column else F.col("_metadata.file_path")
-    lines = spark.read.option("lineSep", "\n").text(path).select(
+    return text.select(
         name.cast("string").alias("file_path"), F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
-        F.col("_metadata.file_modification_time").alias("arrived_at"),
-        F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line"))
+        F.col("_metadata.file_modification_time").alias("arrived_at"), F.col("value").alias("line"))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """The line listing of ``raw_lines`` that hold all lines of their files."""
+    lines = lines.withColumn("_row", F.monotonically_increasing_id())
     blocks = lines.groupBy("_file", "_block").agg(F.count("*").alias("n"), F.min("_row").alias("_first"))
     earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select("_file", "_block", "_first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_before"))

@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from enrichkit.sinks.folders import complete_folder, folder_exists, remove_folder
+
 BATCH_COL = "ingest_batch"
 
 
@@ -49,10 +51,42 @@ def overwrite_batch(df: DataFrame, table: str, batch_id: int, path: str | None =
         spark.catalog.dropTempView(view)
 
 
-def replace_table(df: DataFrame, table: str, path: str | None = None) -> None:
-    """Replace all of ``table`` by ``df``: for a batch that carries the complete result."""
-    writer = df.write.mode("overwrite").format("parquet")
-    (writer.option("path", path) if path else writer).saveAsTable(table)
+class TableVersions:
+    """A table that a job replaces as a whole, while readers always find a complete version.
+
+    Each version is a folder of its own below ``path`` (by default beside the catalog's other
+    tables); the table is pointed to it once it is written.  The version before stays for
+    those who still read it, and older ones of the same job are removed."""
+
+    def __init__(self, spark: SparkSession, table: str, path: str | None = None) -> None:
+        self.spark, self.table = spark, table
+        self.path = (path or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{table}-versions").rstrip("/")
+        self.made: list[str] = []
+
+    def replace(self, df: DataFrame) -> None:
+        """Write ``df`` and make it the table's content."""
+        folder = f"{self.path}/{uuid.uuid4().hex}"
+        with complete_folder(self.spark, folder) as draft:
+            df.write.parquet(draft)
+        place = folder.replace("\\", "\\\\").replace("'", "\\'")
+        if table_exists(self.spark, self.table):
+            self.spark.sql(f"ALTER TABLE {self.table} SET LOCATION '{place}'")
+        else:
+            self.spark.sql(f"CREATE TABLE {self.table} USING parquet LOCATION '{place}'")
+        self.spark.catalog.refreshTable(self.table)
+        self.made.append(folder)
+        while len(self.made) > 2:
+            remove_folder(self.spark, self.made.pop(0))
+
+
+def write_batch_once(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write ``df`` to ``path/batch-<id>``, unless an earlier attempt has completed that.
+
+    For results that other streams follow: a file that they have seen never changes."""
+    folder = f"{path.rstrip('/')}/batch-{int(batch_id)}"
+    if not folder_exists(df.sparkSession, folder):
+        with complete_folder(df.sparkSession, folder) as draft:
+            df.write.parquet(draft)
 
 
 def overwrite_batch_json(df: DataFrame, path: str, batch_id: int) -> None:

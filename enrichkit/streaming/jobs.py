@@ -12,7 +12,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,7 +23,8 @@ from enrichkit.plans.feed_reports import quoted_records
 from enrichkit.plans.ingest import MAX_FIELDS, WINDOWED_COLUMNS, parse_windowed
 from enrichkit.plans.wordcount import explode_words
 from enrichkit.schemas import struct_from_fields
-from enrichkit.streaming.batch_sinks import overwrite_batch, overwrite_batch_json, replace_table
+from enrichkit.sources.landing import number_lines
+from enrichkit.streaming.batch_sinks import TableVersions, overwrite_batch, overwrite_batch_json, write_batch_once
 
 
 def _start(stream: DataFrame, fn, checkpoint: str, available_now: bool, output_mode: str = "append",
@@ -75,9 +76,21 @@ def start_compact_stream(lines: DataFrame, fields: list[tuple[str, str, str]], t
     return _start(lines, write, checkpoint, available_now)
 
 
-def _table_writer(table: str, table_path: str | None):
+def start_line_stream(text: DataFrame, listing: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Number the lines of text files as they land (``text_landing_stream``) and list them below ``listing``.
+
+    A file belongs to one batch, whatever blocks it is read in, so its lines are numbered
+    there.  ``landing_stream`` follows the listing, and with it every other job here."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch_once(number_lines(batch), listing, batch_id)
+    return _start(text, write, checkpoint, available_now)
+
+
+def _table_writer(spark: SparkSession, table: str, table_path: str | None):
+    versions = TableVersions(spark, table, table_path)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        replace_table(batch, table, table_path)
+        versions.replace(batch)
     return write
 
 
@@ -90,7 +103,7 @@ def start_window_count_stream(lines: DataFrame, table: str, checkpoint: str,
     counts = (kept.groupBy(window_start(event_time).alias("window_start"),
                            window_end(event_time).alias("window_end"))
               .agg(F.count(F.lit(1)).alias("impressions")))
-    return _start(counts, _table_writer(table, table_path), checkpoint, available_now, "complete")
+    return _start(counts, _table_writer(lines.sparkSession, table, table_path), checkpoint, available_now, "complete")
 
 
 def start_word_count_stream(lines: DataFrame, table: str, checkpoint: str,
@@ -98,7 +111,7 @@ def start_word_count_stream(lines: DataFrame, table: str, checkpoint: str,
     """Word counts over landing text; after each batch the table holds one row per word
     with its full count."""
     counts = explode_words(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    return _start(counts, _table_writer(table, table_path), checkpoint, available_now, "complete")
+    return _start(counts, _table_writer(lines.sparkSession, table, table_path), checkpoint, available_now, "complete")
 
 
 DEDUPE_COLUMNS = ["impression_id", "file_path", "line_no", "time_text", "arrived_at"]

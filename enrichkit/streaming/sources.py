@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from enrichkit.schemas import LINE_SCHEMA
+from enrichkit.sources.landing import raw_lines
 
 
 def landing_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
@@ -13,22 +13,22 @@ def landing_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     """Stream of landed line listings (file_path, line_no, arrived_at, line).
 
     The file source takes new files oldest first (by modification time), so files
-    are processed in landing order; each file is read exactly once per checkpoint."""
-    reader = spark.readStream.schema(LINE_SCHEMA)
+    are processed in landing order; each file is read exactly once per checkpoint.
+    Folders below ``path`` are followed too, such as those of ``start_line_stream``."""
+    reader = spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.format(fmt).load(path)
 
 
-def text_landing_stream(spark: SparkSession, path: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of raw text lines with the file they came from and its modification
-    time standing for the arrival time.  A stream cannot number a file's lines, so
-    ``line_no`` is NULL."""
-    reader = spark.readStream
+def text_landing_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                        path_column: str | None = None) -> DataFrame:
+    """Stream of raw text lines for ``start_line_stream``, which numbers them.
+
+    ``path_column`` names a partition column (``column=value`` in the folders) that holds
+    the path which a file is known under, in place of its path on disk."""
+    reader = spark.readStream.option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.text(path).select(
-        F.col("_metadata.file_path").alias("file_path"), F.lit(None).cast("long").alias("line_no"),
-        F.col("_metadata.file_modification_time").alias("arrived_at"),
-        F.col("value").alias("line"))
+    columns = ["value", path_column] if path_column else ["value"]
+    return raw_lines(reader.schema(", ".join(f"`{name}` string" for name in columns)).text(path), path_column)

@@ -16,7 +16,7 @@ from enrichkit.schemas import LINE_SCHEMA
 from enrichkit.sources.landing import read_table
 from enrichkit.sources.schema_files import read_declared_fields
 from enrichkit.streaming import batch_sinks, jobs
-from enrichkit.streaming.sources import landing_stream
+from enrichkit.streaming.sources import landing_stream, text_landing_stream
 from tests.conftest import spark_rows
 
 
@@ -160,8 +160,8 @@ def test_stateful_streams_survive_a_failed_batch(spark, base, monkeypatch, kind)
     first, second = waves(lines)
     land(first, f"{run}/landing")
 
-    writer = "overwrite_batch" if kind == "dedupe" else "replace_table"
-    real_write = getattr(jobs, writer)
+    place, writer = (jobs, "overwrite_batch") if kind == "dedupe" else (batch_sinks.TableVersions, "replace")
+    real_write = getattr(place, writer)
     calls = {"n": 0}
 
     def failing_write(*args):
@@ -176,7 +176,7 @@ def test_stateful_streams_survive_a_failed_batch(spark, base, monkeypatch, kind)
             return jobs.start_dedupe_stream(stream, table, f"{run}/chk")
         return jobs.start_window_count_stream(stream, table, f"{run}/chk")
 
-    monkeypatch.setattr(jobs, writer, failing_write)
+    monkeypatch.setattr(place, writer, failing_write)
     query = start()
     with pytest.raises(Exception):
         query.awaitTermination()
@@ -193,3 +193,61 @@ def test_stateful_streams_survive_a_failed_batch(spark, base, monkeypatch, kind)
         got = spark.table(table)
         expected = ingest.impressions_per_window(lines)
     assert spark_rows(got) == spark_rows(expected)
+
+
+def test_readers_keep_the_old_table_when_a_write_fails(spark, scratch_dir):
+    table = f"versions_{uuid.uuid4().hex[:8]}"
+    versions = batch_sinks.TableVersions(spark, table, f"{scratch_dir}/versions")
+    versions.replace(spark.range(3))
+    with pytest.raises(Exception, match="made-up failure"):  # made up for the test: the last row cannot be computed
+        versions.replace(spark.range(100, 200).select(F.when(F.col("id") == 199, F.raise_error(F.lit("made-up failure")))
+                                                      .otherwise(F.col("id")).cast("long").alias("id")))
+    assert sorted(row.id for row in spark.table(table).collect()) == [0, 1, 2]
+    for start in (10, 20, 30):
+        versions.replace(spark.range(start, start + 2))
+        assert sorted(row.id for row in spark.table(table).collect()) == [start, start + 1]
+    assert len([name for name in os.listdir(f"{scratch_dir}/versions") if not name.startswith(".")]) == 2
+
+
+def test_text_files_are_numbered_and_followed(spark, scratch_dir, monkeypatch):
+    """Files land in two waves; one is read in many blocks, and the second batch is repeated after a failure."""
+    texts = {"a.txt": ["first", "", "tab\tand \u2028 é", "first"], "b/c.txt": [f"word{n} " * (n % 9) for n in range(5000)],
+             "d.txt": ["carriage\rreturn", "last"]}
+
+    def land_text(name):
+        os.makedirs(os.path.dirname(f"{scratch_dir}/in/{name}"), exist_ok=True)
+        with open(f"{scratch_dir}/in/{name}", "w", newline="") as file:
+            file.writelines(f"{line}\n" for line in texts[name])
+
+    def follow():
+        query = jobs.start_line_stream(text_landing_stream(spark, f"{scratch_dir}/in/*"), f"{scratch_dir}/listing", f"{scratch_dir}/lines")
+        query.awaitTermination()
+
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        land_text("a.txt")
+        follow()
+        land_text("b/c.txt")
+        land_text("d.txt")
+        real_write = jobs.write_batch_once
+
+        def write_and_fail(*args):
+            real_write(*args)
+            raise RuntimeError("made-up failure for the test: the batch is written but not recorded")
+        monkeypatch.setattr(jobs, "write_batch_once", write_and_fail)
+        with pytest.raises(Exception):
+            follow()
+        monkeypatch.setattr(jobs, "write_batch_once", real_write)
+        follow()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    listing = spark.read.schema(LINE_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{scratch_dir}/listing").collect()
+    found = {(os.path.basename(row.file_path), row.line_no): row.line for row in listing}
+    assert found == {(os.path.basename(name), n + 1): line for name, lines in texts.items() for n, line in enumerate(lines)}
+    assert len(listing) == len(found)
+
+    table = f"words_{uuid.uuid4().hex[:8]}"
+    query = jobs.start_word_count_stream(landing_stream(spark, f"{scratch_dir}/listing"), table, f"{scratch_dir}/words")
+    query.awaitTermination()
+    lines = spark.createDataFrame([(line,) for lines in texts.values() for line in lines], "line string")
+    assert spark_rows(spark.table(table)) == spark_rows(wordcount.word_count_table(lines))
