@@ -41,3 +41,9 @@ def window_end(ts: Column | str, seconds: int = WINDOW_SECONDS) -> Column:
 def floor_to(ts: Column | str, seconds: int) -> Column:
     """Round a timestamp down to a multiple of ``seconds`` since the epoch."""
     return window_start(ts, seconds)
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The date of a timestamp in UTC, whatever the session's zone."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col) / 86_400).cast("int"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from enrichkit.functions.text import (FIELD_RUN_PATTERN, FIELD_RUN_SPACED_PATTERN, extract_runs,
                                       join_items, words)
 from enrichkit.functions.text import split_fields as split_fields_expr
-from enrichkit.plans import (audience, compact, country_docs, dimensions, employees, enrichment,
+from enrichkit.plans import (audience, compact, country_docs, daily_totals, dimensions, employees, enrichment,
                              feed_reports, ingest, publish, synthetic, wordcount)
 from enrichkit.operators.records import conform
 from enrichkit.schemas import WIDE_IMPRESSION_FIELDS, struct_from_fields
@@ -106,6 +106,12 @@ def ingest_impressions_windowed(spark, base_dir):
     return ingest.ingest_impressions_windowed(_t(spark, base_dir, "impression_lines"))
 
 
+def refresh_daily_totals(spark, base_dir):
+    """Daily impression totals, refreshed once per landing date from that date's files."""
+    path = f"{checkpoint_dir(spark)}/daily-totals-{uuid.uuid4().hex}"
+    return daily_totals.refresh_by_landing_date(_t(spark, base_dir, "impression_lines"), path)
+
+
 def tumbling_window_impressions(spark, base_dir):
     """Every impression line's event time and 15-second window (NULL kept)."""
     return ingest.tumbling_window_impressions(_t(spark, base_dir, "impression_lines"))

@@ -20,6 +20,12 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(where)
 
 
+def matching_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob, in order; none if there are none."""
+    files, where = _file_system(spark, pattern)
+    return sorted(found.getPath().toString() for found in files.globStatus(where) or [])
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller has made."""
     files, where = _file_system(spark, path)
