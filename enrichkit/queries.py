@@ -17,7 +17,7 @@ from enrichkit.functions.text import (FIELD_RUN_PATTERN, FIELD_RUN_SPACED_PATTER
                                       join_items, words)
 from enrichkit.functions.text import split_fields as split_fields_expr
 from enrichkit.plans import (audience, compact, country_docs, daily_totals, dimensions, employees, enrichment,
-                             feed_reports, ingest, publish, synthetic, wordcount)
+                             feed_reports, ingest, publish, simulation, synthetic, wordcount)
 from enrichkit.operators.records import conform
 from enrichkit.schemas import WIDE_IMPRESSION_FIELDS, struct_from_fields
 from enrichkit.session import checkpoint_dir
@@ -376,6 +376,11 @@ def generate_impressions(spark, base_dir, seed: int = 0):
     return synthetic.generate_impressions(spark, _t(spark, base_dir, "impression_lines"), fields, seed=seed)
 
 
+def simulate_impression_feed(spark, base_dir, n: int = 200_000, seed: int = 0):
+    """A load-test impression table in which values come as often as in the landed feed."""
+    return simulation.simulate_impressions(spark, _t(spark, base_dir, "impression_lines"), n=n, seed=seed)
+
+
 # --- single operators over the landed tables ---------------------------------------
 
 def split_fields(spark, base_dir):
