@@ -35,15 +35,16 @@ def schema_fields(schema_files: DataFrame) -> DataFrame:
     return schema_field_rows(schema_files)
 
 
-def parse_compact(lines: DataFrame, fields: list[tuple[str, str, str]],
-                  keep: list[str] | None = None) -> DataFrame:
+def parse_compact(lines: DataFrame, fields: list[tuple[str, str, str]], keep: list[str] | None = None,
+                  positions: list[int] | None = None, width: int | None = None) -> DataFrame:
     """Typed columns named by ``fields`` plus ``reason`` (NULL for an accepted line).
 
-    Works for any declared layout, not only the compact impressions."""
+    Works for any declared layout, not only the compact impressions.  Lines of another
+    layout have ``width`` fields, of which those at ``positions`` (from 0) are taken."""
     keep = keep if keep is not None else ["file_path", "line_no", "line"]
     t = with_tokens(lines.select(*keep, *([] if "line" in keep else ["line"])), csv_fields("line"))
     typed, bad_ts, bad_int, req_null = [], [], [], []
-    for i, (name, wtype, mode) in enumerate(fields):
+    for i, (name, wtype, mode) in zip(positions or range(len(fields)), fields, strict=True):
         raw = F.get(F.col("tokens"), i)
         kind = (wtype or "").upper()
         if kind == "INTEGER":
@@ -69,7 +70,7 @@ def parse_compact(lines: DataFrame, fields: list[tuple[str, str, str]],
             out = out | F.coalesce(c, F.lit(False))
         return out
 
-    reason = (F.when(F.size("tokens") != len(fields), F.lit("field_count"))
+    reason = (F.when(F.size("tokens") != (width or len(fields)), F.lit("field_count"))
               .when(any_of(req_null), F.lit("required_null"))
               .when(any_of(bad_ts), F.lit("bad_timestamp"))
               .when(any_of(bad_int), F.lit("bad_integer")))
@@ -158,7 +159,10 @@ COMPACT_LAYOUT = [
 ]
 
 
-def _compact_sql(layout) -> tuple[str, str]:
+_COMPACT_TOKENS = f"SELECT arrived_at, file_path, line_no, line, {_dsql.csv_fields('line')} AS t FROM compact_lines"
+
+
+def typed_sql(layout: list[tuple[str, str, str]], tokens: str = _COMPACT_TOKENS) -> tuple[str, str]:
     """(parsed lines with a reason, typed select list) for a declared layout."""
     typed, req, bad_ts, bad_int = [], [], [], []
     for i, (name, wtype, mode) in enumerate(layout):
@@ -174,16 +178,16 @@ def _compact_sql(layout) -> tuple[str, str]:
         if mode == "REQUIRED":
             req.append(f"({f} IS NULL)" if wtype == "STRING" else f"({f} IS NULL OR {f} = '')")
         typed.append(f'{value} AS "{name}"')
-    parsed = f"""SELECT file_path, line_no, line, t, CASE
+    parsed = f"""SELECT *, CASE
       WHEN len(t) <> {len(layout)} THEN 'field_count'
       WHEN {' OR '.join(req) or 'false'} THEN 'required_null'
       WHEN {' OR '.join(bad_ts) or 'false'} THEN 'bad_timestamp'
       WHEN {' OR '.join(bad_int) or 'false'} THEN 'bad_integer' END AS reason
-    FROM (SELECT file_path, line_no, line, {_dsql.csv_fields('line')} AS t FROM compact_lines)"""
+    FROM ({tokens})"""
     return parsed, ", ".join(typed)
 
 
-_COMPACT_PARSED, _COMPACT_TYPED = _compact_sql(COMPACT_LAYOUT)
+_COMPACT_PARSED, _COMPACT_TYPED = typed_sql(COMPACT_LAYOUT)
 
 COMPACT_IMPRESSIONS_SQL = f"SELECT {_COMPACT_TYPED} FROM ({_COMPACT_PARSED}) WHERE reason IS NULL"
 

@@ -17,7 +17,7 @@ from enrichkit.functions.text import (FIELD_RUN_PATTERN, FIELD_RUN_SPACED_PATTER
                                       join_items, words)
 from enrichkit.functions.text import split_fields as split_fields_expr
 from enrichkit.plans import (audience, compact, country_docs, daily_totals, dimensions, employees, enrichment,
-                             feed_reports, ingest, publish, simulation, synthetic, wordcount)
+                             feed_reports, ingest, merged_feed, publish, simulation, synthetic, wordcount)
 from enrichkit.operators.records import conform
 from enrichkit.schemas import WIDE_IMPRESSION_FIELDS, struct_from_fields
 from enrichkit.session import checkpoint_dir
@@ -310,6 +310,13 @@ def enrich_compact_impressions(spark, base_dir):
                                               _t(spark, base_dir, "advertiser_lines"))
 
 
+def merge_impression_feeds(spark, base_dir):
+    """The impressions of both feeds in one typed table, each once; rejected lines are quarantined."""
+    fields = read_declared_fields(_t(spark, base_dir, "schema_files"), compact.COMPACT_SCHEMA_SUFFIX)
+    return merged_feed.merge_impression_feeds(_t(spark, base_dir, "impression_lines"), _t(spark, base_dir, "compact_lines"),
+                                              fields, f"{checkpoint_dir(spark)}/merged-feed-{uuid.uuid4().hex}")
+
+
 # --- quote-aware feed reports -----------------------------------------------------
 
 def dedupe_impressions(spark, base_dir):
