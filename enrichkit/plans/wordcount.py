@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from enrichkit.functions.text import words
 from enrichkit.schemas import WORD_COUNT_SCHEMA
+from enrichkit.session import saved
 
 
 def explode_words(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -65,7 +66,7 @@ def frequent_words(lines: DataFrame, support: float = 0.001) -> DataFrame:
     count, whose shuffle is bounded by distinct words per task; the counts reported
     are therefore exact, which satisfies any error bound an estimate would need.  The
     total is a single scalar, brought back to set the threshold."""
-    counts = word_counts(lines)
+    counts = saved(word_counts(lines), "word-counts")
     total = counts.agg(F.sum("count")).first()[0] or 0
     return (counts.where(F.col("count") >= F.lit(support * total))
             .select("word", F.col("count").cast("double").alias("count_estimate")))

@@ -479,6 +479,16 @@ def user_sessions(spark, base_dir):
     return audience.user_sessions(_t(spark, base_dir, "impression_lines"))
 
 
+def advertiser_audience_overlap(spark, base_dir):
+    """For each advertiser, the ten others that share most users with it."""
+    return audience.advertiser_audience_overlap(_t(spark, base_dir, "impression_lines"))
+
+
+def predict_returning_users(spark, base_dir):
+    """Every known user's chance of an impression on the last known day and on the next."""
+    return audience.predict_returning_users(_t(spark, base_dir, "impression_lines"))
+
+
 def forecast_country_hours(spark, base_dir):
     """Predicted impressions per country and hour for the last known day and the next."""
     return audience.forecast_country_hours(_t(spark, base_dir, "impression_lines"))

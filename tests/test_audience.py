@@ -12,6 +12,7 @@ from enrichkit.plans import audience, employees
 from enrichkit.plans.feed_reports import quoted_records
 from enrichkit.schemas import WIDE_IMPRESSION_FIELDS
 from enrichkit.sources.landing import read_table
+from tests.conftest import assert_same, duck
 
 FIELDS = ["UserId", "ImpressionId", "AdvertiserId", "CountryId", "Time", "CustomTargeting"]
 
@@ -88,6 +89,40 @@ def test_a_visit_ends_after_more_than_thirty_minutes(spark):
     assert sorted(r.impressions for r in audience.user_sessions(lines).collect()) == [1, 2]
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
+def test_overlap_matches_duckdb_sql(spark, data_root, scale, monkeypatch):
+    monkeypatch.setattr(audience, "AUDIENCE_CHUNK", 2)
+    lines = read_table(spark, os.path.join(data_root, scale), "impression_lines")
+    assert_same(audience.advertiser_audience_overlap(lines), duck(os.path.join(data_root, scale)), audience.AUDIENCE_OVERLAP_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_returning_users(spark, data_root, scale):
+    lines = read_table(spark, os.path.join(data_root, scale), "impression_lines")
+    seen = defaultdict(set)
+    for r in quoted_records(lines, ["UserId", "Time"]).collect():
+        if r.UserId and event_time(r.Time):
+            seen[event_time(r.Time).date()].add(r.UserId)
+    last = max(seen)
+    rows = audience.predict_returning_users(lines).collect()
+    for day in (last, last + dt.timedelta(days=1)):
+        known = set().union(*(users for date, users in seen.items() if date < day))
+        assert sorted(r.user_id for r in rows if r.day == day) == sorted(known)
+    assert all(0 <= r.chance <= 1 and r.returned == (r.user_id in seen[last] if r.day == last else None) for r in rows)
+    past = [(r.chance, float(r.returned)) for r in rows if r.day == last]
+    share = sum(returned for _, returned in past) / len(past)
+    error, constant = (sum((guess - returned) ** 2 for guess, returned in pairs)
+                       for pairs in (past, [(share, returned) for _, returned in past]))
+    assert error <= (0.99 if len(past) >= 500 else 1.1) * constant
+
+
+def test_returning_users_of_short_feeds(spark, data_root):
+    lines = read_table(spark, os.path.join(data_root, "sf0.001"), "impression_lines")
+    assert audience.predict_returning_users(lines.limit(0)).count() == 0
+    one_day = audience.predict_returning_users(lines.where("line LIKE '2026-12-01T%'")).collect()
+    assert one_day and {(r.day, r.chance, r.returned) for r in one_day} == {(dt.date(2026, 12, 2), 0.5, None)}
+
+
 def test_forecast(feed):
     rows = audience.forecast_country_hours(feed[0]).collect()
     last = max(event_time(r.Time) for r in feed[1] if event_time(r.Time) and whole_number(r.CountryId) is not None).date()
