@@ -137,6 +137,8 @@ SELECT {_EMP_SELECT}, d.t[1] AS dept_dept_id, d.t[2] AS dept_dept_name, d.t[3] A
 FROM e JOIN d ON e.t[3] = d.t[1]
 """
 
+KEYED_DEPARTMENTS_SQL = f"SELECT t[1] AS key, [t[1], t[2], t[3]] AS tokens FROM ({_LATEST_DEPT})"
+
 EMPLOYEES_PER_DEPARTMENT_SQL = f"""
 SELECT dept_dept_id, max(dept_dept_name) AS dept_dept_name, count(*) AS employee_rows,
   count(DISTINCT emp_emp_id) AS employees

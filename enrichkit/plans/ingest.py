@@ -17,6 +17,7 @@ from enrichkit.functions.text import csv_raw_fields, first_field, split_fields
 from enrichkit.functions.time import parse_event_time, window_end, window_start
 from enrichkit.operators.records import named_fields, token_count_reason, with_tokens
 from enrichkit.schemas import WIDE_IMPRESSION_FIELDS
+from enrichkit.session import saved
 from enrichkit.sinks.writers import sink_json_lines, sink_table_append
 from enrichkit.sources.landing import filter_glob
 from enrichkit.plans import duckdb_sql as _dsql
@@ -59,15 +60,19 @@ def run_ingest_impressions_windowed(lines: DataFrame, text_path: str | None = No
                                     table: str | None = None,
                                     quarantine_path: str | None = None) -> DataFrame:
     """The windowed load with its sinks: JSON-lines text, an appended catalog table
-    (created on first use; a rerun appends again) and the quarantine.  Each write parses
-    the lines anew, which costs less than storing every parsed row for the others."""
-    kept = ingest_impressions_windowed(lines)
+    (created on first use; a rerun appends again) and the quarantine.  The lines are parsed
+    once, and every output is written from the stored rows."""
+    parsed = parse_windowed(lines)
+    if text_path or table or quarantine_path:
+        parsed = saved(parsed, "windowed-lines")
+    kept = parsed.where(F.col("reason").isNull()).select(*WINDOWED_COLUMNS)
     if text_path:
         sink_json_lines(kept, text_path)
     if table:
         sink_table_append(kept, table)
     if quarantine_path:
-        sink_json_lines(windowed_quarantine(lines), quarantine_path)
+        rejected = parsed.where(F.col("reason").isNotNull())
+        sink_json_lines(rejected.select("file_path", "line_no", "line", "reason"), quarantine_path)
     return kept
 
 

@@ -18,9 +18,11 @@ from enrichkit.functions.text import (FIELD_RUN_PATTERN, FIELD_RUN_SPACED_PATTER
 from enrichkit.functions.text import split_fields as split_fields_expr
 from enrichkit.plans import (audience, compact, country_docs, daily_totals, dimensions, employees, enrichment,
                              feed_reports, ingest, merged_feed, publish, simulation, synthetic, wordcount)
-from enrichkit.operators.records import conform
-from enrichkit.schemas import WIDE_IMPRESSION_FIELDS, struct_from_fields
+from enrichkit.operators.records import conform, key_by, row_to_array
+from enrichkit.schemas import COUNTRY_TABLE_SCHEMA, WIDE_IMPRESSION_FIELDS, struct_from_fields
 from enrichkit.session import checkpoint_dir
+from enrichkit.sinks.writers import sink_records
+from enrichkit.sources.csv import scan_csv
 from enrichkit.sources.documents import parse_json_lines, valid_documents
 from enrichkit.sources.landing import read_table
 from enrichkit.sources.schema_files import read_declared_fields
@@ -388,6 +390,48 @@ def simulate_impression_feed(spark, base_dir, n: int = 200_000, seed: int = 0):
     return simulation.simulate_impressions(spark, _t(spark, base_dir, "impression_lines"), n=n, seed=seed)
 
 
+# --- jobs that write files or tables and return what a reader finds there -------------
+
+def _new_path(spark: SparkSession, name: str) -> str:
+    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def exported_country_docs(spark, base_dir):
+    """The CSV export of the country documents, read back with its quotes and empty fields."""
+    path = _new_path(spark, "country-docs")
+    written = country_docs.run_country_docs_to_csv(_t(spark, base_dir, "country_docs"), path)
+    return scan_csv(spark, path, written.schema, header=False)
+
+
+def written_word_counts(spark, base_dir):
+    """The lines of the text files that the word count writes."""
+    path = _new_path(spark, "word-counts")
+    wordcount.word_count_text(_t(spark, base_dir, "text_lines"), path)
+    return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+def appended_advertisers(spark, base_dir):
+    """The advertiser table after a load has appended to it."""
+    table = f"advertisers_{uuid.uuid4().hex}"
+    dimensions.run_load_advertisers(_t(spark, base_dir, "advertiser_lines"), "table", table=table)
+    return spark.table(table)
+
+
+def routed_countries(spark, base_dir):
+    """The country dimension as its JSON-lines files hold it."""
+    path = _new_path(spark, "countries")
+    dimensions.run_load_countries(_t(spark, base_dir, "country_lines"), "file", path=path)
+    return spark.read.schema(COUNTRY_TABLE_SCHEMA).json(path)
+
+
+def keyed_department_records(spark, base_dir):
+    """Departments by id, each with its fields as one array, as the records file holds them."""
+    path = _new_path(spark, "departments")
+    fields = row_to_array(employees.department_dimension(_t(spark, base_dir, "department_lines")))
+    sink_records(key_by(fields.withColumn("id", F.get("tokens", F.lit(0))), "id"), path)
+    return spark.read.schema("key string, row struct<tokens: array<string>>").json(path).select("key", "row.tokens")
+
+
 # --- single operators over the landed tables ---------------------------------------
 
 def split_fields(spark, base_dir):

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from enrichkit.operators.records import conform
+from enrichkit.session import saved
 
 
 def sink_text(df: DataFrame, path: str, column: str | None = None) -> None:
@@ -72,10 +73,10 @@ def sink_route(df: DataFrame, dest: str, path: str | None = None, table: str | N
 
 
 def sink_stage_tap(stage: DataFrame, base_path: str, name: str) -> DataFrame:
-    """Write a stage as JSON lines below ``base_path`` and return it as read back.
+    """Write a stage as JSON lines below ``base_path`` and return its stored rows.
 
-    Later stages build on the written rows, so no stage is computed twice and what
-    they use is what the tap shows."""
-    path = f"{base_path.rstrip('/')}/{name}"
-    sink_json_lines(stage, path)
-    return stage.sparkSession.read.schema(stage.schema).json(path)
+    Later stages build on the same rows, so no stage is computed twice, and none is parsed
+    from its JSON text."""
+    stage = saved(stage, f"stage-{name}")
+    sink_json_lines(stage, f"{base_path.rstrip('/')}/{name}")
+    return stage

@@ -75,6 +75,11 @@ CASES = {
     "explode_words": (q.explode_words, wordcount.WORD_OCCURRENCES_SQL),
     "join_arrays": (q.join_arrays, country_docs.JOINED_DOC_ARRAYS_SQL),
     "enrich_impressions_quoted": (q.enrich_impressions_quoted, enrichment.ENRICHED_QUOTED_IMPRESSIONS_SQL),
+    "exported_country_docs": (q.exported_country_docs, country_docs.COUNTRY_DOCS_CSV_SQL),
+    "written_word_counts": (q.written_word_counts, wordcount.WORD_COUNT_LINES_SQL),
+    "appended_advertisers": (q.appended_advertisers, dimensions.LOAD_ADVERTISERS_SQL),
+    "routed_countries": (q.routed_countries, dimensions.LOAD_COUNTRIES_SQL),
+    "keyed_department_records": (q.keyed_department_records, employees.KEYED_DEPARTMENTS_SQL),
     "redelivery_spans": (q.redelivery_spans, feed_reports.REDELIVERY_SPANS_SQL),
     "compact_late_impressions": (q.compact_late_impressions, ingest.LATE_COMPACT_IMPRESSIONS_SQL),
 }
