@@ -59,6 +59,17 @@ def looks_random(word: str) -> bool:
     return any(c.isdigit() for c in word) and any(c.islower() for c in word) and any(c.isupper() for c in word)
 
 
+def merged(spans: Sequence[Span]) -> list[Span]:
+    """Spans in text order, overlapping ones as one; it lies on one line, as they do."""
+    out: list[Span] = []
+    for span in spans:
+        if out and span.start <= out[-1].end:
+            out[-1] = out[-1]._replace(end=max(out[-1].end, span.end))
+        else:
+            out.append(span)
+    return out
+
+
 def linked_parts(text: str, plain: Sequence[Span]) -> list[Span]:
     """Weak candidates with a complementary part in their scope.
 
@@ -90,6 +101,7 @@ def linked_parts(text: str, plain: Sequence[Span]) -> list[Span]:
 
     def joined(candidates: Sequence[Span], partners: Sequence[Span]) -> list[Span]:
         """Candidates whose scope meets a partner; both lists are in text order."""
+        partners = merged(partners)
         starts = [span.start for span in partners]
         kept = []
         for span in candidates:

@@ -32,6 +32,12 @@ def test_weak_parts_need_a_complement(spark):
     assert found[3] == [("identity", "user=maria"), ("key", KEY), ("endpoint", "https://db.test:99")]
 
 
+def test_a_partner_that_overlaps_others(spark):
+    # The made-up token holds a hex run that ends far from the user's name; the token itself ends beside it.
+    found = kinds(spark, [f"token={'f' * 30}{'z' * 400} user=maria", f"user=maria {'w ' * 80}token={'z' * 200}{'f' * 30}"])
+    assert [("identity", "user=maria") in parts for parts in found.values()] == [True, True]
+
+
 def test_long_keys_but_no_encoded_files(spark):
     long = KEY * 5  # made up, like the others
     found = kinds(spark, [f"user=maria\nkey {long}", f"user=maria\n" + f"{long}\n" * 6, f"user=maria data:image/png;base64,{long}"])
