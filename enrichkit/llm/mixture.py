@@ -1,6 +1,7 @@
 """Mix sources to target weights by drawing fixed-length blocks.
 
-Each source's documents, end to end, are cut into blocks of a fixed number of words.
+Each source's documents, end to end, are cut into blocks of a fixed number of words, which
+is smaller for sources that would have few blocks.
 Targets say how many blocks of each source the mix takes.  Output shards draw their
 source counts from a multinomial distribution over what is left, so every shard is
 mixed alike and the totals are met exactly.  A slot of a shard finds its block through
@@ -21,9 +22,11 @@ from enrichkit.llm.texts import column
 from enrichkit.session import saved
 
 BLOCK_WORDS = 256
+SOURCE_BLOCKS = 64  # at least, so that a small source comes near its target too
 SHARDS = 1024  # output shards at most; a shard has LEAST_BLOCKS blocks at least
 LEAST_BLOCKS = 64
 MOST_REPEATS = 3
+RUN_STEP = 10_000
 CELLS = 512  # parts in which the words of one source are summed
 SPACE = r"\x20\x09-\x0D"
 WORD = f"[^{SPACE}]+"
@@ -112,11 +115,12 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), text: str
     totals = sorted(cells.groupBy("source").agg(F.sum("held")).collect(), key=lambda row: (row[0] == "", row[0]))
     sizes = [row[1] for row in totals]
     wanted = targets(sizes, [weights[k % len(weights)] for k in range(len(sizes))])
-    blocks = [-(-size // BLOCK_WORDS) for size in sizes]
+    lengths = [min(BLOCK_WORDS, max(1, size // SOURCE_BLOCKS)) for size in sizes]
+    blocks = [-(-size // length) for size, length in zip(sizes, lengths)]
     draws = [round(target / size * n) if size else 0 for target, size, n in zip(wanted, sizes, blocks)]
-    sources = spark.createDataFrame([(row[0], k, size, target) for k, (row, size, target)
-                                     in enumerate(zip(totals, sizes, wanted))],
-                                    "source string, n int, source_size long, target double")
+    sources = spark.createDataFrame([(row[0], k, size, target, length) for k, (row, size, target, length)
+                                     in enumerate(zip(totals, sizes, wanted, lengths))],
+                                    "source string, n int, source_size long, target double, length long")
 
     # A document starts after all earlier cells of its source and all before it in its cell.
     before = F.sum("held").over(Window.partitionBy("source").orderBy("cell").rowsBetween(
@@ -129,22 +133,24 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), text: str
               .withColumn("start", F.col("start") + F.col("before")))
 
     # Cut documents where blocks end.
-    first, last = (F.floor(at / BLOCK_WORDS) for at in (F.col("start"), F.col("start") + F.col("size") - 1))
+    first, last = F.expr("start div length"), F.expr("(start + size - 1) div length")
     if parts:
         words = f"(?:{WORD}+[{SPACE}]*+)"
-        head = F.lit(BLOCK_WORDS) - F.col("start") % BLOCK_WORDS
+        head, length = F.expr("length - start % length").cast("string"), F.col("length").cast("string")
         cut = F.regexp_extract_all("text", F.concat(
-            F.lit(rf"\A[{SPACE}]*+{words}{{1,"), head.cast("string"), F.lit(f"}}+|{words}{{1,{BLOCK_WORDS}}}+")), F.lit(0))
+            F.lit(rf"\A[{SPACE}]*+{words}{{1,"), head, F.lit(f"}}+|{words}{{1,"), length, F.lit("}+")), F.lit(0))
     else:
         cut = F.transform(F.sequence(first, last), lambda _: F.lit(None).cast("string"))
-    pieces = placed.select("row", "cell", "place", "size", "source_size", "target", "n", "start", first.alias("first"),
+    pieces = placed.select("row", "cell", "place", "size", "source_size", "target", "n", "length", "start", first.alias("first"),
                            F.posexplode_outer(F.when(F.col("size") > 0, cut)).alias("at", "part"))
     pieces = pieces.withColumn("block", F.col("first") + F.col("at"))
-    begins = F.greatest("start", F.col("block") * BLOCK_WORDS)
-    ends = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * BLOCK_WORDS)
+    begins = F.greatest("start", F.col("block") * F.col("length"))
+    ends = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * F.col("length"))
 
     runs = spark.createDataFrame(draw_shards(draws, blocks, seed), RUN)
-    slots = runs.withColumn("k", F.explode(F.sequence(F.lit(0), F.col("count") - 1))).select(
+    # A run may be long, so it is listed in steps.
+    steps = runs.withColumn("step", F.explode(F.sequence(F.lit(0).cast("long"), F.col("count") - 1, F.lit(RUN_STEP).cast("long"))))
+    slots = steps.withColumn("k", F.explode(F.sequence("step", F.least(F.col("step") + RUN_STEP, F.col("count")) - 1))).select(
         "n", "shard", ((F.col("a") * (F.col("first") + F.col("k")) + F.col("b")) % F.col("blocks")).alias("block"),
         ((F.col("spread_a") * (F.col("slot") + F.col("k")) + F.col("spread_b")) % F.col("slots")).alias("slot"))
     return (pieces.join(slots, ["n", "block"], "left")

@@ -51,6 +51,22 @@ def test_mix(docs):
     assert taken[None] == 12 == target[None]  # three times its four words, its cap
 
 
+def test_a_source_smaller_than_a_block_comes_near_its_target(spark):
+    rows = [(n, f"{n}a b c d e", "small") for n in range(20)] + [(100 + n, "w " * 50, "large") for n in range(3)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    # By weight, the small source should give a fifth of 250 words.
+    found = mixture.mix_sources(df, weights=(4, 1)).where("shard IS NOT NULL").collect()
+    taken = sum(row.words for row in found if row["row"].source == "small")
+    assert {row.target for row in found if row["row"].source == "small"} == {50} and abs(taken - 50) <= 1
+
+
+def test_a_very_long_text(spark):
+    df = spark.createDataFrame([(1, "word " * 300_000, "a"), (2, "few words", "b")], "doc_id long, text string, source string")
+    found = mixture.mix_sources(df, weights=(1,)).where("shard IS NOT NULL").collect()
+    assert sum(row.words for row in found) == pytest.approx(300_002, abs=512)
+    assert all(row.words == len(row.part.split()) for row in found)
+
+
 def test_same_draws_on_any_partitioning(docs):
     def drawn(df):
         return sorted((str(r["row"].doc_id), r.shard or -1, r.slot or -1, r.words) for r in mixture.mix_sources(df, parts=False).collect())
