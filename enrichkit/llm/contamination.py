@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from enrichkit.llm.texts import column, map_texts, words_of
 
 WINDOW_WORDS = 13
-MOST_BENCHMARK_BYTES = 256 << 20  # every task holds the tables of the whole benchmark
+# Every Python worker holds the tables of the whole benchmark, about 140 bytes for each of its own.
+MOST_BENCHMARK_BYTES = 8 << 20
 
 
 class Patterns:
