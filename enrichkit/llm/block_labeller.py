@@ -25,8 +25,10 @@ def new_weights(features: int, hidden: int, rng: np.random.Generator) -> Weights
     return {name: w.astype(np.float32) for name, w in weights.items()}
 
 
-def _states(x: np.ndarray, mask: np.ndarray, w: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, list]:
-    """States of one LSTM over x (time, batch, features); padding leaves them as they are."""
+def _states(x: np.ndarray, mask: np.ndarray, w: np.ndarray, bias: np.ndarray, learning: bool) -> tuple[np.ndarray, list]:
+    """States of one LSTM over x (time, batch, features); padding leaves them as they are.
+
+    Also what ``_gradients`` needs of every step, if ``learning``."""
     features, hidden = x.shape[2], w.shape[1] // 4
     h = c = np.zeros((x.shape[1], hidden), np.float32)
     entering = x @ w[:features] + bias
@@ -38,7 +40,8 @@ def _states(x: np.ndarray, mask: np.ndarray, w: np.ndarray, bias: np.ndarray) ->
         m = mask[t][:, None]
         new_c = f * c + i * g
         tanh_c = np.tanh(new_c)
-        steps.append((h, c, i, f, o, g, tanh_c))
+        if learning:
+            steps.append((h, c, i, f, o, g, tanh_c))
         c = m * new_c + (1 - m) * c
         h = m * (o * tanh_c) + (1 - m) * h
         states[t] = h
@@ -75,10 +78,10 @@ def _padded(sequences: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return x, mask
 
 
-def _forward(weights: Weights, x: np.ndarray, mask: np.ndarray) -> tuple:
-    ahead, steps = _states(x, mask, weights["ahead"], weights["ahead_bias"])
+def _forward(weights: Weights, x: np.ndarray, mask: np.ndarray, learning: bool = False) -> tuple:
+    ahead, steps = _states(x, mask, weights["ahead"], weights["ahead_bias"], learning)
     # Backwards, padding comes first and leaves the zero state as it is.
-    back, back_steps = _states(x[::-1], mask[::-1], weights["back"], weights["back_bias"])
+    back, back_steps = _states(x[::-1], mask[::-1], weights["back"], weights["back_bias"], learning)
     both = np.concatenate([ahead, back[::-1]], axis=2)
     return _sigmoid(both @ weights["out"] + weights["out_bias"]), both, steps, back_steps
 
@@ -110,7 +113,7 @@ def train(sequences: Sequence[np.ndarray], labels: Sequence[np.ndarray], hidden:
             now = order[at:at + batch]
             x, mask = _padded([sequences[k] for k in now])
             wanted = _padded([labels[k][:, None] for k in now])[0][:, :, 0]
-            chances, both, steps, back_steps = _forward(weights, x, mask)
+            chances, both, steps, back_steps = _forward(weights, x, mask, learning=True)
             error = ((chances - wanted) * mask / mask.sum()).astype(np.float32)
             d_both = error[:, :, None] * weights["out"]
             grads = {"out": np.tensordot(error, both, 2), "out_bias": error.sum(keepdims=True)[0]}

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Sequence
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -50,10 +51,43 @@ DECLARED = {name for name in MAIN_CONTAINERS + OTHER_CONTAINERS if " " not in na
 
 BUCKETS = 96  # hashed features each for path tokens and words
 TRAINING_PAGES = 120
+TRAINING_CHARS = 100_000  # longer pages are labelled, but not learned from
+TRAINING_BLOCKS = 400  # the labeller learns from the first ones of a page
+
+
+@lru_cache(maxsize=1 << 14)
+def _features(container: str) -> int:
+    """The container's hashed tokens as bits."""
+    found = 0
+    for token in re.findall(r"[a-z]+", container.lower()):
+        found |= 1 << zlib.crc32(token.encode()) % BUCKETS
+    return found
+
+
+def _meaning(container: str) -> str:
+    """The container as the lists above name it: a declared element by its tag, whatever its class or id."""
+    tag = container.partition(" ")[0]
+    return tag if tag in DECLARED else container
+
+
+class Place:
+    """A container on the way to a block: its tag, class and id words, and the container around it.
+
+    Blocks and deeper containers share it, so that deep nesting costs no more than shallow."""
+
+    __slots__ = ("around", "container", "features", "main")
+
+    def __init__(self, around: Place | None, container: str) -> None:
+        self.around, self.container = around, container
+        # A bit for every hashed token on the way here, and what the innermost declared container says.
+        self.features = _features(container) | (around.features if around else 0)
+        meaning = _meaning(container)
+        self.main = (False if meaning in OTHER_CONTAINERS else True if meaning in MAIN_CONTAINERS
+                     else around.main if around else None)
 
 
 class Block(NamedTuple):
-    path: tuple[str, ...]  # containers from the outermost in: tag, class and id words
+    place: Place | None  # None outside of all containers
     text: str
     linked: float  # share of characters inside links
 
@@ -63,7 +97,9 @@ class _Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str]] = []
+        self.open: list[str] = []
+        self.count: Counter[str] = Counter()  # open elements by tag
+        self.bars: list[tuple[int, Place]] = []  # the open elements that are not inside a line, by their depth
         self.blocks: list[Block] = []
         self.pieces: list[str] = []
         self.hidden = self.links = 0
@@ -72,8 +108,8 @@ class _Blocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            path = tuple(words for tag, words in self.open if tag not in INLINE)
-            self.blocks.append(Block(path, text, min(1.0, self.linked / len(text))))
+            place = self.bars[-1][1] if self.bars else None
+            self.blocks.append(Block(place, text, min(1.0, self.linked / len(text))))
         self.pieces, self.linked = [], 0
 
     def close(self) -> None:
@@ -81,14 +117,17 @@ class _Blocks(HTMLParser):
         self.end_block()
 
     def pop(self, depth: int) -> None:
-        for tag, _ in self.open[depth:]:
+        for tag in self.open[depth:]:
             self.hidden -= tag in HIDDEN
             self.links -= tag == "a"
+            self.count[tag] -= 1
         del self.open[depth:]
+        while self.bars and self.bars[-1][0] >= depth:
+            self.bars.pop()
 
     def leave_head(self) -> None:
         """An unclosed head ends where something begins that cannot stand in it."""
-        if self.open and self.open[-1][0] == "head":
+        if self.open and self.open[-1] == "head":
             self.pop(len(self.open) - 1)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -99,29 +138,31 @@ class _Blocks(HTMLParser):
             return
         if tag not in INLINE:
             self.end_block()
-            for depth in range(len(self.open) - 1, -1, -1):
-                above = self.open[depth][0]
-                if above == tag and tag in ("p", "li", "tr", "td", "dt", "dd", "option"):
+            while self.bars:
+                depth = self.bars[-1][0]
+                above = self.open[depth]
+                repeated = above == tag and tag in ("p", "li", "tr", "td", "dt", "dd", "option")
+                if repeated or above == "p":  # a paragraph ends at the next block
                     self.pop(depth)
+                if repeated or above != "p":
                     break
-                if above == "p":  # a paragraph ends at the next block
-                    self.pop(depth)
-                elif above not in INLINE:
-                    break
-        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        self.open.append((tag, f"{tag} {names}".strip()))
+            names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
+            self.bars.append((len(self.open), Place(self.bars[-1][1] if self.bars else None, f"{tag} {names}".strip())))
+        self.open.append(tag)
+        self.count[tag] += 1
         self.hidden += tag in HIDDEN
         self.links += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE and tag not in VOID:
             self.end_block()
-        for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth][0] == tag:
+        if not self.count[tag]:
+            return
+        least = self.bars[-1][0] if tag in INLINE and self.bars else -1  # it ends within its block
+        for depth in range(len(self.open) - 1, least, -1):
+            if self.open[depth] == tag:
                 self.pop(depth)
                 break
-            if tag in INLINE and self.open[depth][0] not in INLINE:
-                break
 
     def handle_data(self, data: str) -> None:
         if data.strip():
@@ -139,45 +180,33 @@ def page_blocks(html: str | None) -> list[Block]:
     return parser.blocks
 
 
-@lru_cache(maxsize=1 << 14)
-def _path_vector(path: tuple[str, ...]) -> np.ndarray:
-    vector = np.zeros(BUCKETS, np.float32)
-    for container in path:
-        for token in re.findall(r"[a-z]+", container.lower()):
-            vector[zlib.crc32(token.encode()) % BUCKETS] = 1
-    return vector
-
-
 def block_vectors(blocks: Sequence[Block]) -> np.ndarray:
     """One row per block: tag path, share of hashed words, length, links and full stops."""
     vectors = np.zeros((len(blocks), 2 * BUCKETS + 3), np.float32)
     for row, block in zip(vectors, blocks):
         words = [zlib.crc32(word) % BUCKETS for word in block.text.lower().encode("utf-8", "replace").split()]
-        row[:BUCKETS] = _path_vector(block.path)
+        features = (block.place.features if block.place else 0).to_bytes(BUCKETS // 8, "little")
+        row[:BUCKETS] = np.unpackbits(np.frombuffer(features, np.uint8), bitorder="little")
         row[BUCKETS:-3] = np.bincount(words, minlength=BUCKETS) / len(words)
         row[-3:] = np.log1p(len(words)) / 5, block.linked, block.text[-1] in ".!?:;\"'»”。"
     return vectors
 
 
-def _meaning(container: str) -> str:
-    """The container as the lists above name it: a declared element by its tag, whatever its class or id."""
-    tag = container.partition(" ")[0]
-    return tag if tag in DECLARED else container
-
-
-def _declared(path: Sequence[str]) -> bool | None:
-    """What the innermost container with a declared meaning says; None without one."""
-    for container in map(_meaning, reversed(path)):
-        if container in OTHER_CONTAINERS:
-            return False
-        if container in MAIN_CONTAINERS:
-            return True
-    return None
+def _renamed(place: Place, names: dict[str, str], known: dict[Place, Place]) -> Place:
+    """The place with its declared containers renamed; ``known`` holds those done before."""
+    way, around = [], place
+    while around and around not in known:
+        way.append(around)
+        around = around.around
+    found = known.get(around)
+    for old in reversed(way):
+        found = known[old] = Place(found, names.get(_meaning(old.container), old.container))
+    return found
 
 
 def _layouts(blocks: Sequence[Block], rng: np.random.Generator, copies: int = 3) -> list[tuple[list, np.ndarray]]:
     """The labelled page as it is, and in other layouts."""
-    labels = [_declared(block.path) for block in blocks]
+    labels = [block.place.main if block.place else None for block in blocks]
     if True not in labels:
         return []
     out = [([b for b, known in zip(blocks, labels) if known is not None],
@@ -185,18 +214,18 @@ def _layouts(blocks: Sequence[Block], rng: np.random.Generator, copies: int = 3)
     for _ in range(copies):
         names = {name: str(rng.choice(MAIN_CONTAINERS if name in MAIN_CONTAINERS else OTHER_CONTAINERS))
                  for name in MAIN_CONTAINERS + OTHER_CONTAINERS}
-        page, wanted = [], []
+        page, wanted, renamed = [], [], {}
         for block, known in zip(blocks, labels):
             if known is None:
                 continue
-            path = tuple(names.get(_meaning(container), container) for container in block.path)
-            page.append(block._replace(path=path))
+            place = _renamed(block.place, names, renamed)
+            page.append(block._replace(place=place))
             wanted.append(known)
             if rng.random() < 0.25:  # a boilerplate block beside this one, also inside the article
                 other = blocks[rng.integers(len(blocks))].text.split()[:int(rng.integers(1, 60))]
-                place = (*path[:-1], str(rng.choice(OTHER_CONTAINERS)), str(rng.choice(["p", "li", "div", "h3"])))
+                beside = Place(Place(place.around, str(rng.choice(OTHER_CONTAINERS))), str(rng.choice(["p", "li", "div", "h3"])))
                 for _ in range(int(rng.integers(1, 5))):
-                    page.append(Block(place, " ".join(other), float(rng.random() < 0.4)))
+                    page.append(Block(beside, " ".join(other), float(rng.random() < 0.4)))
                     wanted.append(False)
         out.append((page, np.array(wanted, np.float32)))
     return out
@@ -204,23 +233,23 @@ def _layouts(blocks: Sequence[Block], rng: np.random.Generator, copies: int = 3)
 
 def declared_text(blocks: Sequence[Block]) -> str:
     """The blocks declared as main text; if there are none, all but those declared as something else."""
-    labels = [_declared(block.path) for block in blocks]
+    labels = [block.place.main if block.place else None for block in blocks]
     return " ".join(block.text for block, known in zip(blocks, labels) if known or known is None and True not in labels)
 
 
 def train_labeller(pages: Sequence[str], seed: int = 0) -> block_labeller.Weights | None:
     """Fit the labeller on pages with declared elements; None if there are none."""
     rng = np.random.default_rng(seed)
-    shown = [layout for html in pages for layout in _layouts(page_blocks(html)[:400], rng)]
+    shown = [layout for html in pages for layout in _layouts(page_blocks(html)[:TRAINING_BLOCKS], rng)]
     if not shown:
         return None
     return block_labeller.train([block_vectors(page) for page, _ in shown], [wanted for _, wanted in shown])
 
 
 def training_pages(pages: DataFrame, html: str = "html", limit: int = TRAINING_PAGES) -> list[str]:
-    """At most ``limit`` distinct pages with an article, the same ones on every run."""
+    """At most ``limit`` distinct pages with an article and less than TRAINING_CHARS, the same ones on every run."""
     usable = pages.select(column(html).alias("html"), F.xxhash64(column(html)).alias("hash")).where(
-        F.col("html").contains("<article") & (F.length("html") < 100_000))
+        F.col("html").contains("<article") & (F.length("html") < TRAINING_CHARS))
     # Choose by hash first, so that only the chosen pages travel.
     chosen = [row.hash for row in usable.select("hash").distinct().orderBy("hash").limit(limit).collect()]
     found = usable.where(F.col("hash").isin(chosen)).dropDuplicates(["hash"]).collect()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 
 from enrichkit.llm import block_labeller
@@ -54,3 +56,14 @@ def test_declared_elements_with_class_or_id(spark):
     # Without an article anywhere there is nothing to learn from, but menus and footers are still told apart.
     df = spark.createDataFrame([("<nav class=top>Menu</nav><div><p>Story</div><footer id=end>Contact</footer>",)], "html string")
     assert [row.text for row in extract_text(df).collect()] == ["Story"]
+
+
+def test_broken_pages_take_seconds(spark):
+    """100,000 unclosed elements of several kinds, and as many end tags that close nothing."""
+    n = 100_000
+    broken = ["<div class=x>w " * n, "<b>w " * n + "<p>x</p>" * n, "<div>" * n + "</section>w " * n, "<div><i>" * n + "</b></p>" * n]
+    start = time.process_time()
+    blocks = [len(page_blocks(html)) for html in broken]
+    assert time.process_time() - start < 30 and blocks[0] == n
+    df = spark.createDataFrame([(broken[0],), (page(1),), (page(1),)], "html string")
+    assert len(extract_text(df).collect()) == 3
