@@ -34,6 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from enrichkit.llm.texts import column, map_texts, words_of
+from enrichkit.operators.lookups import lookup
 from enrichkit.session import saved
 
 SHINGLE_WORDS = 5
@@ -41,6 +42,7 @@ SIMILARITY = 0.8
 SKETCHES = 16
 SKETCH_SHINGLES = 3
 PART_TEXTS = 8  # texts in a random part of a group, on average
+HOT_TEXTS = 1000  # texts of one sketch that are joined apart, by many tasks
 RARITY_BINS = 1 << 20  # shingles are counted in so many bins to put rare ones first
 BUCKETS = 64  # shingles are counted in so many buckets to bound what two texts have in common
 BAND = 0.25  # how far apart two places may lie, as a share of the longer text
@@ -169,8 +171,17 @@ def keep_one_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
 def sketch_groups(texts: DataFrame) -> DataFrame:
     """One row per text and sketch that other texts have too, with the ``size`` of that group."""
     keyed = texts.select("text_id", F.posexplode("sketches").alias("n", "sketch"))
-    groups = keyed.groupBy("n", "sketch").agg(F.count("*").alias("size")).where("size > 1")
-    return saved(keyed.join(groups, ["n", "sketch"]), "sketch-groups")
+    groups = keyed.groupBy("sketch").agg(F.count("*").alias("size")).where("size > 1")
+    return saved(of_groups(keyed, groups).drop("group_sketch"), "sketch-groups")
+
+
+def of_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members whose sketch is in ``groups``, with the columns of that row.
+
+    A sketch is made with its number ``n``, so it stands for both."""
+    found = lookup(members, groups.withColumnRenamed("sketch", "group_sketch"), "sketch", "group_sketch",
+                   broadcast=False, hot_rows=HOT_TEXTS)
+    return found.where("group_sketch IS NOT NULL")
 
 
 def candidates(members: DataFrame) -> DataFrame:
@@ -186,7 +197,8 @@ def candidates(members: DataFrame) -> DataFrame:
         F.max(F.struct("links", "text_id")).alias("group_head"),
         F.max_by("text_id", F.xxhash64("text_id", "sketch")).alias("part_head"))
     heads = parts.groupBy("n", "sketch").agg(F.max("group_head")["text_id"].alias("head"))
-    pairs = (members.join(parts.drop("group_head"), ["n", "sketch", "part"]).join(heads, ["n", "sketch"])
+    parts = parts.drop("group_head").join(heads, ["n", "sketch"])
+    pairs = (members.join(parts, ["n", "sketch", "part"])
              .select("text_id", F.explode(F.array("head", "part_head")).alias("head")))
     return distinct_pairs(pairs.where("text_id != head"))
 
@@ -201,8 +213,8 @@ def separate_candidates(members: DataFrame, classes: DataFrame, words: DataFrame
     No pair of such texts that reaches SIMILARITY is left out, however large their groups are.
     """
     placed = members.where("size > 2").join(classes, "text_id", "left").withColumn("class", F.coalesce("class", "text_id"))
-    mixed = placed.groupBy("n", "sketch").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least != most")
-    unsettled = placed.join(mixed, ["n", "sketch"], "left_semi").select("text_id", "class").distinct()
+    mixed = placed.groupBy("sketch").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least != most")
+    unsettled = of_groups(placed, mixed.select("sketch")).select("text_id", "class").distinct()
     unsettled = saved(unsettled.join(words, "text_id"), "unsettled")
     keyed = saved(first_shingles(unsettled, shingle_counts(unsettled)).select(
         "text_id", "class", "length", F.posexplode("firsts").alias("at", "shingle")), "first-shingles")
