@@ -14,7 +14,7 @@ WORDS = st.lists(st.sampled_from("abc"), max_size=30).map(" ".join)
 
 @given(st.lists(WORDS, max_size=4), WORDS)
 def test_matches_search_at_every_position(items, text):
-    tables = ct.pattern_tables(list(enumerate(items)), window=5)
+    benchmark = ct.Benchmark(list(enumerate(items)), window=5)
     words, hit, found = text.split(), set(), set()
     for item, content in enumerate(map(str.split, items)):
         length = min(5, len(content))
@@ -23,7 +23,7 @@ def test_matches_search_at_every_position(items, text):
                 if words[k:k + length] == content[at:at + length]:
                     hit.update(range(k, k + length))
                     found.add(item)
-    stretches, items_found = ct.occurrences(tables, ct.words_of(text))
+    stretches, items_found = benchmark.occurrences(ct.words_of(text))
     assert {k for start, end in stretches for k in range(start, end)} == hit
     assert items_found == found
 
