@@ -295,8 +295,12 @@ def verified(pairs: DataFrame, words: DataFrame) -> DataFrame:
                 kept.append(aligned_similarity(shingles(np.frombuffer(a, np.uint16)), known[head]) >= SIMILARITY)
             yield batch.loc[kept, ["text_id", "head"]]
 
-    both = (pairs.join(words, "text_id")
-            .join(words.select(F.col("text_id").alias("head"), F.col("words").alias("head_words")), "head"))
+    # The original of thousands of copies is in thousands of pairs.
+    pairs = saved(pairs, "pairs")
+    both = lookup(pairs, words.select(F.col("text_id").alias("a"), "words"), "text_id", "a",
+                  broadcast=False, hot_rows=HOT_TEXTS)
+    both = lookup(both, words.select(F.col("text_id").alias("b"), F.col("words").alias("head_words")), "head", "b",
+                  broadcast=False, hot_rows=HOT_TEXTS)
     return both.select("text_id", "head", "words", "head_words").mapInPandas(similar, "text_id binary, head binary")
 
 
