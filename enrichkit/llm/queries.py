@@ -25,7 +25,6 @@ HELD_OUT_FOLDS = 5
 END_OF_TEXT_ID = 2
 SHARDS = 40
 CONTEXT_TOKENS = 1024
-GOOD_DOCUMENTS = 20_000  # labelled documents that compression limits are fitted to
 RECORD_BYTES = 16  # what a shard stores for each document besides its text
 
 
@@ -125,13 +124,12 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_text_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether it is kept.
 
-    The compression limits are fitted to documents labelled good, GOOD_DOCUMENTS at most.
+    The compression limits are fitted to all documents labelled good.
     """
     docs = read_documents(spark, base_dir)
-    labelled = spark.read.parquet(f"{base_dir}/labels.parquet").where("quality = 1").select("doc_id").distinct()
-    chosen = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(GOOD_DOCUMENTS)
-    good = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
-    return text_rules.apply_text_rules(docs, keep=["doc_id"], strictness=text_rules.measure_strictness(good))
+    good = spark.read.parquet(f"{base_dir}/labels.parquet").where("quality = 1").select("doc_id")
+    strictness = text_rules.measure_strictness(docs, good=good)
+    return text_rules.apply_text_rules(docs, keep=["doc_id"], strictness=strictness)
 
 
 def document_classes(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from enrichkit.llm.texts import map_texts
+from enrichkit.operators.ordinals import running_total
 
 CHUNK_BYTES = 4_096
 # (up to this many bytes, least and greatest ratio of plain to compressed size).  The greatest ratios lie about 1.3 times
@@ -75,17 +76,25 @@ def compresses_like_prose(data: bytes, compressor: zstandard.ZstdCompressor, str
     return spoilt <= SPOILT_SHARE * len(chunks)
 
 
-def measure_strictness(good: DataFrame, text: str = "text") -> float:
-    """The part of the greatest ratios that GOOD_SHARE of these good documents stay below.
+def measure_strictness(docs: DataFrame, text: str = "text", good: DataFrame | None = None) -> float:
+    """The part of the greatest ratios that GOOD_SHARE of the good documents stay below.
 
-    1.0, the limits as they are, if no document has a text.
+    ``good`` lists the good documents by columns of ``docs``; without it all are good.  Each of them counts.  Texts are
+    judged where they lie, and only their results are joined with ``good``.  1.0, the limits as they are, if no good
+    document has a text.
     """
     def compute(texts: list) -> list[list]:
         compressor = zstandard.ZstdCompressor(level=3)
         return [[compression(content.encode(), compressor)[1] if content else None for content in texts]]
 
-    shares = map_texts(good, text, compute, {"share": pa.float64()}, keep=[])
-    return shares.agg(F.percentile_approx("share", F.lit(GOOD_SHARE), F.lit(10_000))).first()[0] or 1.0
+    keys = [] if good is None else good.columns
+    shares = map_texts(docs, text, compute, {"share": pa.float64()}, keep=keys)
+    if keys:
+        shares = shares.join(good, keys, "left_semi")
+    counts = shares.where("share IS NOT NULL").groupBy("share").agg(F.count("*").alias("n"))
+    ranked = running_total(counts, "n", ["share"], "below")
+    total = ranked.agg(F.sum("n")).first()[0]
+    return ranked.where(F.col("below") < GOOD_SHARE * total).agg(F.max("share")).first()[0] if total else 1.0
 
 
 def apply_text_rules(docs: DataFrame, text: str = "text", keep: Sequence[str] | None = None,

@@ -11,6 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from enrichkit.llm.queries import document_text_rules
 from enrichkit.llm.text_rules import apply_text_rules, measure_strictness, repeated_lines, repeated_words
 
 
@@ -61,6 +62,20 @@ def test_limits_fitted_to_good_documents(spark, data_root):
     assert measure_strictness(spark.createDataFrame([(None,), ("",)], "text string")) == 1
 
 
+def test_every_good_document_counts(spark, tmp_path):
+    # Made-up texts: prose, and tables that only limits fitted to tables let through.
+    rng = random.Random(3)
+    prose = " ".join("".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 9))) for _ in range(60))
+    table = "\n".join(f"| item{rng.randrange(10**4)} | {rng.randrange(10**4)}% | ${rng.randrange(10**4)} |" for _ in range(60))
+    # 2% of the good documents are tables; they come last when the ids are ordered by their hashes.
+    ids = spark.range(20_400).orderBy(F.xxhash64("id")).toPandas()["id"].tolist()
+    docs = [(doc_id, table if at >= 20_000 else prose) for at, doc_id in enumerate(ids)] + [(-1, table), (-2, None)]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(doc_id, 1) for doc_id in ids] + [(-1, 0), (-2, 1), (None, 1)]
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert document_text_rules(spark, str(tmp_path)).where("kept").count() == 20_401
+
+
 def test_technical_writing_stays(spark):
     # A made-up note on commands: many symbols, but whole sentences.
     text = """Start the job with $JOB_HOME/bin/start & wait until its log says *ready*. Paths may hold blanks, so quote
