@@ -133,7 +133,7 @@ def enrich_impressions(impression_lines: DataFrame, country_lines: DataFrame,
     """The 62-column enriched impression rows (see the module docstring).
 
     With ``taps_path``, the parsed impressions, the rows with their country and the
-    enriched rows are each written there as JSON lines, and each builds on the one before."""
+    enriched rows are each written there as gzipped JSON lines, and each builds on the one before."""
     def stage(name: str, rows: DataFrame) -> DataFrame:
         return sink_stage_tap(rows, taps_path, name) if taps_path else rows
 
@@ -148,7 +148,7 @@ def run_enrich_impressions(impression_lines: DataFrame, country_lines: DataFrame
                            advertiser_lines: DataFrame, output_dest: str | None = None,
                            path: str | None = None, table: str | None = None,
                            taps_path: str | None = None) -> DataFrame:
-    """The enrichment job with its sinks: optional JSON-lines taps of each stage, of both
+    """The enrichment job with its sinks: optional gzipped JSON-lines taps of each stage, of both
     dimensions and of the rejected lines, then the enriched rows to files or an appended
     all-string table."""
     enriched = enrich_impressions(impression_lines, country_lines, advertiser_lines, taps_path=taps_path)

@@ -20,9 +20,9 @@ def sink_text(df: DataFrame, path: str, column: str | None = None) -> None:
     df.select(F.col(col).cast("string").alias("value")).write.text(path)
 
 
-def sink_json_lines(df: DataFrame, path: str) -> None:
+def sink_json_lines(df: DataFrame, path: str, compression: str | None = None) -> None:
     """One UTF-8 JSON object per line.  NULL fields are omitted, '' is kept."""
-    df.write.option("ignoreNullFields", "true").json(path)
+    df.write.option("ignoreNullFields", "true").json(path, compression=compression)
 
 
 def sink_records(df: DataFrame, path: str) -> None:
@@ -73,10 +73,11 @@ def sink_route(df: DataFrame, dest: str, path: str | None = None, table: str | N
 
 
 def sink_stage_tap(stage: DataFrame, base_path: str, name: str) -> DataFrame:
-    """Write a stage as JSON lines below ``base_path`` and return its stored rows.
+    """Write a stage as gzipped JSON lines below ``base_path`` and return its stored rows.
 
+    Field names repeated on every line make most of the text, so it shrinks to a fraction.
     Later stages build on the same rows, so no stage is computed twice, and none is parsed
     from its JSON text."""
     stage = saved(stage, f"stage-{name}")
-    sink_json_lines(stage, f"{base_path.rstrip('/')}/{name}")
+    sink_json_lines(stage, f"{base_path.rstrip('/')}/{name}", compression="gzip")
     return stage

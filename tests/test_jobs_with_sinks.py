@@ -128,6 +128,15 @@ def test_enrichment_taps_and_table(spark, small, scratch_dir):
     assert counts == {name: rows.count() for name, rows in stages.items()}
 
 
+def test_stage_taps_take_little_space(spark, small, scratch_dir):
+    rows = enrichment.named_impressions(read_table(spark, small, "impression_lines"))
+    writers.sink_stage_tap(rows, scratch_dir, "impressions")
+    lines = spark.read.text(f"{scratch_dir}/impressions")
+    files = spark.read.format("binaryFile").load(f"{scratch_dir}/impressions").select("length")
+    assert lines.count() == rows.count()
+    assert files.agg(F.sum("length")).first()[0] < 0.2 * lines.agg(F.sum(F.octet_length("value"))).first()[0]
+
+
 def test_outputs_are_never_overwritten(spark, scratch_dir):
     df = spark.createDataFrame([("a", 1)], "x string, y int")
     for sink in (writers.sink_text, writers.sink_json_lines, writers.sink_records, writers.sink_csv):
