@@ -13,12 +13,14 @@ committed with the job, and are read in parallel.
 from __future__ import annotations
 
 import os
+import re
+import string
 import struct
 from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
-from itertools import chain, filterfalse
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +30,13 @@ from pyspark.sql import functions as F
 
 from enrichkit.llm.texts import column, parts
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 SEGMENT_IDS = 1 << 21  # ids after which a segment ends; a longer document is a segment alone
 CACHED_WORDS = 1 << 20
 SELECT_STEP = 256
+MARKS = string.punctuation.encode()
 
 
 @dataclass(frozen=True)
@@ -99,6 +105,45 @@ def unpack_segment(data: bytes) -> tuple[np.ndarray, EliasFano]:
     return np.frombuffer(data, f"<u{width}", -1, at), EliasFano(count, low_bits, *arrays)
 
 
+class WordIds(dict):
+    """Ids of words (UTF-8) as native numbers.  A word is encoded when it is first looked up."""
+
+    def __init__(self, tokenizer: Tokenizer, number: str) -> None:
+        super().__init__()
+        self.tokenizer, self.model, self.number = tokenizer, tokenizer.model, number
+        self.separable = marks_stand_apart(tokenizer)
+
+    def __missing__(self, word: bytes) -> bytes:
+        letters = word.rstrip(MARKS)
+        if not (self.separable and letters.isalpha()):
+            ids = self.pack(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
+        elif letters == word and word.islower():
+            ids = self.pack([token.id for token in self.model.tokenize(word.decode())])
+        else:
+            ids = self[letters.lower()] + self[word[len(letters):]]
+        self[word] = ids
+        return ids
+
+    def pack(self, ids: list[int]) -> bytes:
+        return array(self.number, ids).tobytes()
+
+
+def marks_stand_apart(tokenizer: Tokenizer) -> bool:
+    """Whether ASCII letters followed by punctuation have the ids of the letters in lower case, then of the punctuation.
+
+    Then lower-case letters need only the model, without normalizing and splitting, which take most of the time.
+    """
+    def ids(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    letters, marks = string.ascii_letters, MARKS.decode()
+    if any(re.fullmatch(f"[A-Za-z]*[{re.escape(marks)}]*", token.content)
+           for token in tokenizer.get_added_tokens_decoder().values()):
+        return False
+    plain = [token.id for token in tokenizer.model.tokenize(letters.lower())]
+    return all(ids(letters + mark) == plain + ids(mark) for mark in [*marks, marks])
+
+
 class WordEncoder:
     """Ids of whole texts by a ``tokenizers`` file whose tokens never hold white space.
 
@@ -109,20 +154,15 @@ class WordEncoder:
     def __init__(self, tokenizer_path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the executor's cores are Spark's to share
         from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.width = np.dtype("u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "u4")
-        self.known: dict[bytes, bytes] = {}
+        tokenizer = Tokenizer.from_file(tokenizer_path)
+        self.width = np.dtype("u2" if tokenizer.get_vocab_size() <= 1 << 16 else "u4")
+        self.known = WordIds(tokenizer, "H" if self.width.itemsize == 2 else "I")
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """The ids of each text as native numbers of ``width``; none for null."""
-        words = [(text or "").encode().split() for text in texts]
         if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        new = list(set(filterfalse(self.known.__contains__, chain.from_iterable(words))))
-        encoded = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        kind = "H" if self.width.itemsize == 2 else "I"
-        self.known.update((word, array(kind, ids.ids).tobytes()) for word, ids in zip(new, encoded))
-        return [b"".join(map(self.known.__getitem__, text)) for text in words]
+            self.known.clear()
+        return [b"".join(map(self.known.__getitem__, (text or "").encode().split())) for text in texts]
 
 
 @cache

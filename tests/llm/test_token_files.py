@@ -6,7 +6,7 @@ import os
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -30,6 +30,23 @@ def test_boundaries_take_little_space():
     assert 8 * (len(encoded.low) + len(encoded.high) + 4 * len(encoded.samples)) < 12.5 * len(values)
 
 
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="no tokenizer file")
+@given(st.lists(st.text("aBzZ'sé.,!<|>7 \u0130\u030c\n") | st.sampled_from(["<|endoftext|>", "We'LL", "Stop", "J\u030c"])))
+@settings(deadline=None)
+def test_ids_equal_those_of_the_whole_text(pieces):
+    text = "".join(pieces)
+    ids = np.frombuffer(tf.word_encoder(TOKENIZER).encode([text])[0], "u2").tolist()
+    assert ids == tf.word_encoder(TOKENIZER).known.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="no tokenizer file")
+def test_words_with_punctuation_are_not_encoded_anew():
+    words = tf.word_encoder(TOKENIZER).known
+    words.clear()
+    assert words.separable and words[b"Harbour,"] == words[b"harbour"] + words[b","]
+    assert len(words) == 3
+
+
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="no tokenizer file")
 def test_round_trip(spark, tmp_path):
     texts = [None, "", "  ", "Don't stop, it's 2024!", "naïve café x\x1cy <|endoftext|> a", "wörd " * 3000, "Don't stop"]
